@@ -154,6 +154,14 @@ def row_counts(spark: SparkSession, root: str) -> DataFrame:
     return counts.row_counts(read_tables(spark, root, retail.RAW_TABLES))
 
 
+def reconcile_counts(spark: SparkSession, root: str, expected) -> DataFrame:
+    """Each raw table's row count against the caller's expected count: ok, mismatch or missing."""
+    present = {}
+    for name in retail.RAW_TABLES:
+        present[name] = read_table(spark, root, name)
+    return counts.reconcile_counts(spark, present, expected)
+
+
 def grain_check(spark: SparkSession, root: str) -> DataFrame:
     """Raw datasets with a declared grain: non-empty and each grain key once."""
     return counts.union_reports(

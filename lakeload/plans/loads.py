@@ -42,15 +42,13 @@ def prepare(spark: SparkSession, tables: dict[str, DataFrame], expected, groups:
     return manifest
 
 
-def prepare_sources(spark: SparkSession, root: str, expected=None) -> DataFrame:
-    """Check the twelve raw datasets against expected counts, export them by source group, record a manifest.
+def prepare_sources(spark: SparkSession, root: str, expected) -> DataFrame:
+    """Check the twelve raw datasets against ``expected`` counts, export them by source group, record a manifest.
 
-    ``expected`` maps dataset names to counts; by default it is taken from the
-    row counts of the tables as found.
+    ``expected`` maps dataset names to counts (a mapping, pairs or a frame of
+    ``(table_name, expected)``).
     """
     tables = read_tables(spark, root, retail.RAW_TABLES)
-    if expected is None:
-        expected = [(r["table_name"], r["row_count"]) for r in counts.row_counts(tables).collect()]
     return prepare(spark, tables, expected, retail.SOURCE_GROUPS, run_dir(spark, "prepare_sources"))
 
 
