@@ -58,7 +58,7 @@ def retail_sources(spark: SparkSession, root: str, landing_root: str, database_r
             "weather",
             retail.SYSTEM_WEATHER_LANDING,
             retail.WEATHER_LANDING_OBJECT,
-            lambda: spark.read.schema(LANDING_READ_SCHEMA).json(f"{landing_root}/*/"),
+            lambda: landing.read_landing(spark, landing_root, LANDING_READ_SCHEMA),
         )
     )
     return out

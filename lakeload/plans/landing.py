@@ -112,18 +112,27 @@ def _partition_dirs(spark: SparkSession, path: str, column: str) -> list[tuple[s
     return sorted(out)
 
 
-def read_landing(spark: SparkSession, landing_root: str) -> DataFrame:
-    """All landed runs under ``landing_root`` (an empty frame when nothing has landed)."""
-    if not files.path_exists(spark, landing_root) or not _has_runs(spark, landing_root):
-        return spark.createDataFrame([], LANDING_SCHEMA)
-    return spark.read.schema(LANDING_SCHEMA).json(f"{landing_root}/*/")
-
-
-def _has_runs(spark: SparkSession, root: str) -> bool:
+def landing_paths(spark: SparkSession, landing_root: str) -> list[str]:
+    """The current run folders under ``landing_root`` (displaced and staging copies excluded)."""
+    if not files.path_exists(spark, landing_root):
+        return []
     jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(root)
+    p = jvm.org.apache.hadoop.fs.Path(landing_root)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return any(s.isDirectory() and not s.getPath().getName().startswith((".", "_")) for s in fs.listStatus(p))
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and not name.startswith((".", "_")) and ".replaced-" not in name and ".staging-" not in name:
+            out.append(f"{landing_root.rstrip('/')}/{name}")
+    return sorted(out)
+
+
+def read_landing(spark: SparkSession, landing_root: str, schema: str = LANDING_SCHEMA) -> DataFrame:
+    """All landed runs under ``landing_root`` (an empty frame when nothing has landed)."""
+    paths = landing_paths(spark, landing_root)
+    if not paths:
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).json(paths)
 
 
 def land_weather(spark: SparkSession, root: str, landing_root: str | None = None) -> DataFrame:
