@@ -7,7 +7,7 @@ import pytest
 
 from conftest import data_dir
 from helpers import multiset
-from lakeload.plans import changes, checks, gold, landing, streams
+from lakeload.plans import changes, checks, gold, landing, silver, streams
 from lakeload.plans import sql as reference_sql
 
 JOBS = {
@@ -23,6 +23,12 @@ JOBS = {
     "audit_operational_source": checks.audit_operational_source,
     "cross_source_key_check": checks.cross_source_key_check,
     "row_counts": checks.row_counts,
+    "operational_rule_report": checks.operational_rule_report,
+    "rule_violation_rows": checks.rule_violation_rows,
+    "silver_customers": silver.silver_customers,
+    "silver_orders": silver.silver_orders,
+    "silver_order_items": silver.silver_order_items,
+    "silver_payments": silver.silver_payments,
     "grain_check": checks.grain_check,
     "gold_daily_store_sales": gold.gold_daily_store_sales,
     "gold_product_daily_sales": gold.gold_product_daily_sales,
