@@ -15,12 +15,14 @@ BROADCAST_ROW_LIMIT = 1_000_000
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job outputs.
 
-    Taken from ``spark.checkpoint.dir``. When the session names none, the
-    warehouse folder (also shared on a cluster) is used and registered as the
-    checkpoint folder, so ``DataFrame.checkpoint()`` works too.
+    Taken from ``spark.checkpoint.dir`` (or the checkpoint folder set on the
+    context). When the session names none, the warehouse folder (also shared
+    on a cluster) is used and registered as the checkpoint folder, so
+    ``DataFrame.checkpoint()`` works too.
     """
     conf = spark.sparkContext.getConf()
     base = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    base = base or spark.sparkContext.getCheckpointDir()
     if not base:
         base = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_lakeload"
     if spark.sparkContext.getCheckpointDir() is None:
