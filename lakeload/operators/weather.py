@@ -132,6 +132,12 @@ def required_fields_report(responses: DataFrame) -> DataFrame:
     )
 
 
+def date_range_filter(df: DataFrame, column: str, start: str, end: str) -> DataFrame:
+    """Rows with ``start <= column <= end`` (ISO dates compared as text, bounds inclusive)."""
+    check_date_range(start, end)
+    return df.where((F.col(column) >= F.lit(start)) & (F.col(column) <= F.lit(end)))
+
+
 def _number(c: Column) -> Column:
     """Empty text becomes null, other text a number (malformed text is an error)."""
     return F.when(c == F.lit(""), F.lit(None)).otherwise(c).cast("double")

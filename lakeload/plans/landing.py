@@ -48,14 +48,27 @@ def _fallback_for_runs(fallback: DataFrame, runs: DataFrame) -> DataFrame:
     return fallback.join(days, "observed_date", "inner")
 
 
-def landed_rows(responses: DataFrame, fallback: DataFrame) -> DataFrame:
+MODES = ("auto", "api", "fallback")
+
+
+def landed_rows(responses: DataFrame, fallback: DataFrame, mode: str = "auto") -> DataFrame:
     """The validated rows each fetch run lands, with ``run_id``.
 
-    API rows for runs whose responses are all usable; for any other run, every
-    fallback row in its date range, coerced to numbers. A run with no rows or
-    with a repeated (store_id, observed_date) lands nothing.
+    ``auto``: API rows for runs whose responses are all usable; for any other
+    run, every fallback row in its date range, coerced to numbers, so a run
+    never mixes sources. ``api``: every run must be usable, else the job
+    fails. ``fallback``: every run takes the supplied sample. A run with no
+    rows or with a repeated (store_id, observed_date) lands nothing.
     """
+    if mode not in MODES:
+        raise ValueError(f"mode must be one of {MODES}")
     runs = weather.run_windows(responses)
+    if mode == "fallback":
+        runs = runs.withColumn("api_ok", F.lit(False))
+    elif mode == "api":
+        failed = [r["run_id"] for r in runs.where(~F.col("api_ok")).select("run_id").collect()]
+        if failed:
+            raise ValueError(f"weather API responses unusable for runs: {sorted(failed)}")
     parsed = weather.with_daily(responses)
     api_runs = runs.where("api_ok").select("run_id")
     api_rows = (
@@ -80,14 +93,14 @@ def check_fields(df: DataFrame) -> None:
         raise ValueError(f"landed weather records lack fields: {missing}")
 
 
-def land(spark: SparkSession, responses: DataFrame, fallback: DataFrame, landing_root: str) -> DataFrame:
+def land(spark: SparkSession, responses: DataFrame, fallback: DataFrame, landing_root: str, mode: str = "auto") -> DataFrame:
     """Land every valid run as JSON Lines under ``landing_root/<run_id>`` and read the landing back.
 
     Null fields are written, each run gets one ``_extraction_ts`` (ISO-8601
     UTC), and each run folder replaces its previous landing atomically. Runs
     that fail validation write nothing and leave their previous landing intact.
     """
-    rows = landed_rows(responses, fallback)
+    rows = landed_rows(responses, fallback, mode)
     check_fields(rows)
     stamp = _dt.datetime.now(_dt.timezone.utc).isoformat()
     staged = rows.withColumn("_extraction_ts", F.lit(stamp)).withColumn("__run", F.col("run_id"))

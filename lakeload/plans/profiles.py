@@ -57,21 +57,43 @@ def approx_order_value_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def column_profile(df: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per column: exact rows and nulls, estimated distinct non-null values; one scan."""
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for i, c in enumerate(df.columns):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"__n{i}"))
-        aggs.append(F.approx_count_distinct(c, rsd).alias(f"__d{i}"))
-    layout = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col("__rows").alias("rows"),
-            F.col(f"__n{i}").alias("nulls"),
-            F.col(f"__d{i}").cast("double").alias("distinct_estimate"),
+    """Per column: exact rows and nulls, estimated distinct non-null values.
+
+    The table is read once and stacked into ``(column, hash of value)`` rows
+    (nulls kept as null), then grouped by column: each group merges one
+    distinct-count sketch from partial aggregates. A single ungrouped
+    aggregate holding one large sketch per column is much slower, as every
+    input row would touch every column's sketch buffer. Values are compared
+    through a 64-bit hash, whose collisions are negligible next to the
+    sketch error.
+    """
+    spark = df.sparkSession
+    stacked = df.select(
+        F.inline(
+            F.array(
+                *[
+                    F.struct(
+                        F.lit(i).alias("__i"),
+                        F.when(F.col(c).isNull(), F.lit(None)).otherwise(F.xxhash64(F.col(c))).alias("__h"),
+                    )
+                    for i, c in enumerate(df.columns)
+                ]
+            )
         )
-        for i, c in enumerate(df.columns)
-    ]
-    return df.agg(*aggs).select(F.inline(F.array(*layout)))
+    )
+    per_column = stacked.groupBy("__i").agg(
+        F.count(F.lit(1)).alias("rows"),
+        F.count_if(F.col("__h").isNull()).alias("nulls"),
+        F.approx_count_distinct("__h", rsd).cast("double").alias("distinct_estimate"),
+    )
+    names = spark.createDataFrame(list(enumerate(df.columns)), "__i int, column_name string")
+    joined = names.join(per_column, "__i", "left")
+    return joined.orderBy("__i").select(
+        "column_name",
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows"),
+        F.coalesce("nulls", F.lit(0)).cast("bigint").alias("nulls"),
+        F.coalesce("distinct_estimate", F.lit(0.0)).alias("distinct_estimate"),
+    )
 
 
 def column_profile_approx(spark: SparkSession, root: str) -> DataFrame:

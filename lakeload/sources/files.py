@@ -69,6 +69,11 @@ def read_snapshot(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     return spark.read.format(fmt).load(path)
 
 
+def snapshot_scan(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Read a stored table's current snapshot by path (same as :func:`read_snapshot`)."""
+    return read_snapshot(spark, path, fmt)
+
+
 def snapshot_write(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None) -> dict:
     """Replace the table at ``path`` with ``df``'s rows and schema.
 
@@ -131,6 +136,27 @@ def csv_text_scan(spark: SparkSession, path: str, columns, multi_line: bool = Fa
     return df
 
 
+def csv_typed_scan(spark: SparkSession, path: str, schema, multi_line: bool = False) -> DataFrame:
+    """A headed CSV parsed by position into a declared schema.
+
+    ``schema`` is a list of ``(column, Spark type)``. Values are read as text
+    first, so nothing is silently dropped, then cast; ``malformed_columns``
+    lists the columns whose non-null text did not parse (an empty unquoted
+    field is null, a quoted ``""`` is an empty string). Decimals round half up
+    to their scale; a value too large for its type is malformed.
+    """
+    text = csv_text_scan(spark, path, [c for c, _ in schema], multi_line)
+    values = []
+    flags = []
+    for column, kind in schema:
+        src = F.col(column)
+        parsed = src if kind == "string" else src.try_cast(kind)
+        values.append(parsed.alias(column))
+        flags.append(F.when(src.isNotNull() & parsed.isNull(), F.lit(column)))
+    malformed = F.filter(F.array(*flags), lambda x: x.isNotNull())
+    return text.select(*values, malformed.alias("malformed_columns"))
+
+
 def jsonl_scan(spark: SparkSession, path: str, schema=None) -> DataFrame:
     """JSON Lines; with no schema, Spark infers one (fields come back alphabetically)."""
     reader = spark.read.option("encoding", "UTF-8")

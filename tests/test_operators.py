@@ -292,3 +292,28 @@ def test_constrained_load_writes_only_clean_tables(spark, scratch):
     assert not report["order_items"]["loaded"] and report["order_items"]["failed_rows"] == 1
     assert not files.path_exists(spark, f"{scratch}/db/order_items")
     assert files.read_snapshot(spark, f"{scratch}/db/payments").count() == 1
+
+
+def test_fallback_modes(spark):
+    days = ["2026-06-01"]
+    ok = _responses(spark, [_body(days)], run="ok", start="2026-06-01", end="2026-06-01")
+    bad = _responses(spark, [None], run="bad", start="2026-06-01", end="2026-06-01")
+    fb = _fallback(spark, [("S9", "2026-06-01", "1", "1", "1", "1", "1", "dummy_fallback")])
+    all_fb = landing.landed_rows(ok, fb, mode="fallback").collect()
+    assert [r["source"] for r in all_fb] == ["dummy_fallback"]
+    assert [r["source"] for r in landing.landed_rows(ok, fb, mode="api").collect()] == ["open_meteo"]
+    with pytest.raises(ValueError):
+        landing.landed_rows(ok.unionByName(bad), fb, mode="api")
+    with pytest.raises(ValueError):
+        landing.landed_rows(ok, fb, mode="other")
+
+
+def test_csv_typed_scan_follows_typed_load_rules(spark, scratch):
+    path = f"{scratch}/typed.csv"
+    with open(path, "w", encoding="utf-8") as out:
+        out.write('id,name,amount,day\n1,,1.005,2026-06-01\n2,"",12345678901234,2026-06-31\n,"a ""b""",7,\n')
+    rows = files.csv_typed_scan(spark, path, [("id", "int"), ("name", "string"), ("amount", "decimal(14,2)"), ("day", "date")]).collect()
+    rows = sorted(rows, key=lambda r: (r["id"] is None, r["id"]))
+    assert rows[0]["name"] is None and rows[0]["amount"] == Decimal("1.01") and rows[0]["malformed_columns"] == []
+    assert rows[1]["name"] == "" and rows[1]["malformed_columns"] == ["amount", "day"]
+    assert rows[2]["id"] is None and rows[2]["name"] == 'a "b"' and rows[2]["day"] is None and rows[2]["malformed_columns"] == []
