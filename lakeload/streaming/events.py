@@ -17,13 +17,18 @@ Deduplication keeps, per ``event_id``, the delivery with the smallest
 ``stream_offset``. Inside a batch this is a grouped minimum; across batches
 a first delivery is looked up among earlier batches' first deliveries that
 arrived within the redelivery horizon (deliveries arrive in offset order and a
-redelivery follows its first delivery by at most the horizon), which Parquet
-min/max statistics prune to the most recent files.
+redelivery follows its first delivery by at most the horizon).
 
 Item windows and baskets are kept as running-total tables written in update
 mode: each batch writes the new totals of the keys it touched, and the current
 table is the latest row per key. The state lives in these tables, so it
 survives restarts and late events (days late) still count.
+
+Work per batch stays bounded as the stream grows: every batch leaves an empty
+marker file named after its latest arrival time, so the redelivery lookup reads
+only the batches inside the horizon; and every ``compact_every`` batches an
+update-mode table is compacted to its latest row per key, so a batch reads one
+compacted snapshot plus the few batches after it.
 """
 
 from __future__ import annotations
@@ -70,6 +75,47 @@ def _batch_path(table: str, batch_id: int) -> str:
     return f"{table}/{BATCH}={batch_id}"
 
 
+def _fs(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
+
+
+def _list_names(spark: SparkSession, path: str) -> list[str]:
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(p)]
+
+
+def _batch_ids(spark: SparkSession, table: str) -> list[int]:
+    prefix = f"{BATCH}="
+    return sorted(int(n[len(prefix):]) for n in _list_names(spark, table) if n.startswith(prefix) and n[len(prefix):].isdigit())
+
+
+def _mark_arrivals(spark: SparkSession, table: str, batch_id: int, latest) -> None:
+    """Leave an empty marker ``<batch>_<latest arrival in microseconds>`` for the horizon lookup."""
+    micros = -1 if latest is None else int(latest.timestamp() * 1_000_000)
+    fs, p = _fs(spark, f"{table}/_arrivals/{batch_id}_{micros}")
+    if not fs.exists(p):
+        fs.create(p, True).close()
+
+
+def _batches_since(spark: SparkSession, table: str, before: int, threshold) -> list[int]:
+    """Earlier batches whose latest arrival is at or after ``threshold``.
+
+    Deliveries arrive in batch order, so these are the newest batches; a batch
+    without a marker (written before markers existed) is always included.
+    """
+    latest = {}
+    for name in _list_names(spark, f"{table}/_arrivals"):
+        b, _, micros = name.partition("_")
+        if b.isdigit() and micros.lstrip("-").isdigit():
+            latest[int(b)] = int(micros)
+    cut = int(threshold.timestamp() * 1_000_000)
+    return [b for b in _batch_ids(spark, table) if b < before and (b not in latest or latest[b] >= cut)]
+
+
 def _write_batch(df: DataFrame, table: str, batch_id: int) -> DataFrame:
     """Write one batch's rows to ``table`` once; a replay finds them there and keeps them."""
     spark = df.sparkSession
@@ -81,24 +127,20 @@ def _write_batch(df: DataFrame, table: str, batch_id: int) -> DataFrame:
     return spark.read.parquet(target)
 
 
-def _earlier(spark: SparkSession, table: str, batch_id: int, schema: str) -> DataFrame:
-    """Rows of ``table`` written by batches before ``batch_id`` (empty before the first)."""
-    if not files.path_exists(spark, table):
-        return spark.createDataFrame([], schema)
-    df = spark.read.option("basePath", table).parquet(table)
-    if BATCH not in df.columns:
-        return spark.createDataFrame([], schema)
-    return df.where(F.col(BATCH) < batch_id)
-
+def first_deliveries(batch: DataFrame, earlier_firsts, horizon: _dt.timedelta = REDELIVERY_HORIZON) -> DataFrame:
+    """The batch's first deliveries: smallest offset per event, not delivered in an earlier batch.
 
-def first_deliveries(batch: DataFrame, earlier_firsts: DataFrame, horizon: _dt.timedelta = REDELIVERY_HORIZON) -> DataFrame:
-    """The batch's first deliveries: smallest offset per event, not delivered in an earlier batch."""
+    ``earlier_firsts`` is a frame of earlier first deliveries, or a function
+    of the horizon's lower bound that returns one.
+    """
     best = batch.groupBy("event_id").agg(F.min_by(F.struct(*EVENT_COLUMNS), F.col("stream_offset")).alias("__e"))
     firsts = best.select("__e.*")
     low = batch.agg(F.min("arrival_ts")).first()[0]
     if low is None:
         return firsts.limit(0)
-    recent = earlier_firsts.where(F.col("arrival_ts") >= F.lit(low - horizon)).select("event_id")
+    threshold = low - horizon
+    earlier = earlier_firsts(threshold) if callable(earlier_firsts) else earlier_firsts
+    recent = earlier.where(F.col("arrival_ts") >= F.lit(threshold)).select("event_id")
     return firsts.join(recent, "event_id", "left_anti")
 
 
@@ -116,30 +158,72 @@ def _latest(state: DataFrame, keys) -> DataFrame:
     return best.select(*keys, *[F.col("__r")[c].alias(c) for c in others])
 
 
-def _upsert_totals(delta: DataFrame, table: str, batch_id: int, keys, combine) -> None:
+def _compactions(spark: SparkSession, table: str) -> list[int]:
+    prefix = "upto="
+    return sorted(int(n[len(prefix):]) for n in _list_names(spark, f"{table}/_compacted") if n.startswith(prefix))
+
+
+def _state_rows(spark: SparkSession, table: str, before: int | None, schema: str | None) -> DataFrame:
+    """Rows of an update-mode table from batches before ``before`` (all when None), with ``batch_id``.
+
+    Reads the newest compacted snapshot below ``before`` plus the batches after it.
+    """
+    comps = [c for c in _compactions(spark, table) if before is None or c < before]
+    base = comps[-1] if comps else -1
+    ids = [b for b in _batch_ids(spark, table) if b > base and (before is None or b < before)]
+    frames = []
+    if comps:
+        frames.append(spark.read.parquet(f"{table}/_compacted/upto={base}"))
+    if ids:
+        frames.append(spark.read.option("basePath", table).parquet(*[_batch_path(table, b) for b in ids]))
+    if not frames:
+        if schema is None:
+            raise ValueError(f"no state rows under {table}")
+        return spark.createDataFrame([], f"{schema}, {BATCH} int")
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f.select(*out.columns))
+    return out
+
+
+def _compact(spark: SparkSession, table: str, upto: int, keys) -> None:
+    """Write the latest row per key over batches up to ``upto`` as one compacted snapshot."""
+    target = f"{table}/_compacted/upto={upto}"
+    if files.path_exists(spark, target):
+        return
+    rows = _state_rows(spark, table, upto + 1, None)
+    latest = _latest(rows, keys).withColumn(BATCH, F.lit(upto))
+    staging = f"{table}/_staging/compact-{upto}-{os.urandom(6).hex()}"
+    latest.write.mode("errorifexists").parquet(staging)
+    files.replace_atomically(spark, staging, target)
+
+
+def _upsert_totals(delta: DataFrame, table: str, batch_id: int, keys, combine, compact_every: int = 0) -> None:
     """Write the new totals of the keys in ``delta`` as batch ``batch_id`` of an update-mode table.
 
     ``combine`` maps each total column to how a previous value and a delta
-    value combine (``sum``, ``max`` or ``or``).
+    value combine (``sum``, ``max`` or ``or``). Previous totals are looked up
+    for the touched keys only, with null-safe key equality.
     """
     spark = delta.sparkSession
-    if files.path_exists(spark, _batch_path(table, batch_id)):
-        return
-    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in delta.schema.fields)
-    earlier = _earlier(spark, table, batch_id, schema)
-    touched = earlier.alias("a").join(delta.select(*keys).alias("b"), _is_null_safe_equal(keys), "left_semi")
-    previous = _latest(touched, keys) if BATCH in touched.columns else touched
-    both = delta.unionByName(previous.select(*delta.columns))
-    agg = []
-    for column, how in combine.items():
-        if how == "sum":
-            agg.append(F.sum(column).alias(column))
-        elif how == "max":
-            agg.append(F.max(column).alias(column))
-        else:
-            agg.append(F.bool_or(column).alias(column))
-    totals = both.groupBy(*keys).agg(*agg).select(*delta.columns)
-    _write_batch(totals, table, batch_id)
+    if not files.path_exists(spark, _batch_path(table, batch_id)):
+        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in delta.schema.fields)
+        earlier = _state_rows(spark, table, batch_id, schema)
+        touched = earlier.alias("a").join(delta.select(*keys).alias("b"), _is_null_safe_equal(keys), "left_semi")
+        previous = _latest(touched, keys)
+        both = delta.unionByName(previous.select(*delta.columns))
+        agg = []
+        for column, how in combine.items():
+            if how == "sum":
+                agg.append(F.sum(column).alias(column))
+            elif how == "max":
+                agg.append(F.max(column).alias(column))
+            else:
+                agg.append(F.bool_or(column).alias(column))
+        totals = both.groupBy(*keys).agg(*agg).select(*delta.columns)
+        _write_batch(totals, table, batch_id)
+    if compact_every and (batch_id + 1) % compact_every == 0:
+        _compact(spark, table, batch_id, keys)
 
 
 def window_deltas(firsts: DataFrame) -> DataFrame:
@@ -162,6 +246,9 @@ def window_deltas(firsts: DataFrame) -> DataFrame:
     )
 
 
+WINDOW_SCHEMA = (
+    "store_id string, window_start timestamp, window_end timestamp, added_events bigint, removed_events bigint, net_quantity bigint"
+)
 WINDOW_COMBINE = {"window_end": "max", "added_events": "sum", "removed_events": "sum", "net_quantity": "sum"}
 
 
@@ -181,6 +268,10 @@ def basket_deltas(firsts: DataFrame) -> DataFrame:
     )
 
 
+BASKET_SCHEMA = (
+    "order_id string, items_added bigint, items_removed bigint, net_quantity bigint, net_value decimal(38,2), "
+    "checked_out boolean, last_event_ts timestamp"
+)
 BASKET_COMBINE = {
     "items_added": "sum",
     "items_removed": "sum",
@@ -195,13 +286,14 @@ class EventStreamJob:
     """Tables fed by the event stream under ``out``: ``bronze``, ``firsts``, ``windows``, ``baskets``."""
 
     def __init__(self, out: str, bronze: bool = False, dedup: bool = False, windows: bool = False, baskets: bool = False,
-                 horizon: _dt.timedelta = REDELIVERY_HORIZON):
+                 horizon: _dt.timedelta = REDELIVERY_HORIZON, compact_every: int = 50):
         self.out = out.rstrip("/")
         self.bronze = bronze
         self.dedup = dedup or windows or baskets
         self.windows = windows
         self.baskets = baskets
         self.horizon = horizon
+        self.compact_every = compact_every
 
     def table(self, name: str) -> str:
         return f"{self.out}/{name}"
@@ -217,12 +309,19 @@ class EventStreamJob:
         if files.path_exists(spark, _batch_path(firsts_table, batch_id)):
             firsts = spark.read.parquet(_batch_path(firsts_table, batch_id))
         else:
-            earlier = _earlier(spark, firsts_table, batch_id, EVENT_SCHEMA)
+
+            def earlier(threshold):
+                ids = _batches_since(spark, firsts_table, batch_id, threshold)
+                if not ids:
+                    return spark.createDataFrame([], EVENT_SCHEMA)
+                return spark.read.schema(EVENT_SCHEMA).parquet(*[_batch_path(firsts_table, b) for b in ids])
+
             firsts = _write_batch(first_deliveries(batch, earlier, self.horizon), firsts_table, batch_id)
+            _mark_arrivals(spark, firsts_table, batch_id, batch.agg(F.max("arrival_ts")).first()[0])
         if self.windows:
-            _upsert_totals(window_deltas(firsts), self.table("windows"), batch_id, ["store_id", "window_start"], WINDOW_COMBINE)
+            _upsert_totals(window_deltas(firsts), self.table("windows"), batch_id, ["store_id", "window_start"], WINDOW_COMBINE, self.compact_every)
         if self.baskets:
-            _upsert_totals(basket_deltas(firsts), self.table("baskets"), batch_id, ["order_id"], BASKET_COMBINE)
+            _upsert_totals(basket_deltas(firsts), self.table("baskets"), batch_id, ["order_id"], BASKET_COMBINE, self.compact_every)
 
     def run(self, stream: DataFrame, checkpoint: str | None = None) -> None:
         """Drain everything available now, then stop; a later run resumes from the checkpoint."""
@@ -248,7 +347,9 @@ class EventStreamJob:
         return self.read("firsts").drop(BATCH)
 
     def window_table(self) -> DataFrame:
-        return _latest(self.read("windows"), ["store_id", "window_start"])
+        spark = SparkSession.getActiveSession()
+        return _latest(_state_rows(spark, self.table("windows"), None, WINDOW_SCHEMA), ["store_id", "window_start"])
 
     def basket_table(self) -> DataFrame:
-        return _latest(self.read("baskets"), ["order_id"])
+        spark = SparkSession.getActiveSession()
+        return _latest(_state_rows(spark, self.table("baskets"), None, BASKET_SCHEMA), ["order_id"])

@@ -8,6 +8,7 @@ import pyspark.sql.functions as F
 from helpers import multiset
 from lakeload import retail
 from lakeload.plans import streams
+from lakeload.sources import files
 from lakeload.streaming.events import EventStreamJob, read_event_stream
 
 T0 = dt.datetime(2026, 9, 1, 8, 0, tzinfo=dt.timezone.utc)
@@ -43,7 +44,7 @@ def write_files(spark, folder):
 def run_in_steps(spark, scratch, **tables):
     src = f"{scratch}/src"
     parts = write_files(spark, f"{scratch}/staged")
-    job = EventStreamJob(f"{scratch}/out", **tables)
+    job = EventStreamJob(f"{scratch}/out", compact_every=2, **tables)
     ck = f"{scratch}/checkpoint"
     import shutil
 
@@ -86,3 +87,44 @@ def test_dedup_windows_and_baskets_match_batch_computation(spark, scratch):
     assert baskets["O1"]["checked_out"] is True
     assert baskets["O2"]["net_quantity"] == 3 and baskets["O2"]["net_value"] == Decimal("7.50")
     assert baskets["O2"]["checked_out"] is False
+    # Two batches were compacted; the current tables read the compaction plus later batches.
+    assert files.path_exists(spark, f"{scratch}/out/baskets/_compacted/upto=1")
+    assert files.path_exists(spark, f"{scratch}/out/windows/_compacted/upto=1")
+
+
+class CrashOnce(EventStreamJob):
+    """Fails once in the middle of batch 1, after its first deliveries were written."""
+
+    crashed = False
+
+    def process(self, batch, batch_id):
+        if batch_id == 1 and not CrashOnce.crashed:
+            self.windows, saved = False, self.windows
+            super().process(batch, batch_id)
+            self.windows = saved
+            CrashOnce.crashed = True
+            raise RuntimeError("simulated executor loss")
+        super().process(batch, batch_id)
+
+
+def test_restart_after_a_crash_mid_batch_counts_every_event_once(spark, scratch):
+    import shutil
+
+    parts = write_files(spark, f"{scratch}/staged")
+    src = f"{scratch}/src"
+    for part in parts:
+        shutil.copytree(part, f"{src}/{part.rsplit('/', 1)[1]}")
+    job = CrashOnce(f"{scratch}/out", windows=True, bronze=True, compact_every=0)
+    ck = f"{scratch}/checkpoint"
+    try:
+        job.run(read_event_stream(spark, src, files_per_batch=1), ck)
+    except Exception:
+        pass
+    assert CrashOnce.crashed
+    job.run(read_event_stream(spark, src, files_per_batch=1), ck)
+    all_rows = spark.createDataFrame([r for rows in FILES for r in rows], retail.ddl("stream_events"))
+    assert job.bronze_table().count() == all_rows.count()
+    firsts = streams.first_delivery_rows(all_rows)
+    assert multiset(job.dedup_table().select(*firsts.columns).collect()) == multiset(firsts.collect())
+    got = {(r["store_id"], r["window_start"]): (r["added_events"], r["removed_events"], r["net_quantity"]) for r in job.window_table().collect()}
+    assert got[("S1", T0.replace(tzinfo=None))] == (3, 1, 5)
