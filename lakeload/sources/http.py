@@ -8,6 +8,8 @@ an exception, so a caller can decide on the whole batch afterwards.
 
 from __future__ import annotations
 
+import sys
+
 import lakeload
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
@@ -37,6 +39,14 @@ def urllib_fetcher(timeout: float = 30.0) -> UrllibFetcher:
     return UrllibFetcher(timeout)
 
 
+def _ship_by_value(fetcher) -> None:
+    """Pickle the fetcher's own module by value, so executors need not have it installed."""
+    name = getattr(fetcher, "__module__", None) or type(fetcher).__module__
+    module = sys.modules.get(name)
+    if module is not None and name not in ("__main__", "builtins") and not name.startswith(("pyspark", "urllib")):
+        cloudpickle.register_pickle_by_value(module)
+
+
 def fetch(requests: DataFrame, fetcher, partitions: int | None = None) -> DataFrame:
     """``(store_id, url, http_status, body, error)``: the response of every request row.
 
@@ -45,6 +55,7 @@ def fetch(requests: DataFrame, fetcher, partitions: int | None = None) -> DataFr
     """
     spark = requests.sparkSession
     n = partitions or spark.sparkContext.defaultParallelism
+    _ship_by_value(fetcher)
 
     def run(batches):
         import pandas as pd
