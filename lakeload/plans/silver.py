@@ -84,15 +84,23 @@ silver_promotions = _reference_job("promotions")
 silver_suppliers = _reference_job("suppliers")
 
 
-def clean_operational(table: str, df: DataFrame, parents: dict[str, DataFrame]) -> tuple[DataFrame, DataFrame]:
+# Tables whose identical repeated rows count once; elsewhere every row stands alone.
+COLLAPSE_COPIES = ("customers", "order_items")
+
+
+def clean_operational(table: str, df: DataFrame, parents: dict[str, DataFrame], collapse_copies: bool | None = None) -> tuple[DataFrame, DataFrame]:
     """``(clean, rejected)`` rows of an operational table.
 
-    Identical repeated rows count once. The key rule is then checked on the
-    distinct rows, so a key with differing rows (a conflict) rejects all of
-    them. Every other declared rule, and the table's references to its raw
-    parents, must hold too. Rejected rows carry ``failed_rules``.
+    With ``collapse_copies`` (default for customers and order lines) identical
+    repeated rows count once, so the key rule on the distinct rows rejects
+    exactly the keys with differing rows (conflicts). Tables whose key is
+    unique by contract skip that full shuffle. Every other declared rule, and
+    the table's references to its raw parents, must hold too. Rejected rows
+    carry ``failed_rules``.
     """
-    distinct = df.distinct()
+    if collapse_copies is None:
+        collapse_copies = table in COLLAPSE_COPIES
+    distinct = df.distinct() if collapse_copies else df
     flagged, rules = operational_rules(table, distinct, parents)
     checked = quality.with_failed_rules(flagged, rules).select(*df.columns, "failed_rules")
     clean = checked.where(F.size("failed_rules") == 0).select(*df.columns)

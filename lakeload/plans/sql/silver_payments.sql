@@ -1,5 +1,5 @@
--- Clean payments: distinct rows passing every rule, keys without conflicting rows, known parents.
-WITH d AS (SELECT DISTINCT * FROM payments)
+-- Clean payments: rows passing every rule, with a key on no other row, known parents.
+WITH d AS (SELECT * FROM payments)
 SELECT r.payment_id, r.order_id, r.payment_ts, r.payment_method, r.payment_status, r.amount, r.currency_code
 FROM d r
 WHERE NOT r.payment_id IS NULL
