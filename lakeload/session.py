@@ -6,7 +6,6 @@ import datetime as _dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 # Rows up to which a side whose size was counted may be broadcast.
 BROADCAST_ROW_LIMIT = 1_000_000
@@ -54,14 +53,3 @@ def table_exists(spark: SparkSession, path: str) -> bool:
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(p))
-
-
-def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Join ``small`` into ``big``, broadcasting it only after counting it.
-
-    The count is one cheap action on the small side; beyond ``limit`` rows the
-    join is left to the optimizer (sort-merge with adaptive skew handling).
-    """
-    if small.count() <= limit:
-        small = F.broadcast(small)
-    return big.join(small, on, how)
