@@ -1,8 +1,10 @@
-"""Row rules as boolean column expressions.
+"""Row rules as boolean SQL expressions.
 
-Each rule yields a column that is true exactly when a row breaks the rule and is
-never null: a null value passes every rule except its own not-null rule, as a
-SQL ``CHECK`` constraint does.
+Each rule yields an expression that is true exactly when a row breaks the rule
+and is never null: a null value passes every rule except its own not-null rule,
+as a SQL ``CHECK`` constraint does. Rules are kept as SQL text and turned into
+columns with one call each, so a table with dozens of rules builds its plan
+quickly.
 """
 
 from __future__ import annotations
@@ -13,69 +15,97 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
+def ident(name: str) -> str:
+    """A column name quoted for SQL text."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def literal(value) -> str:
+    """A Python value as a SQL literal."""
+    if isinstance(value, str):
+        return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    if isinstance(value, bool):
+        return "true" if value else "false"
+    return repr(value)
+
+
 @dataclass(frozen=True)
 class Rule:
-    """A named row rule; ``failed`` is true when a row breaks it."""
+    """A named row rule; ``sql`` is true when a row breaks it."""
 
     name: str
-    failed: Column
+    sql: str
+
+    @property
+    def failed(self) -> Column:
+        return F.expr(self.sql)
 
 
-def breaks(check: Column) -> Column:
+def breaks(check_sql: str) -> str:
     """A failure flag from a pass condition: null (unknown) passes."""
-    return ~F.coalesce(check, F.lit(True))
+    return f"NOT coalesce({check_sql}, true)"
 
 
 def not_null(column: str) -> Rule:
-    return Rule(f"{column}_not_null", F.col(column).isNull())
+    return Rule(f"{column}_not_null", f"{ident(column)} IS NULL")
 
 
 def allowed(column: str, values) -> Rule:
-    return Rule(f"{column}_allowed", breaks(F.col(column).isin(list(values))))
+    options = ", ".join(literal(v) for v in values)
+    return Rule(f"{column}_allowed", breaks(f"{ident(column)} IN ({options})"))
 
 
 def lower_bound(column: str, op: str, bound) -> Rule:
-    c = F.col(column)
-    check = c >= F.lit(bound) if op == ">=" else c > F.lit(bound)
-    return Rule(f"{column}_bound", breaks(check))
+    if op not in (">=", ">"):
+        raise ValueError(f"unsupported bound {op}")
+    return Rule(f"{column}_bound", breaks(f"{ident(column)} {op} {literal(bound)}"))
 
 
 def fixed_text(column: str, value: str, name: str) -> Rule:
     """Fixed-width text equal to ``value`` once trailing spaces are dropped."""
-    return Rule(name, breaks(F.rtrim(F.col(column)) == F.lit(value)))
+    return Rule(name, breaks(f"rtrim({ident(column)}) = {literal(value)}"))
 
 
 def not_before(later: str, earlier: str) -> Rule:
-    return Rule(f"{later}_after_{earlier}", breaks(F.col(later) >= F.col(earlier)))
+    return Rule(f"{later}_after_{earlier}", breaks(f"{ident(later)} >= {ident(earlier)}"))
 
 
 def email_at(column: str) -> Rule:
     """The first ``@`` is at character position 2 or later (1-based)."""
-    return Rule("email_at", breaks(F.instr(F.col(column), "@") >= 2))
+    return Rule("email_at", breaks(f"instr({ident(column)}, '@') >= 2"))
+
+
+def text_length_sql(column: str) -> str:
+    return f"length(rtrim({ident(column)}))"
 
 
 def text_length(column: str) -> Column:
     """Length in characters after dropping trailing spaces."""
-    return F.length(F.rtrim(F.col(column)))
+    return F.expr(text_length_sql(column))
 
 
 def width(column: str, size: int) -> Rule:
-    return Rule(f"{column}_width", breaks(text_length(column) <= F.lit(size)))
+    return Rule(f"{column}_width", breaks(f"{text_length_sql(column)} <= {int(size)}"))
 
 
 def flag(column: str, name: str) -> Rule:
     """A rule decided beforehand into a boolean helper column."""
-    return Rule(name, F.coalesce(F.col(column), F.lit(False)))
+    return Rule(name, f"coalesce({ident(column)}, false)")
+
+
+def failed_rule_names_sql(rules) -> str:
+    names = ", ".join(f"CASE WHEN {r.sql} THEN {literal(r.name)} END" for r in rules)
+    return f"array_sort(filter(array({names}), x -> x IS NOT NULL))"
 
 
 def failed_rule_names(rules) -> Column:
     """The names of the rules a row breaks, sorted ascending."""
-    names = F.array(*[F.when(r.failed, F.lit(r.name)) for r in rules])
-    return F.array_sort(F.filter(names, lambda x: x.isNotNull()))
+    return F.expr(failed_rule_names_sql(rules))
+
+
+def any_failed_sql(rules) -> str:
+    return " OR ".join(f"({r.sql})" for r in rules) if rules else "false"
 
 
 def any_failed(rules) -> Column:
-    out = F.lit(False)
-    for r in rules:
-        out = out | r.failed
-    return out
+    return F.expr(any_failed_sql(rules))

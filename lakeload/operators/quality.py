@@ -8,7 +8,7 @@ group-by before they are gathered.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakeload.functions import rules as R
@@ -18,38 +18,40 @@ def _metrics_to_rows(df: DataFrame, rows) -> DataFrame:
     """Aggregate ``df`` once and lay the results out as one row per entry.
 
     ``rows`` holds, per output row, a pair ``(labels, metrics)``: literal label
-    values and aggregate expressions. All metrics of all rows are evaluated in
-    one global aggregate (one scan, partial aggregation on every partition).
+    values and aggregate expressions (SQL text or columns). All metrics of all
+    rows are evaluated in one global aggregate (one scan, partial aggregation
+    on every partition).
     """
     aggs = []
     layout = []
     for i, (labels, metrics) in enumerate(rows):
-        fields = [F.lit(v).alias(k) for k, v in labels.items()]
+        fields = [f"{R.literal(k)}, {R.literal(v)}" for k, v in labels.items()]
         for name, expr in metrics.items():
             alias = f"__m{i}_{name}"
-            aggs.append(expr.alias(alias))
-            fields.append(F.col(alias).alias(name))
-        layout.append(F.struct(*fields))
-    return df.agg(*aggs).select(F.inline(F.array(*layout)))
+            aggs.append((F.expr(expr) if isinstance(expr, str) else expr).alias(alias))
+            fields.append(f"{R.literal(name)}, {alias}")
+        layout.append(f"named_struct({', '.join(fields)})")
+    return df.agg(*aggs).selectExpr(f"inline(array({', '.join(layout)}))")
 
 
 def null_counts(df: DataFrame, columns) -> DataFrame:
     """``(column_name, failure_count)``: rows with a null in each column."""
-    return _metrics_to_rows(df, [({"column_name": c}, {"failure_count": F.count_if(F.col(c).isNull())}) for c in columns])
+    return _metrics_to_rows(df, [({"column_name": c}, {"failure_count": f"count_if({R.ident(c)} IS NULL)"}) for c in columns])
 
 
-def _bad_value_report(df: DataFrame, checks: list[tuple[str, Column, str]]) -> DataFrame:
-    """``(label, failure_count, bad_values)`` for checks given as (label, failed, value column).
+def _bad_value_report(df: DataFrame, checks: list[tuple[str, str, str]]) -> DataFrame:
+    """``(label, failure_count, bad_values)`` for checks given as (label, failure SQL, value column).
 
     Failing values are tagged in one pass, counted per distinct value with a
     partial aggregate, then gathered per label; labels without failures report 0.
     """
     spark = df.sparkSession
-    tagged = F.array(
-        *[F.when(failed, F.struct(F.lit(label).alias("label"), F.col(value).cast("string").alias("value"))) for label, failed, value in checks]
+    tagged = ", ".join(
+        f"CASE WHEN {failed} THEN named_struct('label', {R.literal(label)}, 'value', CAST({R.ident(value)} AS STRING)) END"
+        for label, failed, value in checks
     )
     per_value = (
-        df.select(F.explode(F.filter(tagged, lambda x: x.isNotNull())).alias("f"))
+        df.selectExpr(f"explode(filter(array({tagged}), x -> x IS NOT NULL)) AS f")
         .select("f.label", "f.value")
         .groupBy("label", "value")
         .agg(F.count(F.lit(1)).alias("n"))
@@ -71,13 +73,13 @@ def allowed_values_report(df: DataFrame, specs) -> DataFrame:
 
     ``specs`` is a list of ``(column, allowed values)``. A null passes.
     """
-    checks = [(c, R.allowed(c, values).failed, c) for c, values in specs]
+    checks = [(c, R.allowed(c, values).sql, c) for c, values in specs]
     return _bad_value_report(df, checks).withColumnRenamed("label", "column_name")
 
 
 def fixed_value_report(df: DataFrame, column: str, value: str) -> DataFrame:
     """``(failure_count, bad_values)`` for fixed-width text that must equal ``value``."""
-    checks = [(column, R.fixed_text(column, value, "fixed").failed, column)]
+    checks = [(column, R.fixed_text(column, value, "fixed").sql, column)]
     return _bad_value_report(df, checks).drop("label")
 
 
@@ -92,8 +94,8 @@ def lower_bound_report(df: DataFrame, specs) -> DataFrame:
             (
                 {"column_name": column, "bound": f"{op} {bound}"},
                 {
-                    "failure_count": F.count_if(R.lower_bound(column, op, bound).failed),
-                    "min_value": F.min(F.col(column)).cast("string"),
+                    "failure_count": f"count_if({R.lower_bound(column, op, bound).sql})",
+                    "min_value": f"CAST(min({R.ident(column)}) AS STRING)",
                 },
             )
         )
@@ -108,8 +110,8 @@ def width_report(df: DataFrame, widths) -> DataFrame:
             (
                 {"column_name": column, "width": size},
                 {
-                    "max_length": F.max(R.text_length(column)).cast("int"),
-                    "failure_count": F.count_if(R.width(column, size).failed),
+                    "max_length": f"CAST(max({R.text_length_sql(column)}) AS INT)",
+                    "failure_count": f"count_if({R.width(column, size).sql})",
                 },
             )
         )
@@ -118,7 +120,7 @@ def width_report(df: DataFrame, widths) -> DataFrame:
 
 def rule_counts(df: DataFrame, rules) -> DataFrame:
     """``(rule_name, failure_count)``: one aggregate over the table for all rules."""
-    return _metrics_to_rows(df, [({"rule_name": r.name}, {"failure_count": F.count_if(r.failed)}) for r in rules])
+    return _metrics_to_rows(df, [({"rule_name": r.name}, {"failure_count": f"count_if({r.sql})"}) for r in rules])
 
 
 def with_failed_rules(df: DataFrame, rules, column: str = "failed_rules") -> DataFrame:
