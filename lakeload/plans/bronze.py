@@ -8,6 +8,7 @@ replaced atomically on every run; the manifest is saved after all tables.
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import Callable
 
@@ -67,20 +68,26 @@ def retail_sources(spark: SparkSession, root: str, landing_root: str, database_r
 MANIFEST_SCHEMA = "table_name string, source_system string, source_object string, row_count bigint, columns array<string>"
 
 
-def build(spark: SparkSession, sources: list[BronzeSource], bronze_root: str, fmt: str = "parquet") -> tuple[DataFrame, dict]:
+def build(spark: SparkSession, sources: list[BronzeSource], bronze_root: str, fmt: str = "parquet",
+          concurrency: int = 4) -> tuple[DataFrame, dict]:
     """Write every source as a snapshot under ``bronze_root/<table_name>``.
 
+    Tables are written as concurrent Spark jobs (``concurrency`` at a time),
+    all stamped with the same ingestion instant; each commits on its own.
     Returns the manifest frame and, per table, the path its previous snapshot
     was moved to (None on a first run).
     """
     ingested_at = utc_now()
-    rows = []
-    previous = {}
-    for src in sources:
+
+    def write(src: BronzeSource):
         stamped = add_lineage(src.read(), src.source_system, src.source_object, ingested_at)
         result = files.snapshot_write(stamped, f"{bronze_root}/{src.table_name}", fmt)
-        previous[src.table_name] = result["previous"]
-        rows.append((src.table_name, src.source_system, src.source_object, result["rows"], stamped.columns))
+        return (src.table_name, src.source_system, src.source_object, result["rows"], stamped.columns), result["previous"]
+
+    with ThreadPoolExecutor(max_workers=max(1, concurrency)) as pool:
+        written = list(pool.map(write, sources))
+    rows = [row for row, _ in written]
+    previous = {row[0]: prev for row, prev in written}
     manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
     record = spark.createDataFrame(
         [(ingested_at.isoformat(), "overwrite", rows)],

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as _dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,12 +31,14 @@ def prepare(spark: SparkSession, tables: dict[str, DataFrame], expected, groups:
     wrong = sorted(f"{r['table_name']} (expected {r['expected']}, found {r['actual']})" for r in report if r["status"] == "mismatch")
     if missing or wrong:
         raise ValueError(f"source check failed; missing: {missing}; wrong counts: {wrong}")
-    rows = []
-    for r in report:
+    def export(r):
         name = r["table_name"]
         rel = f"{groups[name]}/{name}.csv"
         files.csv_export(tables[name], f"{export_root}/{rel}")
-        rows.append((name, groups[name], int(r["actual"]), tables[name].columns, rel))
+        return (name, groups[name], int(r["actual"]), tables[name].columns, rel)
+
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        rows = list(pool.map(export, report))
     manifest = spark.createDataFrame(rows, SOURCE_MANIFEST_SCHEMA)
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     manifest.coalesce(1).write.mode("errorifexists").json(f"{export_root}/_manifest/{stamp}")
