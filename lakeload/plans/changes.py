@@ -75,28 +75,35 @@ def late_change_report(spark: SparkSession, root: str) -> DataFrame:
     return late_changes(read_table(spark, root, "order_updates"))
 
 
-def merged_orders(base: DataFrame, updates: DataFrame) -> DataFrame:
-    """Per order: its latest committed change, else its base row.
+APPLIED_LSN = "_change_lsn"
+
 
-    A max over a struct led by (has change, change_lsn) picks the version in a
-    partial aggregate: merging the same changes again, or in any batch order,
-    gives the same rows.
+def merged_orders(base: DataFrame, updates: DataFrame) -> DataFrame:
+    """Per order: its latest committed version, with the ``_change_lsn`` it came from.
+
+    ``base`` is the orders snapshot; when it was produced by an earlier merge
+    it carries ``_change_lsn`` (null for rows never changed), so a later merge
+    of older changes cannot override newer ones. A max over a struct led by
+    the change sequence (null, the base row, sorts lowest) picks the version
+    in a partial aggregate: merging the same changes again, or batches in any
+    order, gives the same rows.
     """
-    base_v = base.select(F.lit(0).alias("__has"), F.lit(None).cast("bigint").alias("__lsn"), *ORDER_COLUMNS)
-    change_v = updates.select(F.lit(1).alias("__has"), F.col("change_lsn").alias("__lsn"), *ORDER_COLUMNS)
+    base_lsn = F.col(APPLIED_LSN) if APPLIED_LSN in base.columns else F.lit(None).cast("bigint")
+    base_v = base.select(base_lsn.alias("__lsn"), *ORDER_COLUMNS)
+    change_v = updates.select(F.col("change_lsn").alias("__lsn"), *ORDER_COLUMNS)
     versions = base_v.unionByName(change_v)
-    latest = versions.groupBy("order_id").agg(
-        F.max(F.struct("__has", "__lsn", *[c for c in ORDER_COLUMNS if c != "order_id"])).alias("__v")
-    )
-    return latest.select("order_id", *[F.col("__v")[c].alias(c) for c in ORDER_COLUMNS if c != "order_id"])
+    others = [c for c in ORDER_COLUMNS if c != "order_id"]
+    latest = versions.groupBy("order_id").agg(F.max(F.struct("__lsn", *others)).alias("__v"))
+    return latest.select("order_id", *[F.col("__v")[c].alias(c) for c in others], F.col("__v")["__lsn"].alias(APPLIED_LSN))
 
 
 def merge_into(spark: SparkSession, target: str, updates: DataFrame, base: DataFrame | None = None) -> DataFrame:
     """Upsert ``updates`` into the orders snapshot at ``target`` and record the last change applied.
 
-    The snapshot is initialised from ``base`` when absent. The merged rows are
-    written beside it and swapped in atomically; ``<target>_merge_state.json``
-    records the highest ``change_lsn`` applied.
+    The snapshot is initialised from ``base`` when absent. The merged rows
+    (with the ``_change_lsn`` each came from) are written beside it and
+    swapped in atomically; ``<target>_merge_state`` records the highest
+    ``change_lsn`` applied. Returns the orders with their declared columns.
     """
     current = files.read_snapshot(spark, target) if files.path_exists(spark, target) else base
     if current is None:
@@ -109,7 +116,7 @@ def merge_into(spark: SparkSession, target: str, updates: DataFrame, base: DataF
         "last_change_lsn bigint, merged_at_utc string",
     )
     state.coalesce(1).write.mode("errorifexists").json(f"{target}_merge_state/{uuid.uuid4().hex[:12]}")
-    return files.read_snapshot(spark, target)
+    return files.read_snapshot(spark, target).select(*ORDER_COLUMNS)
 
 
 def merge_order_updates(spark: SparkSession, root: str) -> DataFrame:

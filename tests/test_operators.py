@@ -264,9 +264,10 @@ def test_merge_is_idempotent_and_order_free(spark):
     twice = changes.merged_orders(once, updates)
     split = changes.merged_orders(changes.merged_orders(base, updates.where("change_lsn = 5")), updates.where("change_lsn <> 5"))
     status = {r["order_id"]: r["status"] for r in once.collect()}
+    assert {r["order_id"]: r["_change_lsn"] for r in once.collect()} == {"O1": 5, "O2": 4}
     assert status == {"O1": "returned", "O2": "completed"}
     assert sorted(once.collect()) == sorted(twice.collect())
-    del split
+    assert sorted(split.collect()) == sorted(once.collect())
 
 
 def test_same_rows_sees_appended_duplicates(spark):
@@ -317,3 +318,20 @@ def test_csv_typed_scan_follows_typed_load_rules(spark, scratch):
     assert rows[0]["name"] is None and rows[0]["amount"] == Decimal("1.01") and rows[0]["malformed_columns"] == []
     assert rows[1]["name"] == "" and rows[1]["malformed_columns"] == ["amount", "day"]
     assert rows[2]["id"] is None and rows[2]["name"] == 'a "b"' and rows[2]["day"] is None and rows[2]["malformed_columns"] == []
+
+
+def test_merge_into_snapshot_in_any_batch_order(spark, scratch):
+    from lakeload import retail
+
+    t = dt.datetime(2026, 7, 1)
+    base = spark.createDataFrame([("O1", "C1", "S1", t, t, "completed", "store", None, Decimal(1), Decimal(0), Decimal(0), Decimal(1), "PKR")], retail.ddl("retail_orders"))
+    later = spark.createDataFrame([("O1", 9, "C1", "S1", t, t, "returned", "store", None, Decimal(1), Decimal(0), Decimal(0), Decimal(1), "PKR")], retail.ddl("order_updates"))
+    earlier = spark.createDataFrame([("O1", 2, "C1", "S1", t, t, "cancelled", "store", None, Decimal(1), Decimal(0), Decimal(0), Decimal(1), "PKR"),
+                                     ("O3", 3, "C3", "S1", t, t, "completed", "online", None, Decimal(3), Decimal(0), Decimal(0), Decimal(3), "PKR")], retail.ddl("order_updates"))
+    target = f"{scratch}/orders"
+    changes.merge_into(spark, target, later, base)
+    out = changes.merge_into(spark, target, earlier)
+    assert out.columns == retail.columns("retail_orders")
+    assert {r["order_id"]: r["status"] for r in out.collect()} == {"O1": "returned", "O3": "completed"}
+    again = changes.merge_into(spark, target, earlier.unionByName(later))
+    assert sorted(again.collect()) == sorted(out.collect())
