@@ -332,6 +332,8 @@ def test_merge_into_snapshot_in_any_batch_order(spark, scratch):
     changes.merge_into(spark, target, later, base)
     out = changes.merge_into(spark, target, earlier)
     assert out.columns == retail.columns("retail_orders")
-    assert {r["order_id"]: r["status"] for r in out.collect()} == {"O1": "returned", "O3": "completed"}
+    # A frame read from a snapshot is collected before the snapshot is replaced again.
+    merged = sorted(out.collect())
+    assert {r["order_id"]: r["status"] for r in merged} == {"O1": "returned", "O3": "completed"}
     again = changes.merge_into(spark, target, earlier.unionByName(later))
-    assert sorted(again.collect()) == sorted(out.collect())
+    assert sorted(again.collect()) == merged
