@@ -155,7 +155,8 @@ def _read_mark(spark: SparkSession, state: str, default: str) -> str:
     path = f"{state}/mark"
     if not files.path_exists(spark, path):
         return default
-    rows = spark.read.json(path).orderBy(F.col("saved_at_utc").desc()).limit(1).collect()
+    saved = spark.read.schema("mark string, previous string, saved_at_utc string").option("recursiveFileLookup", True).json(path)
+    rows = saved.orderBy(F.col("saved_at_utc").desc()).limit(1).collect()
     return rows[0]["mark"] if rows else default
 
 

@@ -135,7 +135,7 @@ def landing_paths(spark: SparkSession, landing_root: str) -> list[str]:
     out = []
     for status in fs.listStatus(p):
         name = status.getPath().getName()
-        if status.isDirectory() and not name.startswith((".", "_")) and ".replaced-" not in name and ".staging-" not in name:
+        if status.isDirectory() and not name.startswith((".", "_")):
             out.append(f"{landing_root.rstrip('/')}/{name}")
     return sorted(out)
 

@@ -3,9 +3,9 @@
 Snapshots are replaced atomically: the new rows are written to a staging
 folder beside the target, and only a complete write is renamed into place
 through Hadoop's ``FileSystem``. A failed write therefore leaves the previous
-snapshot intact. The displaced snapshot is kept beside the target under a
-``.replaced-<run>`` name (it is never deleted by this library; retention is the
-operator's choice). With ``fmt="delta"`` the write goes through Delta's own
+snapshot intact. The displaced snapshot is kept in a hidden ``_replaced``
+folder beside the target (it is never deleted by this library; retention is
+the operator's choice). With ``fmt="delta"`` the write goes through Delta's own
 atomic overwrite instead.
 """
 
@@ -41,19 +41,23 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
 def replace_atomically(spark: SparkSession, staging: str, target: str) -> str | None:
     """Move a completely written ``staging`` folder to ``target``.
 
-    Returns the path the previous ``target`` was moved to, or None when there
-    was none.
+    A previous ``target`` is moved to ``<parent>/_replaced/<name>-<id>``: a
+    hidden folder that Spark's file listing and partition discovery skip.
+    Returns that path, or None when there was no previous target.
     """
     previous = None
     if path_exists(spark, target):
-        previous = f"{target.rstrip('/')}.replaced-{uuid.uuid4().hex[:12]}"
+        parent, _, name = target.rstrip("/").rpartition("/")
+        previous = f"{parent}/_replaced/{name}-{uuid.uuid4().hex[:12]}"
         _rename(spark, target, previous)
     _rename(spark, staging, target)
     return previous
 
 
 def staging_path(target: str) -> str:
-    return f"{target.rstrip('/')}.staging-{uuid.uuid4().hex[:12]}"
+    """A fresh hidden staging folder beside ``target``."""
+    parent, _, name = target.rstrip("/").rpartition("/")
+    return f"{parent}/_staging/{name}-{uuid.uuid4().hex[:12]}"
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None, **options) -> None:

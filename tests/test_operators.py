@@ -337,3 +337,43 @@ def test_merge_into_snapshot_in_any_batch_order(spark, scratch):
     assert {r["order_id"]: r["status"] for r in merged} == {"O1": "returned", "O3": "completed"}
     again = changes.merge_into(spark, target, earlier.unionByName(later))
     assert sorted(again.collect()) == merged
+
+
+def test_incremental_extract_laws(spark, scratch):
+    from lakeload import retail
+
+    t = dt.datetime(2026, 9, 3)
+    def change(order, lsn, minutes):
+        ts = t + dt.timedelta(minutes=minutes)
+        return (order, lsn, "C1", "S1", t, ts, "completed", "store", None, Decimal(1), Decimal(0), Decimal(0), Decimal(1), "PKR")
+    rows = [change("O1", 1, -5), change("O1", 2, 0), change("O2", 3, 10), change("O2", 3, 10), change("O3", 4, 20)]
+    feed = spark.createDataFrame(rows, retail.ddl("order_updates"))
+    state = f"{scratch}/state"
+    first = changes.extract_after_mark(spark, feed, state)
+    got = sorted(r["change_lsn"] for r in first.collect())
+    assert got == [3, 3, 4]
+    assert changes.extract_after_mark(spark, feed, state).count() == 0
+    # Later changes, one committed late with an old time: only the newer one is extracted.
+    more = feed.unionByName(spark.createDataFrame([change("O4", 5, 30), change("O5", 6, 15)], retail.ddl("order_updates")))
+    assert [r["change_lsn"] for r in changes.extract_after_mark(spark, more, state).collect()] == [5]
+    stored = spark.read.parquet(f"{state}/changes")
+    assert sorted(r["change_lsn"] for r in stored.collect()) == [3, 3, 4, 5]
+
+
+def test_restart_before_the_mark_is_saved_repeats_the_same_extract(spark, scratch):
+    from lakeload import retail
+
+    t = dt.datetime(2026, 9, 4)
+    feed = spark.createDataFrame(
+        [("O1", 1, "C1", "S1", t, t, "completed", "store", None, Decimal(1), Decimal(0), Decimal(0), Decimal(1), "PKR")],
+        retail.ddl("order_updates"),
+    )
+    state = f"{scratch}/state"
+    changes.extract_after_mark(spark, feed, state)
+    # Simulate a stop after the extract was written but before the mark was saved.
+    import shutil
+
+    shutil.rmtree(f"{state}/mark")
+    again = changes.extract_after_mark(spark, feed, state)
+    assert again.count() == 1
+    assert spark.read.parquet(f"{state}/changes").count() == 1
