@@ -125,24 +125,56 @@ def merge_order_updates(spark: SparkSession, root: str) -> DataFrame:
     return merge_into(spark, target, read_table(spark, root, "order_updates"), read_table(spark, root, "retail_orders"))
 
 
-def change_history(base: DataFrame, updates: DataFrame) -> DataFrame:
+def change_history(base: DataFrame, updates: DataFrame, ranges: int = PREFIX_RANGES) -> DataFrame:
     """Each order's versions: base row first, then distinct changes by change_lsn.
 
-    ``valid_to`` is the next version's ``updated_at``; only the last version is current.
+    ``valid_to`` is the next version's ``updated_at``; only the last version is
+    current. A window per order would put one very busy order in one task, so
+    each order's versions are cut into segments by change_lsn range (at most
+    ``ranges`` fixed-width ranges over the feed; the base row is its own
+    segment). Versions are numbered inside each (order, segment), offset by
+    the sizes of the order's earlier segments, and the last version of a
+    segment takes the first time of the order's next segment. Only
+    per-segment summaries are windowed by order.
     """
     base_v = base.select("order_id", F.lit(None).cast("bigint").alias("change_lsn"), "status", "total_amount", "updated_at")
     change_v = distinct_changes(updates).select("order_id", "change_lsn", "status", "total_amount", "updated_at")
-    versions = base_v.unionByName(change_v)
-    w = Window.partitionBy("order_id").orderBy(F.col("change_lsn").asc_nulls_first())
-    return versions.select(
+    bounds = change_v.agg(F.min("change_lsn").alias("lo"), F.max("change_lsn").alias("hi")).first()
+    lo = int(bounds["lo"]) if bounds["lo"] is not None else 0
+    hi = int(bounds["hi"]) if bounds["hi"] is not None else 0
+    width = max(1, (hi - lo) // ranges + 1)
+    segment = F.when(F.col("change_lsn").isNull(), F.lit(-1)).otherwise(((F.col("change_lsn") - F.lit(lo)) / F.lit(width)).cast("bigint"))
+    versions = base_v.unionByName(change_v).withColumn("__seg", segment)
+
+    local = Window.partitionBy("order_id", "__seg").orderBy(F.col("change_lsn").asc_nulls_first())
+    numbered = versions.select(
+        "*",
+        F.row_number().over(local).alias("__rn"),
+        F.lead("updated_at").over(local).alias("__next_local"),
+        F.lead(F.lit(1)).over(local).isNull().alias("__last_local"),
+    )
+    segments = versions.groupBy("order_id", "__seg").agg(
+        F.count(F.lit(1)).alias("__n"),
+        F.min_by("updated_at", F.coalesce("change_lsn", F.lit(-(2**63)))).alias("__first_ts"),
+    )
+    by_order = Window.partitionBy("order_id").orderBy("__seg")
+    offsets = segments.select(
+        "order_id",
+        "__seg",
+        F.coalesce(F.sum("__n").over(by_order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("__offset"),
+        F.lead("__first_ts").over(by_order).alias("__next_segment_ts"),
+        F.lead(F.lit(1)).over(by_order).isNotNull().alias("__more"),
+    )
+    joined = numbered.join(offsets, ["order_id", "__seg"])
+    return joined.select(
         "order_id",
-        F.row_number().over(w).cast("int").alias("version"),
+        (F.col("__rn") + F.col("__offset")).cast("int").alias("version"),
         "change_lsn",
         "status",
         "total_amount",
         F.col("updated_at").alias("valid_from"),
-        F.lead("updated_at").over(w).alias("valid_to"),
-        F.lead(F.lit(1)).over(w).isNull().alias("is_current"),
+        F.when(F.col("__last_local"), F.col("__next_segment_ts")).otherwise(F.col("__next_local")).alias("valid_to"),
+        (F.col("__last_local") & ~F.col("__more")).alias("is_current"),
     )
 
 

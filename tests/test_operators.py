@@ -377,3 +377,29 @@ def test_restart_before_the_mark_is_saved_repeats_the_same_extract(spark, scratc
     again = changes.extract_after_mark(spark, feed, state)
     assert again.count() == 1
     assert spark.read.parquet(f"{state}/changes").count() == 1
+
+
+def test_history_of_a_very_busy_order_spans_partitions(spark):
+    from lakeload import retail
+
+    t = dt.datetime(2026, 7, 1)
+
+    def row(order, lsn, minutes, status="completed"):
+        ts = t + dt.timedelta(minutes=minutes)
+        return (order, lsn, "C1", "S1", t, ts, status, "store", None, Decimal(1), Decimal(0), Decimal(0), Decimal(lsn), "PKR")
+
+    busy = [row("O5", lsn, (lsn * 7) % 50) for lsn in range(1, 301)]
+    other = [row("O1", 1000, 5), row("O9", 1001, 3), row("O9", 1001, 3)]
+    updates = spark.createDataFrame(busy + other, retail.ddl("order_updates"))
+    base_rows = [(o, "C1", "S1", t, t, "completed", "store", None, Decimal(1), Decimal(0), Decimal(0), Decimal(1), "PKR") for o in ("O1", "O5")]
+    base = spark.createDataFrame(base_rows, retail.ddl("retail_orders"))
+    got = changes.change_history(base, updates, ranges=7)
+    rows = {(r["order_id"], r["version"]): r for r in got.collect()}
+    busy_rows = sorted((r for r in rows.values() if r["order_id"] == "O5"), key=lambda r: r["version"])
+    assert [r["version"] for r in busy_rows] == list(range(1, 302))
+    assert busy_rows[0]["change_lsn"] is None and [r["change_lsn"] for r in busy_rows[1:]] == list(range(1, 301))
+    for a, b in zip(busy_rows, busy_rows[1:]):
+        assert a["valid_to"] == b["valid_from"] and not a["is_current"]
+    assert busy_rows[-1]["is_current"] and busy_rows[-1]["valid_to"] is None
+    assert [r["version"] for r in rows.values() if r["order_id"] == "O9"] == [1]
+    assert rows[("O1", 2)]["is_current"] and rows[("O1", 1)]["valid_to"] == t + dt.timedelta(minutes=5)
