@@ -60,3 +60,25 @@ def test_request_urls_are_form_encoded(spark):
     )
     with pytest.raises(ValueError):
         weather.build_requests(stores, "http://h/x", "2026-06-02", "2026-06-01")
+
+
+@pytest.mark.parametrize("table", ["customers", "retail_orders", "stream_events", "weather_responses", "products"])
+def test_exported_csv_reads_back_to_the_same_values(spark, scratch, table):
+    import os
+
+    from pyspark.sql import functions as F
+
+
+    from lakeload import retail
+    from lakeload.session import read_table
+
+    source = read_table(spark, os.path.join(os.environ["TEST_DATA_DIR"], "odd"), table)
+    manifest = loads.prepare(spark, {table: source}, {table: source.count()}, retail.SOURCE_GROUPS, f"{scratch}/export").collect()
+    back = files.csv_typed_scan(spark, f"{scratch}/export/{manifest[0]['file']}", retail.SCHEMAS[table], multi_line=True)
+    assert back.where(F.size("malformed_columns") > 0).count() == 0
+    # The export writes whole seconds, so compare with the source cut to seconds.
+    cut = source.select(
+        *[F.date_trunc("second", F.col(c)).cast(k).alias(c) if k.startswith("timestamp") else F.col(c) for c, k in retail.SCHEMAS[table]]
+    )
+    assert sorted(back.drop("malformed_columns").collect(), key=str) == sorted(cut.collect(), key=str)
+
