@@ -208,15 +208,17 @@ def schema_drift_check(spark: SparkSession, root: str) -> DataFrame:
 # The full rule set of the operational tables.
 
 
-def operational_rules(table: str, df: DataFrame, parents: dict[str, DataFrame]) -> tuple[DataFrame, list[R.Rule]]:
+def operational_rules(table: str, df: DataFrame, parents: dict[str, DataFrame], key_rule: bool = True,
+                      extra_mandatory=()) -> tuple[DataFrame, list[R.Rule]]:
     """The table with helper flags for its relational rules, and all of its rules.
 
     Relational rules (primary key, references) are decided by joins on
     pre-aggregated keys and carried as boolean columns; every other rule is a
     pure column expression. ``parents`` maps a parent table name to the rows
-    references are checked against.
+    references are checked against. ``key_rule=False`` leaves out the
+    primary-key rule (for change feeds, where a key repeats by design).
     """
-    rules: list[R.Rule] = [R.not_null(c) for c in retail.MANDATORY[table]]
+    rules: list[R.Rule] = [R.not_null(c) for c in list(extra_mandatory) + retail.MANDATORY[table]]
     rules += [R.allowed(c, v) for t, c, v in retail.ALLOWED_VALUES if t == table]
     rules += [R.lower_bound(c, op, b) for t, c, op, b in retail.LOWER_BOUNDS if t == table]
     if table in retail.CURRENCY_TABLES:
@@ -227,10 +229,13 @@ def operational_rules(table: str, df: DataFrame, parents: dict[str, DataFrame])
     rules += [R.width(c, n) for c, n in retail.WIDTHS[table]]
 
     original = df.columns
-    key = retail.PRIMARY_KEYS[table]
-    flagged = keys.flag_repeated_key(df, key, "__pk_failed")
-    rules.append(R.flag("__pk_failed", "primary_key"))
-    extra = ["__pk_failed"]
+    flagged = df
+    extra = []
+    if key_rule:
+        key = retail.PRIMARY_KEYS[table]
+        flagged = keys.flag_repeated_key(df, key, "__pk_failed")
+        rules.append(R.flag("__pk_failed", "primary_key"))
+        extra.append("__pk_failed")
     for ref in retail.REFERENCES:
         if ref.child == table:
             flag = f"__ref_{ref.child_column}"

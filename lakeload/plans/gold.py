@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeload.operators.typing import convert
 from lakeload.plans import landing
 from lakeload.session import read_table, run_dir
 
@@ -110,3 +111,38 @@ def gold_store_weather_sales(spark: SparkSession, root: str) -> DataFrame:
     landed = landing.land_weather(spark, root, f"{out}/landing")
     clean = landing.latest_observations(landed, read_table(spark, root, "weather_responses"))
     return store_weather_sales(daily_store_sales(read_table(spark, root, "retail_orders")), clean)
+
+
+def promotion_daily_sales(orders: DataFrame, promotions: DataFrame) -> DataFrame:
+    """Per promotion and order day: orders, completed orders and sales, and whether the promotion is
+    known and the day falls inside its (typed) start and end dates.
+
+    ``in_window`` is null when the promotion is unknown or a date does not convert.
+    """
+    sales = orders.where(F.col("promo_id").isNotNull()).groupBy("promo_id", F.to_date("order_ts").alias("order_date")).agg(
+        F.count(F.lit(1)).alias("orders"),
+        F.count_if(_completed()).alias("completed_orders"),
+        _sum_or_zero(F.col("total_amount"), _completed()).alias("gross_sales"),
+        _sum_or_zero(F.col("discount_amount"), _completed()).alias("discounts"),
+    )
+    start, _ = convert(F.col("start_date"), "date")
+    end, _ = convert(F.col("end_date"), "date")
+    promos = promotions.where(F.col("promo_id").isNotNull()).select(
+        "promo_id", F.lit(True).alias("__known"), start.alias("__start"), end.alias("__end")
+    )
+    joined = sales.join(promos, "promo_id", "left")
+    return joined.select(
+        "promo_id",
+        "order_date",
+        "orders",
+        "completed_orders",
+        "gross_sales",
+        "discounts",
+        F.coalesce(F.col("__known"), F.lit(False)).alias("known_promo"),
+        ((F.col("order_date") >= F.col("__start")) & (F.col("order_date") <= F.col("__end"))).alias("in_window"),
+    )
+
+
+def gold_promotion_daily_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Daily sales per promotion, with whether the promotion is known and running that day."""
+    return promotion_daily_sales(read_table(spark, root, "retail_orders"), read_table(spark, root, "promotions"))

@@ -136,3 +136,27 @@ def silver_order_items(spark: SparkSession, root: str) -> DataFrame:
 def silver_payments(spark: SparkSession, root: str) -> DataFrame:
     """Clean payments: every payment rule holds and the order is known."""
     return clean_table(spark, root, "payments")
+
+
+def clean_order_updates(updates: DataFrame, customers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``(clean, rejected)`` changes of the order feed.
+
+    One row per ``change_lsn`` (repeated deliveries once); a change is clean
+    when ``change_lsn`` is present and every order rule holds (the order key
+    repeats across changes by design, so it is not a key rule here) and its
+    customer is known.
+    """
+    distinct = updates.dropDuplicates(["change_lsn"])
+    flagged, rules = operational_rules("retail_orders", distinct, {"customers": customers}, key_rule=False, extra_mandatory=["change_lsn"])
+    checked = quality.with_failed_rules(flagged, rules).select(*updates.columns, "failed_rules")
+    clean = checked.where(F.size("failed_rules") == 0).select(*updates.columns)
+    return clean, checked.where(F.size("failed_rules") > 0)
+
+
+def silver_order_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Clean order change feed: one row per committed change passing every order rule; the rest quarantined."""
+    clean, rejected = clean_order_updates(read_table(spark, root, "order_updates"), read_table(spark, root, "customers"))
+    out = run_dir(spark, "silver_order_updates")
+    files.write_table(clean, f"{out}/order_updates")
+    files.write_table(rejected, f"{out}/quarantine_order_updates")
+    return files.read_snapshot(spark, f"{out}/order_updates")

@@ -29,6 +29,8 @@ JOBS = {
     "silver_orders": silver.silver_orders,
     "silver_order_items": silver.silver_order_items,
     "silver_payments": silver.silver_payments,
+    "silver_order_updates": silver.silver_order_updates,
+    "gold_promotion_daily_sales": gold.gold_promotion_daily_sales,
     "grain_check": checks.grain_check,
     "gold_daily_store_sales": gold.gold_daily_store_sales,
     "gold_product_daily_sales": gold.gold_product_daily_sales,
