@@ -2,10 +2,12 @@
 
 Entities and attribute values form a bipartite graph. Labels (the smallest
 entity id reachable so far) are propagated entity -> attribute -> entity with
-grouped minimums until no label changes; each round's labels are checkpointed
-to the shared checkpoint folder to cut lineage. Minimums are partial
-aggregates, so an attribute shared by a large share of entities does not
-gather its rows in one task before the shuffle.
+grouped minimums, and then each entity also takes its label's label (pointer
+jumping), which halves chains every round; this repeats until no label
+changes. Each round's labels are checkpointed to the shared checkpoint folder
+to cut lineage. Minimums are partial aggregates, so an attribute shared by a
+large share of entities does not gather its rows in one task before the
+shuffle.
 """
 
 from __future__ import annotations
@@ -30,9 +32,17 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1
     for _ in range(max_rounds):
         attr_label = edges.join(labels, "node").groupBy("attr").agg(F.min("label").alias("attr_label"))
         reached = edges.join(attr_label, "attr").groupBy("node").agg(F.min("attr_label").alias("reached"))
+        propagated = labels.join(reached, "node", "left").select(
+            "node", "label", F.least("label", F.coalesce("reached", "label")).alias("__new")
+        )
+        hop = propagated.select(F.col("node").alias("__new"), F.col("__new").alias("__jump"))
         updated = (
-            labels.join(reached, "node", "left")
-            .select("node", F.least("label", F.coalesce("reached", "label")).alias("label"), (F.col("reached") < F.col("label")).alias("__changed"))
+            propagated.join(hop, "__new", "left")
+            .select(
+                "node",
+                F.least("__new", F.coalesce("__jump", "__new")).alias("label"),
+                (F.least("__new", F.coalesce("__jump", "__new")) < F.col("label")).alias("__changed"),
+            )
             .checkpoint()
         )
         changed = updated.where(F.coalesce("__changed", F.lit(False))).limit(1).count()
