@@ -403,3 +403,19 @@ def test_history_of_a_very_busy_order_spans_partitions(spark):
     assert busy_rows[-1]["is_current"] and busy_rows[-1]["valid_to"] is None
     assert [r["version"] for r in rows.values() if r["order_id"] == "O9"] == [1]
     assert rows[("O1", 2)]["is_current"] and rows[("O1", 1)]["valid_to"] == t + dt.timedelta(minutes=5)
+
+
+def test_csv_raw_scan_drops_a_byte_order_mark(spark, scratch):
+    path = f"{scratch}/bom.csv"
+    with open(path, "w", encoding="utf-8-sig") as out:
+        out.write('store_id,name\nS1,"a, ""b"""\nS2,  padded  \n')
+    df = files.csv_raw_scan(spark, path)
+    assert df.columns == ["store_id", "name"]
+    assert sorted(tuple(r) for r in df.collect()) == [("S1", 'a, "b"'), ("S2", "  padded  ")]
+
+
+def test_malformed_fallback_measure_fails_the_landing(spark):
+    bad = _responses(spark, [None], run="r")
+    fb = _fallback(spark, [("S9", "2026-06-01", "abc", "1", "1", "1", "1", "dummy_fallback")])
+    with pytest.raises(Exception):
+        landing.landed_rows(bad, fb).collect()
