@@ -39,11 +39,13 @@ def reconcile_counts(spark: SparkSession, tables: dict[str, DataFrame], expected
     """``(table_name, expected, actual, status)`` per expected entry.
 
     ``status`` is ``ok`` when the counts agree, ``mismatch`` when they differ and
-    ``missing`` when the table does not exist. Tables not expected are ignored.
+    ``missing`` when the table does not exist. Tables not expected are ignored
+    and not scanned (the expected names are a short list read on the driver).
     """
     want = expected_frame(spark, expected)
-    names = [r for r in tables]
-    actual = row_counts(tables).withColumnRenamed("row_count", "actual") if names else None
+    wanted = {r["table_name"] for r in want.select("table_name").collect()}
+    present = {name: df for name, df in tables.items() if name in wanted}
+    actual = row_counts(present).withColumnRenamed("row_count", "actual") if present else None
     if actual is None:
         joined = want.withColumn("actual", F.lit(None).cast("bigint"))
     else:

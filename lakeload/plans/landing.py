@@ -106,7 +106,7 @@ def land(spark: SparkSession, responses: DataFrame, fallback: DataFrame, landing
     staged = rows.withColumn("_extraction_ts", F.lit(stamp)).withColumn("__run", F.col("run_id"))
     staging = files.staging_path(landing_root)
     staged.write.mode("errorifexists").partitionBy("__run").option("ignoreNullFields", False).json(staging)
-    for dir_name, run_id in _partition_dirs(spark, staging, "__run"):
+    for dir_name, _run_id in _partition_dirs(spark, staging, "__run"):
         files.replace_atomically(spark, f"{staging}/{dir_name}", f"{landing_root}/{dir_name[len('__run='):]}")
     return read_landing(spark, landing_root)
 
