@@ -11,15 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakeload.functions.text import row_fingerprint
+
 
 def key_profile(df: DataFrame, key: str) -> DataFrame:
     """One row: rows, null_keys, distinct_keys, duplicated_keys, duplicate_rows, exact_copies.
 
-    Distinct whole rows are counted first (grouping on every column), then rolled
-    up per key; both are partial aggregates, so a heavily repeated key costs no
-    more than any other.
+    Distinct whole rows are counted first, grouped on the key and a 96-bit row
+    fingerprint (so the shuffle carries three small columns, not the whole
+    row), then rolled up per key; both are partial aggregates, so a heavily
+    repeated key costs no more than any other.
     """
-    whole = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("__n"))
+    whole = df.select(key, *row_fingerprint(df.columns)).groupBy(key, "__h1", "__h2").agg(F.count(F.lit(1)).alias("__n"))
     per_key = whole.groupBy(key).agg(
         F.sum("__n").alias("__rows"),
         F.count(F.lit(1)).alias("__distinct_rows"),

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload import retail
+from lakeload.functions.text import row_fingerprint
 from lakeload.operators import counts
 from lakeload.operators.lineage import LINEAGE_COLUMNS, add_lineage, utc_now
 from lakeload.plans import landing
@@ -165,14 +166,15 @@ def verify_bronze(spark: SparkSession, root: str) -> DataFrame:
 def same_rows(first: DataFrame, second: DataFrame, ignore=("_ingestion_ts",)) -> DataFrame:
     """One row: rows_first, rows_second, same_rows (equal multisets over all but ``ignore``).
 
-    Rows are tagged +1 and -1 and summed per distinct row in one shuffle; the
-    multisets are equal when every sum is zero.
+    Rows are counted per side for each distinct row in one shuffle, grouped on
+    a 96-bit row fingerprint rather than every column; the multisets are equal
+    when every distinct row has the same count on both sides.
     """
     cols = [c for c in first.columns if c not in ignore]
-    tagged = first.select(*cols, F.lit(1).alias("__a"), F.lit(0).alias("__b")).unionByName(
-        second.select(*cols, F.lit(0).alias("__a"), F.lit(1).alias("__b"))
+    tagged = first.select(*row_fingerprint(cols), F.lit(1).alias("__a"), F.lit(0).alias("__b")).unionByName(
+        second.select(*row_fingerprint(cols), F.lit(0).alias("__a"), F.lit(1).alias("__b"))
     )
-    per_row = tagged.groupBy(*cols).agg(F.sum("__a").alias("__a"), F.sum("__b").alias("__b"))
+    per_row = tagged.groupBy("__h1", "__h2").agg(F.sum("__a").alias("__a"), F.sum("__b").alias("__b"))
     return per_row.agg(
         F.coalesce(F.sum("__a"), F.lit(0)).cast("bigint").alias("rows_first"),
         F.coalesce(F.sum("__b"), F.lit(0)).cast("bigint").alias("rows_second"),

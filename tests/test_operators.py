@@ -419,3 +419,9 @@ def test_malformed_fallback_measure_fails_the_landing(spark):
     fb = _fallback(spark, [("S9", "2026-06-01", "abc", "1", "1", "1", "1", "dummy_fallback")])
     with pytest.raises(Exception):
         landing.landed_rows(bad, fb).collect()
+
+
+def test_fingerprint_tells_null_positions_apart(spark):
+    df = spark.createDataFrame([("x", None), (None, "x"), ("x", None)], "a string, b string")
+    r = keys.key_profile(df.withColumn("k", F.lit("k")).select("k", "a", "b"), "k").collect()[0]
+    assert r["rows"] == 3 and r["exact_copies"] == 1
