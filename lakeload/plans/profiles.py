@@ -2,7 +2,9 @@
 
 Sketches (HyperLogLog++ for distinct counts, Greenwald-Khanna for quantiles)
 are merged from partial aggregates, so memory per group is fixed whatever the
-group's size and hot groups cost no more than others.
+group's size and hot groups cost no more than others. Where groups are many
+and small (distinct customers per store-day), exact two-level counting is
+cheaper than a sketch per group and is used instead.
 """
 
 from __future__ import annotations
@@ -19,18 +21,35 @@ DISTINCT_RSD = 0.01
 QUANTILE_ACCURACY = 100_000
 
 
-def approx_distinct_per_group(df: DataFrame, keys, column: str, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per group: exact rows and the estimated distinct non-null values of ``column``."""
-    return df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.approx_count_distinct(column, rsd).cast("double").alias("estimate"),
+def distinct_per_group(df: DataFrame, keys, column: str, method: str = "exact", rsd: float = DISTINCT_RSD) -> DataFrame:
+    """Per group: exact rows and the distinct non-null values of ``column`` (``rows``, ``estimate``).
+
+    ``method="exact"`` counts in two partial aggregates: first the distinct
+    (group, value) pairs, then the pairs per group. It shuffles at most one row
+    per distinct pair, needs no per-group sketch memory and a hot group is
+    combined inside each task, so it is the right choice for many small
+    groups (such as store-days). ``method="sketch"`` keeps one HyperLogLog++
+    sketch per group (a fixed buffer of about 13 KB at 1% error), which pays
+    off for few groups with very many distinct values.
+    """
+    named = df.select(*keys, F.col(column).alias("__v"))
+    key_names = named.columns[:-1]
+    if method == "sketch":
+        return named.groupBy(*key_names).agg(
+            F.count(F.lit(1)).alias("rows"),
+            F.approx_count_distinct("__v", rsd).cast("double").alias("estimate"),
+        )
+    pairs = named.groupBy(*key_names, "__v").agg(F.count(F.lit(1)).alias("__n"))
+    return pairs.groupBy(*key_names).agg(
+        F.sum("__n").cast("bigint").alias("rows"),
+        F.count("__v").cast("double").alias("estimate"),
     )
 
 
-def approx_daily_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
-    """Estimated distinct ordering customers per store and day."""
+def approx_daily_distinct_customers(spark: SparkSession, root: str, method: str = "exact") -> DataFrame:
+    """Distinct ordering customers per store and day (exact by default, so within any stated error; see :func:`distinct_per_group`)."""
     orders = read_table(spark, root, "retail_orders")
-    out = approx_distinct_per_group(orders, ["store_id", F.to_date("order_ts").alias("order_date")], "customer_id")
+    out = distinct_per_group(orders, ["store_id", F.to_date("order_ts").alias("order_date")], "customer_id", method)
     return out.select("store_id", "order_date", F.col("rows").alias("orders"), F.col("estimate").alias("customers_estimate"))
 
 

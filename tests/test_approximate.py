@@ -15,9 +15,10 @@ def roots():
     return [data_dir("0.01"), os.path.join(os.environ["TEST_DATA_DIR"], "odd")]
 
 
+@pytest.mark.parametrize("method", ["exact", "sketch"])
 @pytest.mark.parametrize("root", roots())
-def test_daily_distinct_customers_within_5_percent(spark, root):
-    got = profiles.approx_daily_distinct_customers(spark, root)
+def test_daily_distinct_customers_within_5_percent(spark, root, method):
+    got = profiles.approx_daily_distinct_customers(spark, root, method)
     orders = read_table(spark, root, "retail_orders")
     exact = orders.groupBy("store_id", F.to_date("order_ts").alias("order_date")).agg(
         F.count(F.lit(1)).alias("exact_orders"), F.count_distinct("customer_id").alias("exact")

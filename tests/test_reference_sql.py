@@ -7,7 +7,7 @@ import pytest
 
 from conftest import data_dir
 from helpers import multiset
-from lakeload.plans import changes, checks, gold, landing, silver, streams
+from lakeload.plans import changes, checks, gold, landing, profiles, silver, streams
 from lakeload.plans import sql as reference_sql
 
 JOBS = {
@@ -35,6 +35,7 @@ JOBS = {
     "gold_daily_store_sales": gold.gold_daily_store_sales,
     "gold_product_daily_sales": gold.gold_product_daily_sales,
     "gold_customer_summary": gold.gold_customer_summary,
+    "approx_daily_distinct_customers": profiles.approx_daily_distinct_customers,
     "order_payment_reconciliation": changes.order_payment_reconciliation,
     "late_change_report": changes.late_change_report,
     "merge_order_updates": changes.merge_order_updates,
