@@ -82,3 +82,23 @@ def test_exported_csv_reads_back_to_the_same_values(spark, scratch, table):
     )
     assert sorted(back.drop("malformed_columns").collect(), key=str) == sorted(cut.collect(), key=str)
 
+
+
+def test_snapshot_write_works_for_other_formats(spark, scratch):
+    path = f"{scratch}/orc_table"
+    first = files.snapshot_write(spark.createDataFrame([(1, "a"), (2, None)], "id int, v string"), path, fmt="orc")
+    second = files.snapshot_write(spark.createDataFrame([(3, "c")], "id int, v string"), path, fmt="orc")
+    assert first["rows"] == 2 and second["rows"] == 1 and second["previous"] is not None
+    assert [tuple(r) for r in files.snapshot_scan(spark, path, "orc").collect()] == [(3, "c")]
+    assert sorted(tuple(r) for r in files.snapshot_scan(spark, second["previous"], "orc").collect()) == [(1, "a"), (2, None)]
+
+
+def test_jsonl_land_keeps_nulls_and_non_ascii(spark, scratch):
+    # Made-up store names with non-ASCII text.
+    df = spark.createDataFrame([("S1", "Lāhaur", None), ("S2", "Kōṭ", 1.5)], "store_id string, name string, rain double")
+    path = f"{scratch}/landing.jsonl"
+    assert files.jsonl_land(df, path)["rows"] == 2
+    lines = sorted(r[0] for r in spark.read.text(path).collect())
+    assert lines[0] == '{"store_id":"S1","name":"Lāhaur","rain":null}'
+    back = files.jsonl_scan(spark, path, "store_id string, name string, rain double")
+    assert sorted(tuple(r) for r in back.collect()) == sorted(tuple(r) for r in df.collect())
