@@ -257,3 +257,30 @@ def http_fetch(spark: SparkSession, root: str, fetcher=None, start: str = retail
     out = f"{run_dir(spark, 'http_fetch')}/responses"
     files.write_table(fetched, out)
     return files.read_snapshot(spark, out)
+
+
+def fetch_weather_run(spark: SparkSession, stores: DataFrame, run_id: str, out: str, fetcher=None,
+                      start: str = retail.WEATHER_START, end: str = retail.WEATHER_END,
+                      base_url: str = retail.WEATHER_API_URL) -> DataFrame:
+    """Fetch one weather run for every store and store the responses under ``out``.
+
+    The result has the columns of the raw weather responses (run_id, store_id,
+    requested_at, start_date, end_date, http_status, body, error), so it can be
+    landed with :func:`land` like any stored run. Responses are written once
+    and read back, so landing them never repeats a request.
+    """
+    weather.check_date_range(start, end)
+    requests = weather.build_requests(stores, base_url, start, end)
+    fetched = http.fetch(requests, fetcher or http.urllib_fetcher(timeout=30.0))
+    responses = fetched.select(
+        F.lit(run_id).alias("run_id"),
+        "store_id",
+        F.current_timestamp().alias("requested_at"),
+        F.lit(start).alias("start_date"),
+        F.lit(end).alias("end_date"),
+        "http_status",
+        "body",
+        "error",
+    )
+    files.write_table(responses, out)
+    return files.read_snapshot(spark, out)

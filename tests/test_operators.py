@@ -425,3 +425,37 @@ def test_fingerprint_tells_null_positions_apart(spark):
     df = spark.createDataFrame([("x", None), (None, "x"), ("x", None)], "a string, b string")
     r = keys.key_profile(df.withColumn("k", F.lit("k")).select("k", "a", "b"), "k").collect()[0]
     assert r["rows"] == 3 and r["exact_copies"] == 1
+
+
+class DailyFake:
+    """Made-up weather service: a body computed from the URL, failing for one store."""
+
+    def __init__(self, fail_latitude=None):
+        self.fail_latitude = fail_latitude
+
+    def __call__(self, url):
+        import json
+        from urllib.parse import parse_qs, urlparse
+
+        q = parse_qs(urlparse(url).query)
+        if self.fail_latitude and q["latitude"][0] == self.fail_latitude:
+            raise TimeoutError("timed out")
+        days = ["2026-06-01", "2026-06-02"]
+        lat = float(q["latitude"][0])
+        daily = {"time": days, "temperature_2m_mean": [lat, lat + 1], "precipitation_sum": [0.0, 0.1],
+                 "relative_humidity_2m_mean": [50.0, 51.0], "wind_speed_10m_max": [3.0, 4.0], "weather_code": [1, 2]}
+        return 200, json.dumps({"daily": daily})
+
+
+def test_fetched_run_lands_api_rows_or_falls_back(spark, scratch):
+    stores = spark.createDataFrame([("S1", "10.5", "60.1"), ("S2", "20.5", "61.0")], "store_id string, latitude string, longitude string")
+    fb = _fallback(spark, [("S9", "2026-06-01", "1", "1", "1", "1", "1", "dummy_fallback")])
+    ok = landing.fetch_weather_run(spark, stores, "live-1", f"{scratch}/r1", DailyFake(), "2026-06-01", "2026-06-02")
+    rows = landing.land(spark, ok, fb, f"{scratch}/landing").collect()
+    assert sorted((r["store_id"], r["observed_date"], r["temperature_c"], r["source"]) for r in rows) == [
+        ("S1", "2026-06-01", 10.5, "open_meteo"), ("S1", "2026-06-02", 11.5, "open_meteo"),
+        ("S2", "2026-06-01", 20.5, "open_meteo"), ("S2", "2026-06-02", 21.5, "open_meteo"),
+    ]
+    failing = landing.fetch_weather_run(spark, stores, "live-2", f"{scratch}/r2", DailyFake("20.5"), "2026-06-01", "2026-06-02")
+    fb_rows = landing.landed_rows(failing, fb).collect()
+    assert [(r["store_id"], r["source"]) for r in fb_rows] == [("S9", "dummy_fallback")]
