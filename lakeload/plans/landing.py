@@ -10,7 +10,6 @@ present) before it is written, and its landing folder is swapped in atomically.
 from __future__ import annotations
 
 import datetime as _dt
-import urllib.parse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -106,13 +105,13 @@ def land(spark: SparkSession, responses: DataFrame, fallback: DataFrame, landing
     staged = rows.withColumn("_extraction_ts", F.lit(stamp)).withColumn("__run", F.col("run_id"))
     staging = files.staging_path(landing_root)
     staged.write.mode("errorifexists").partitionBy("__run").option("ignoreNullFields", False).json(staging)
-    for dir_name, _run_id in _partition_dirs(spark, staging, "__run"):
-        files.replace_atomically(spark, f"{staging}/{dir_name}", f"{landing_root}/{dir_name[len('__run='):]}")
+    for folder, run_folder in _partition_folders(spark, staging, "__run"):
+        files.replace_atomically(spark, f"{staging}/{folder}", f"{landing_root}/{run_folder}")
     return read_landing(spark, landing_root)
 
 
-def _partition_dirs(spark: SparkSession, path: str, column: str) -> list[tuple[str, str]]:
-    """``(folder name, value)`` of each partition folder written for ``column``."""
+def _partition_folders(spark: SparkSession, path: str, column: str) -> list[tuple[str, str]]:
+    """``(partition folder, run folder)``: each ``column=<value>`` folder and its value as written (path-escaped)."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -121,7 +120,7 @@ def _partition_dirs(spark: SparkSession, path: str, column: str) -> list[tuple[s
     for status in fs.listStatus(p):
         name = status.getPath().getName()
         if status.isDirectory() and name.startswith(prefix):
-            out.append((name, urllib.parse.unquote(name[len(prefix):])))
+            out.append((name, name[len(prefix):]))
     return sorted(out)
 
 
