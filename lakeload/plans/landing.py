@@ -9,13 +9,13 @@ present) before it is written, and its landing folder is swapped in atomically.
 
 from __future__ import annotations
 
-import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload import retail
 from lakeload.operators import weather
+from lakeload.operators.lineage import stamp_extraction, tag_source
 from lakeload.session import BROADCAST_ROW_LIMIT, read_table, run_dir
 from lakeload.sources import files, http
 
@@ -70,15 +70,14 @@ def landed_rows(responses: DataFrame, fallback: DataFrame, mode: str = "auto") -
             raise ValueError(f"weather API responses unusable for runs: {sorted(failed)}")
     parsed = weather.with_daily(responses)
     api_runs = runs.where("api_ok").select("run_id")
-    api_rows = (
-        weather.explode_daily(parsed.join(api_runs, "run_id", "left_semi"), ["run_id", "store_id"])
-        .drop("day_index")
-        .withColumn("source", F.lit(retail.API_SOURCE))
+    api_rows = tag_source(
+        weather.explode_daily(parsed.join(api_runs, "run_id", "left_semi"), ["run_id", "store_id"]).drop("day_index"),
+        retail.API_SOURCE,
     )
     fb_runs = runs.where(~F.col("api_ok")).select("run_id", F.col("start_date").alias("__start"), F.col("end_date").alias("__end"))
     in_range = _fallback_for_runs(fallback, fb_runs)
     fb_rows = in_range.select("run_id", *[c for c in retail.columns("weather_fallback") if c != "source"])
-    fb_landed = weather.coerce_measures(fb_rows, keep=["run_id"]).withColumn("source", F.lit(retail.FALLBACK_SOURCE))
+    fb_landed = tag_source(weather.coerce_measures(fb_rows, keep=["run_id"]), retail.FALLBACK_SOURCE)
     rows = api_rows.select(*LANDED_COLUMNS).unionByName(fb_landed.select(*LANDED_COLUMNS))
     per_key = rows.groupBy("run_id", "store_id", "observed_date").agg(F.count(F.lit(1)).alias("__n"))
     valid_runs = per_key.groupBy("run_id").agg(F.max("__n").alias("__max")).where(F.col("__max") == 1).select("run_id")
@@ -101,8 +100,7 @@ def land(spark: SparkSession, responses: DataFrame, fallback: DataFrame, landing
     """
     rows = landed_rows(responses, fallback, mode)
     check_fields(rows)
-    stamp = _dt.datetime.now(_dt.timezone.utc).isoformat()
-    staged = rows.withColumn("_extraction_ts", F.lit(stamp)).withColumn("__run", F.col("run_id"))
+    staged = stamp_extraction(rows).withColumn("__run", F.col("run_id"))
     staging = files.staging_path(landing_root)
     staged.write.mode("errorifexists").partitionBy("__run").option("ignoreNullFields", False).json(staging)
     for folder, run_folder in _partition_folders(spark, staging, "__run"):
