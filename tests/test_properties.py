@@ -57,3 +57,33 @@ def test_late_changes_match_brute_force(spark, feed, ranges):
             want[lsn] = (best, int((best - ts).total_seconds()))
         best = ts if best is None or ts > best else best
     assert got == want
+
+
+links = st.lists(st.tuples(st.integers(0, 14), st.integers(0, 6)), max_size=30)
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(pairs=links, extra=st.sets(st.integers(0, 14)))
+def test_connected_components_match_union_find(spark, pairs, extra):
+    from lakeload.operators.graph import connected_components
+
+    node_ids = sorted({n for n, _ in pairs} | extra) or [0]
+    nodes = spark.createDataFrame([(f"N{n:02d}",) for n in node_ids], "node string")
+    edges = spark.createDataFrame([(f"N{n:02d}", f"A{a}") for n, a in pairs], "node string, attr string")
+    got = {r["node"]: r["component"] for r in connected_components(nodes, edges).collect()}
+    parent = {f"N{n:02d}": f"N{n:02d}" for n in node_ids}
+
+    def find(x):
+        while parent[x] != x:
+            x = parent[x]
+        return x
+
+    first = {}
+    for n, a in pairs:
+        name = f"N{n:02d}"
+        if a in first:
+            x, y = find(first[a]), find(name)
+            parent[max(x, y)] = min(x, y)
+        else:
+            first[a] = name
+    assert got == {n: find(n) for n in parent}
