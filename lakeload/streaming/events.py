@@ -67,8 +67,11 @@ def read_event_stream(spark: SparkSession, source: str, files_per_batch: int | N
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     if fs.exists(p) and fs.getFileStatus(p).isFile():
         parent, name = posixpath.split(source.rstrip("/"))
-        return reader.option("pathGlobFilter", name).parquet(parent)
-    return reader.parquet(source)
+        stream = reader.option("pathGlobFilter", name).parquet(parent)
+    else:
+        stream = reader.parquet(source)
+    # Folder names such as part=0 would add partition columns; keep the event columns only.
+    return stream.select(*EVENT_COLUMNS)
 
 
 def _batch_path(table: str, batch_id: int) -> str:

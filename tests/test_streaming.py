@@ -64,7 +64,7 @@ def test_bronze_keeps_every_delivery_once(spark, scratch):
     assert got.count() == all_rows.count()
     assert got.select("stream_offset").distinct().count() == all_rows.count()
     assert got.where(F.col("_ingestion_ts").isNull() | F.col("_source_system").isNull()).count() == 0
-    assert got.columns[-3:] == ["_ingestion_ts", "_source_system", "_source_object"]
+    assert got.columns == retail.columns("stream_events") + ["_ingestion_ts", "_source_system", "_source_object"]
 
 
 def test_dedup_windows_and_baskets_match_batch_computation(spark, scratch):
@@ -128,3 +128,47 @@ def test_restart_after_a_crash_mid_batch_counts_every_event_once(spark, scratch)
     assert multiset(job.dedup_table().select(*firsts.columns).collect()) == multiset(firsts.collect())
     got = {(r["store_id"], r["window_start"]): (r["added_events"], r["removed_events"], r["net_quantity"]) for r in job.window_table().collect()}
     assert got[("S1", T0.replace(tzinfo=None))] == (3, 1, 5)
+
+
+def test_random_delivery_sequences_match_batch_totals(spark, scratch):
+    """Streamed tables equal one-shot batch computations over the same deliveries (made-up events)."""
+    import random
+    import shutil
+
+    from lakeload.streaming.events import basket_deltas, window_deltas
+
+    rnd = random.Random(11)
+    rows, offset, clock = [], 0, 0.0
+    for i in range(60):
+        clock += rnd.uniform(5, 90)
+        etype = rnd.choice(["order_item_added", "order_item_added", "order_item_removed", "checkout_completed"])
+        late = rnd.choice([0, 0, 0, 4000, 90_000])
+        row = event(f"E{i:03d}", offset, etype, clock / 60 - late / 60, 0, order=f"O{rnd.randint(1, 5)}",
+                    store=rnd.choice(["S1", "S2", None]), qty=rnd.choice([1, 2, None]))
+        row = row[:4] + (T0 + dt.timedelta(seconds=clock),) + row[5:]
+        rows.append(row)
+        offset += 1
+        if rnd.random() < 0.3:
+            again = row[:1] + (offset,) + row[2:4] + (row[4] + dt.timedelta(seconds=rnd.uniform(1, 500)),) + row[5:]
+            rows.append(again)
+            offset += 1
+    rows.sort(key=lambda r: r[4])
+    rows = [r[:1] + (i,) + r[2:] for i, r in enumerate(rows)]
+    src = f"{scratch}/src"
+    cuts = sorted(rnd.sample(range(1, len(rows)), 4))
+    import glob
+    import os
+
+    os.makedirs(src)
+    for n, (a, b) in enumerate(zip([0] + cuts, cuts + [len(rows)])):
+        spark.createDataFrame(rows[a:b], retail.ddl("stream_events")).coalesce(1).write.parquet(f"{scratch}/staged/p{n}")
+        part = glob.glob(f"{scratch}/staged/p{n}/*.parquet")[0]
+        shutil.copy(part, f"{src}/chunk-{n}.parquet")
+        os.utime(f"{src}/chunk-{n}.parquet", (1_700_000_000 + n * 60, 1_700_000_000 + n * 60))
+    job = EventStreamJob(f"{scratch}/out", windows=True, baskets=True, compact_every=2)
+    job.run(read_event_stream(spark, src, files_per_batch=1), f"{scratch}/checkpoint")
+    all_rows = spark.createDataFrame(rows, retail.ddl("stream_events"))
+    firsts = streams.first_delivery_rows(all_rows)
+    assert multiset(job.dedup_table().select(*firsts.columns).collect()) == multiset(firsts.collect())
+    assert multiset(job.window_table().collect()) == multiset(window_deltas(firsts).collect())
+    assert multiset(job.basket_table().collect()) == multiset(basket_deltas(firsts).collect())
