@@ -174,17 +174,16 @@ def grain_check(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def schema_drift(frames: dict[str, DataFrame], expected: dict[str, list[tuple[str, str]]]) -> DataFrame:
+def schema_drift(spark: SparkSession, frames: dict[str, DataFrame], expected: dict[str, list[tuple[str, str]]]) -> DataFrame:
     """Compare each table's columns, order and types with its documented schema.
 
     Reads only schemas (no data); the result has one row per documented table.
+    A table absent from ``frames`` reports every documented column missing.
     """
     rows = []
-    spark = None
     for table, documented in expected.items():
         df = frames.get(table)
         actual = [(f.name, f.dataType.simpleString()) for f in df.schema.fields] if df is not None else []
-        spark = spark or (df.sparkSession if df is not None else None)
         want = dict(documented)
         got = dict(actual)
         missing = sorted(n for n in want if n not in got)
@@ -201,7 +200,7 @@ def schema_drift(frames: dict[str, DataFrame], expected: dict[str, list[tuple[st
 
 def schema_drift_check(spark: SparkSession, root: str) -> DataFrame:
     """Columns, order and types of every raw table against the documented schemas."""
-    return schema_drift(read_tables(spark, root, retail.RAW_TABLES), retail.SCHEMAS)
+    return schema_drift(spark, read_tables(spark, root, retail.RAW_TABLES), retail.SCHEMAS)
 
 
 # ----------------------------------------------------------------------------

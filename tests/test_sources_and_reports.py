@@ -36,13 +36,14 @@ def test_fetch_collects_bodies_and_errors(spark):
 def test_schema_drift_reports_missing_extra_types_and_order(spark):
     ok = spark.createDataFrame([], retail.ddl("stores"))
     drifted = spark.createDataFrame([], "order_item_id string, product_id string, order_id string, quantity bigint, unit_price decimal(14,2), extra int")
-    rows = {r["table_name"]: r for r in checks.schema_drift({"stores": ok, "order_items": drifted}, {k: retail.SCHEMAS[k] for k in ("stores", "order_items")}).collect()}
+    rows = {r["table_name"]: r for r in checks.schema_drift(spark, {"stores": ok, "order_items": drifted}, {k: retail.SCHEMAS[k] for k in ("stores", "order_items", "payments")}).collect()}
     assert rows["stores"]["missing_columns"] == [] and rows["stores"]["order_matches"]
     d = rows["order_items"]
     assert d["missing_columns"] == ["currency_code", "line_total"]
     assert d["extra_columns"] == ["extra"]
     assert d["type_changes"] == ["quantity:int->bigint"]
     assert not d["order_matches"]
+    assert rows["payments"]["missing_columns"] == sorted(retail.columns("payments"))
 
 
 def test_reconcile_reports_ok_mismatch_and_missing(spark):
