@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from lakeload import retail
 from lakeload.operators import quality
 from lakeload.plans.checks import operational_rules
-from lakeload.session import read_table, read_tables, run_dir
+from lakeload.session import read_table, read_tables, run_dir, shared_dir
 from lakeload.operators.typing import split_typed
 from lakeload.sources import files
 
@@ -63,7 +63,7 @@ REFERENCE_TYPES = {
 
 def typed_reference(spark: SparkSession, raw: DataFrame, name: str, out: str) -> DataFrame:
     """Write the typed table and its quarantine under ``out``; return the typed rows."""
-    good, bad = split_typed(raw, REFERENCE_TYPES[name])
+    good, bad = split_typed(raw, REFERENCE_TYPES[name], materialize=True)
     files.write_table(good, f"{out}/{name}")
     files.write_table(bad, f"{out}/quarantine_{name}")
     return files.read_snapshot(spark, f"{out}/{name}")
@@ -88,7 +88,8 @@ silver_suppliers = _reference_job("suppliers")
 COLLAPSE_COPIES = ("customers", "order_items")
 
 
-def clean_operational(table: str, df: DataFrame, parents: dict[str, DataFrame], collapse_copies: bool | None = None) -> tuple[DataFrame, DataFrame]:
+def clean_operational(table: str, df: DataFrame, parents: dict[str, DataFrame], collapse_copies: bool | None = None,
+                      materialize: bool = False) -> tuple[DataFrame, DataFrame]:
     """``(clean, rejected)`` rows of an operational table.
 
     With ``collapse_copies`` (default for customers and order lines) identical
@@ -103,6 +104,9 @@ def clean_operational(table: str, df: DataFrame, parents: dict[str, DataFrame],
     distinct = df.distinct() if collapse_copies else df
     flagged, rules = operational_rules(table, distinct, parents)
     checked = quality.with_failed_rules(flagged, rules).select(*df.columns, "failed_rules")
+    if materialize:
+        shared_dir(df.sparkSession)
+        checked = checked.checkpoint()
     clean = checked.where(F.size("failed_rules") == 0).select(*df.columns)
     rejected = checked.where(F.size("failed_rules") > 0)
     return clean, rejected
@@ -111,7 +115,7 @@ def clean_operational(table: str, df: DataFrame, parents: dict[str, DataFrame],
 def clean_table(spark: SparkSession, root: str, table: str) -> DataFrame:
     """Write the clean table and its quarantine; return the clean rows."""
     t = read_tables(spark, root, retail.OPERATIONAL)
-    clean, rejected = clean_operational(table, t[table], t)
+    clean, rejected = clean_operational(table, t[table], t, materialize=True)
     out = run_dir(spark, f"silver_{table}")
     files.write_table(clean, f"{out}/{table}")
     files.write_table(rejected, f"{out}/quarantine_{table}")
@@ -144,11 +148,12 @@ def clean_order_updates(updates: DataFrame, customers: DataFrame) -> tuple[DataF
     One row per ``change_lsn`` (repeated deliveries once); a change is clean
     when ``change_lsn`` is present and every order rule holds (the order key
     repeats across changes by design, so it is not a key rule here) and its
-    customer is known.
+    customer is known. The checked rows are checkpointed once for both outputs.
     """
     distinct = updates.dropDuplicates(["change_lsn"])
     flagged, rules = operational_rules("retail_orders", distinct, {"customers": customers}, key_rule=False, extra_mandatory=["change_lsn"])
-    checked = quality.with_failed_rules(flagged, rules).select(*updates.columns, "failed_rules")
+    shared_dir(updates.sparkSession)
+    checked = quality.with_failed_rules(flagged, rules).select(*updates.columns, "failed_rules").checkpoint()
     clean = checked.where(F.size("failed_rules") == 0).select(*updates.columns)
     return clean, checked.where(F.size("failed_rules") > 0)
 
