@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload import retail
@@ -78,22 +79,34 @@ def constrained_load(spark: SparkSession, tables: dict[str, DataFrame], target_r
     """Load the operational tables parents first, each only if every row passes every rule.
 
     References are checked against each parent as loaded (empty when it was
-    rejected). A rejected table writes nothing.
+    rejected). Each table takes one pass: its typed rows are written to a
+    staging folder while an observation counts the rows breaking a rule; the
+    staging folder is renamed into place only when that count is zero, and
+    otherwise removed, so a rejected table writes nothing.
     """
     loaded: dict[str, DataFrame] = {}
     report = []
     for table in retail.OPERATIONAL:
         typed, type_rules = typed_with_rules(tables[table], table)
-        declared = typed.select(*retail.columns(table))
         flagged, rules = operational_rules(table, typed, loaded)
-        failed = flagged.agg(F.count_if(R.any_failed(rules + type_rules)).alias("n")).first()["n"]
+        obs = Observation(f"load_{table}_{uuid.uuid4().hex[:8]}")
+        observed = flagged.observe(
+            obs,
+            F.count(F.lit(1)).alias("rows"),
+            F.count_if(R.any_failed(rules + type_rules)).alias("failed"),
+        ).select(*retail.columns(table))
+        target = f"{target_root}/{table}"
+        staging = files.staging_path(target)
+        files.write_table(observed, staging)
+        failed, rows = int(obs.get["failed"]), int(obs.get["rows"])
         if failed == 0:
-            result = files.snapshot_write(declared, f"{target_root}/{table}")
-            loaded[table] = files.read_snapshot(spark, f"{target_root}/{table}")
-            report.append((table, 0, True, result["rows"]))
+            files.replace_atomically(spark, staging, target)
+            loaded[table] = files.read_snapshot(spark, target)
+            report.append((table, 0, True, rows))
         else:
-            loaded[table] = spark.createDataFrame([], declared.schema)
-            report.append((table, int(failed), False, 0))
+            files.remove_own_staging(spark, staging)
+            loaded[table] = spark.createDataFrame([], retail.ddl(table))
+            report.append((table, failed, False, 0))
     return spark.createDataFrame(report, LOAD_REPORT_SCHEMA)
 
 

@@ -54,6 +54,14 @@ def replace_atomically(spark: SparkSession, staging: str, target: str) -> str |
     return previous
 
 
+def remove_own_staging(spark: SparkSession, staging: str) -> None:
+    """Remove a staging folder written earlier in the same run (never a caller's path)."""
+    if "/_staging/" not in staging:
+        raise ValueError(f"not a staging folder: {staging}")
+    fs, p = _fs(spark, staging)
+    fs.delete(p, True)
+
+
 def staging_path(target: str) -> str:
     """A fresh hidden staging folder beside ``target``."""
     parent, _, name = target.rstrip("/").rpartition("/")
