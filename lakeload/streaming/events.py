@@ -130,15 +130,17 @@ def _write_batch(df: DataFrame, table: str, batch_id: int) -> DataFrame:
     return spark.read.parquet(target)
 
 
-def first_deliveries(batch: DataFrame, earlier_firsts, horizon: _dt.timedelta = REDELIVERY_HORIZON) -> DataFrame:
+def first_deliveries(batch: DataFrame, earlier_firsts, horizon: _dt.timedelta = REDELIVERY_HORIZON, low=None) -> DataFrame:
     """The batch's first deliveries: smallest offset per event, not delivered in an earlier batch.
 
     ``earlier_firsts`` is a frame of earlier first deliveries, or a function
-    of the horizon's lower bound that returns one.
+    of the horizon's lower bound that returns one. ``low`` is the batch's
+    earliest arrival when already known.
     """
     best = batch.groupBy("event_id").agg(F.min_by(F.struct(*EVENT_COLUMNS), F.col("stream_offset")).alias("__e"))
     firsts = best.select("__e.*")
-    low = batch.agg(F.min("arrival_ts")).first()[0]
+    if low is None:
+        low = batch.agg(F.min("arrival_ts")).first()[0]
     if low is None:
         return firsts.limit(0)
     threshold = low - horizon
@@ -302,6 +304,14 @@ class EventStreamJob:
         return f"{self.out}/{name}"
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
+        """Feed one micro-batch to every enabled table (the batch is read from the source once)."""
+        batch = batch.persist()
+        try:
+            self._process(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    def _process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         if self.bronze:
             stamped = add_lineage(batch, retail.STREAM_SYSTEM, retail.STREAM_OBJECT)
@@ -319,8 +329,9 @@ class EventStreamJob:
                     return spark.createDataFrame([], EVENT_SCHEMA)
                 return spark.read.schema(EVENT_SCHEMA).parquet(*[_batch_path(firsts_table, b) for b in ids])
 
-            firsts = _write_batch(first_deliveries(batch, earlier, self.horizon), firsts_table, batch_id)
-            _mark_arrivals(spark, firsts_table, batch_id, batch.agg(F.max("arrival_ts")).first()[0])
+            span = batch.agg(F.min("arrival_ts").alias("lo"), F.max("arrival_ts").alias("hi")).first()
+            firsts = _write_batch(first_deliveries(batch, earlier, self.horizon, span["lo"]), firsts_table, batch_id)
+            _mark_arrivals(spark, firsts_table, batch_id, span["hi"])
         if self.windows:
             _upsert_totals(window_deltas(firsts), self.table("windows"), batch_id, ["store_id", "window_start"], WINDOW_COMBINE, self.compact_every)
         if self.baskets:

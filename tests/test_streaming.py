@@ -97,14 +97,14 @@ class CrashOnce(EventStreamJob):
 
     crashed = False
 
-    def process(self, batch, batch_id):
+    def _process(self, batch, batch_id):
         if batch_id == 1 and not CrashOnce.crashed:
             self.windows, saved = False, self.windows
-            super().process(batch, batch_id)
+            super()._process(batch, batch_id)
             self.windows = saved
             CrashOnce.crashed = True
             raise RuntimeError("simulated executor loss")
-        super().process(batch, batch_id)
+        super()._process(batch, batch_id)
 
 
 def test_restart_after_a_crash_mid_batch_counts_every_event_once(spark, scratch):
