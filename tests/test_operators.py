@@ -459,3 +459,26 @@ def test_fetched_run_lands_api_rows_or_falls_back(spark, scratch):
     failing = landing.fetch_weather_run(spark, stores, "live-2", f"{scratch}/r2", DailyFake("20.5"), "2026-06-01", "2026-06-02")
     fb_rows = landing.landed_rows(failing, fb).collect()
     assert [(r["store_id"], r["source"]) for r in fb_rows] == [("S9", "dummy_fallback")]
+
+
+def test_constrained_load_parses_text_and_rejects_a_malformed_value(spark, scratch):
+    from lakeload import retail
+
+    def text_frame(table, rows):
+        return spark.createDataFrame(rows, ", ".join(f"`{c}` string" for c in retail.columns(table)))
+
+    tables = {
+        "customers": text_frame("customers", [("C1", "A", "B", "a@x", None, None, "Gold", "2020-01-01", "true"),
+                                              ("C2", "A", "B", "b@x", None, None, "Gold", "2020-13-01", "true")]),
+        "retail_orders": text_frame("retail_orders", [("O1", None, "S1", "2026-07-01 10:00:00", "2026-07-01 10:00:00", "completed", "store", None, "1.005", "0", "0", "1", "PKR")]),
+        "order_items": text_frame("order_items", [("O1-1", "O1", "P1", "2", "1.00", "2.00", "PKR")]),
+        "payments": text_frame("payments", [("PAY1", "O1", "2026-07-01 10:05:00", "cash", "paid", "1.00", "PKR")]),
+    }
+    report = {r["table_name"]: r for r in loads.constrained_load(spark, tables, f"{scratch}/db").collect()}
+    # The month 13 date does not parse: customers is rejected and nothing is written for it.
+    assert not report["customers"]["loaded"] and report["customers"]["failed_rows"] == 1
+    assert not files.path_exists(spark, f"{scratch}/db/customers")
+    # The order's null customer fails only its not-null rule.
+    assert not report["retail_orders"]["loaded"] and report["retail_orders"]["failed_rows"] == 1
+    # Children of a rejected parent fail their reference rule.
+    assert not report["order_items"]["loaded"] and not report["payments"]["loaded"]
