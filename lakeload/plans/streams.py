@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.functions.time import instant_seconds_between, utc_date
+from lakeload.operators.typing import convert
 from lakeload.session import read_table, run_dir, table_path
 from lakeload.streaming.events import EVENT_COLUMNS, EventStreamJob, read_event_stream
 
@@ -91,3 +92,48 @@ def duplicate_deliveries(events: DataFrame) -> DataFrame:
 def stream_duplicate_deliveries(spark: SparkSession, root: str) -> DataFrame:
     """Events delivered more than once, with their delivery span and content check."""
     return duplicate_deliveries(read_table(spark, root, "stream_events"))
+
+
+def enriched_events(events: DataFrame, products: DataFrame, stores: DataFrame) -> DataFrame:
+    """Each event's first delivery with its product's category and supplier and its store's city and region.
+
+    Reference attributes are trimmed text; ``known_product`` and
+    ``known_store`` say whether the ids matched exactly. ``line_value`` is
+    quantity times unit price for item events (null for checkouts or missing
+    values); ``event_day`` is the UTC date. The joins are left to adaptive
+    execution: a small product table is broadcast once measured, and a hot
+    store's partition is split.
+    """
+    firsts = first_delivery_rows(events)
+    prod = products.where(F.col("product_id").isNotNull()).select(
+        "product_id",
+        convert(F.col("category"), "text")[0].alias("product_category"),
+        convert(F.col("supplier_id"), "text")[0].alias("supplier_id"),
+        F.lit(True).alias("__known_product"),
+    )
+    store = stores.where(F.col("store_id").isNotNull()).select(
+        "store_id",
+        convert(F.col("city"), "text")[0].alias("store_city"),
+        convert(F.col("region"), "text")[0].alias("store_region"),
+        F.lit(True).alias("__known_store"),
+    )
+    joined = firsts.join(prod, "product_id", "left").join(store, "store_id", "left")
+    item = F.col("event_type").isin("order_item_added", "order_item_removed")
+    return joined.select(
+        *EVENT_COLUMNS,
+        utc_date(F.col("event_ts")).alias("event_day"),
+        F.when(item, F.col("quantity").cast("decimal(10,0)") * F.col("unit_price")).cast("decimal(25,2)").alias("line_value"),
+        "product_category",
+        "supplier_id",
+        "store_city",
+        "store_region",
+        F.coalesce(F.col("__known_product"), F.lit(False)).alias("known_product"),
+        F.coalesce(F.col("__known_store"), F.lit(False)).alias("known_store"),
+    )
+
+
+def stream_events_enriched(spark: SparkSession, root: str) -> DataFrame:
+    """First deliveries of the event stream with product and store attributes, for event-level reporting."""
+    return enriched_events(
+        read_table(spark, root, "stream_events"), read_table(spark, root, "products"), read_table(spark, root, "stores")
+    )

@@ -44,6 +44,7 @@ JOBS = {
     "stream_lateness_profile": streams.stream_lateness_profile,
     "stream_duplicate_deliveries": streams.stream_duplicate_deliveries,
     "stream_events_dedup": streams.stream_events_dedup,
+    "stream_events_enriched": streams.stream_events_enriched,
     "stream_basket_totals": streams.stream_basket_totals,
     "stream_item_activity_windows": streams.stream_item_activity_windows,
     "weather_coverage_gaps": landing.weather_coverage_gaps,
