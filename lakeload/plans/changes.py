@@ -103,14 +103,14 @@ def merge_into(spark: SparkSession, target: str, updates: DataFrame, base: DataF
     The snapshot is initialised from ``base`` when absent. The merged rows
     (with the ``_change_lsn`` each came from) are written beside it and
     swapped in atomically; ``<target>_merge_state`` records the highest
-    ``change_lsn`` applied. Returns the orders with their declared columns.
+    ``change_lsn`` applied so far, observed while writing. Returns the orders
+    with their declared columns.
     """
     current = files.read_snapshot(spark, target) if files.path_exists(spark, target) else base
     if current is None:
         raise ValueError("no orders snapshot to merge into and no base given")
     merged = merged_orders(current, updates)
-    files.snapshot_write(merged, target)
-    top = updates.agg(F.max("change_lsn").alias("m")).first()["m"]
+    top = files.snapshot_write(merged, target, metrics={"last_change_lsn": F.max(APPLIED_LSN)})["last_change_lsn"]
     state = spark.createDataFrame(
         [(None if top is None else int(top), _dt.datetime.now(_dt.timezone.utc).isoformat())],
         "last_change_lsn bigint, merged_at_utc string",

@@ -86,26 +86,29 @@ def snapshot_scan(spark: SparkSession, path: str, fmt: str = "parquet") -> DataF
     return read_snapshot(spark, path, fmt)
 
 
-def snapshot_write(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None) -> dict:
+def snapshot_write(df: DataFrame, path: str, fmt: str = "parquet", partition_by=None, metrics=None) -> dict:
     """Replace the table at ``path`` with ``df``'s rows and schema.
 
-    The row count is observed while writing (no second pass over the source).
-    Returns ``{"rows": n, "previous": path-or-None}``.
+    The row count, and any ``metrics`` (name to aggregate column), are
+    observed while writing, with no second pass over the source. Returns
+    ``{"rows": n, "previous": path-or-None, **metrics}``.
     """
     spark = df.sparkSession
     obs = Observation(f"snapshot_{uuid.uuid4().hex[:8]}")
-    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"))
+    extra = [expr.alias(name) for name, expr in (metrics or {}).items()]
+    observed = df.observe(obs, F.count(F.lit(1)).alias("rows"), *extra)
     if fmt == "delta":
         writer = observed.write.format("delta").mode("overwrite").option("overwriteSchema", "true")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.save(path)
-        return {"rows": int(obs.get["rows"]), "previous": None}
-    staging = staging_path(path)
-    write_table(observed, staging, fmt, partition_by)
-    rows = int(obs.get["rows"])
-    previous = replace_atomically(spark, staging, path)
-    return {"rows": rows, "previous": previous}
+        previous = None
+    else:
+        staging = staging_path(path)
+        write_table(observed, staging, fmt, partition_by)
+        previous = replace_atomically(spark, staging, path)
+    seen = obs.get
+    return {"previous": previous, **{k: seen[k] for k in seen}, "rows": int(seen["rows"])}
 
 
 def csv_raw_scan(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:

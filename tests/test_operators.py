@@ -337,6 +337,8 @@ def test_merge_into_snapshot_in_any_batch_order(spark, scratch):
     assert {r["order_id"]: r["status"] for r in merged} == {"O1": "returned", "O3": "completed"}
     again = changes.merge_into(spark, target, earlier.unionByName(later))
     assert sorted(again.collect()) == merged
+    state = spark.read.option("recursiveFileLookup", True).schema("last_change_lsn bigint, merged_at_utc string").json(f"{target}_merge_state")
+    assert sorted(r["last_change_lsn"] for r in state.collect()) == [9, 9, 9]
 
 
 def test_incremental_extract_laws(spark, scratch):
