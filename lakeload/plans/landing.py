@@ -50,7 +50,7 @@ def _fallback_for_runs(fallback: DataFrame, runs: DataFrame) -> DataFrame:
 MODES = ("auto", "api", "fallback")
 
 
-def landed_rows(responses: DataFrame, fallback: DataFrame, mode: str = "auto") -> DataFrame:
+def landed_rows(responses: DataFrame, fallback: DataFrame, mode: str = "auto", collapse_copies: bool = False) -> DataFrame:
     """The validated rows each fetch run lands, with ``run_id``.
 
     ``auto``: API rows for runs whose responses are all usable; for any other
@@ -75,7 +75,7 @@ def landed_rows(responses: DataFrame, fallback: DataFrame, mode: str = "auto") -
         retail.API_SOURCE,
     )
     fb_runs = runs.where(~F.col("api_ok")).select("run_id", F.col("start_date").alias("__start"), F.col("end_date").alias("__end"))
-    in_range = _fallback_for_runs(fallback, fb_runs)
+    in_range = _fallback_for_runs(fallback.distinct() if collapse_copies else fallback, fb_runs)
     fb_rows = in_range.select("run_id", *[c for c in retail.columns("weather_fallback") if c != "source"])
     fb_landed = tag_source(weather.coerce_measures(fb_rows, keep=["run_id"]), retail.FALLBACK_SOURCE)
     rows = api_rows.select(*LANDED_COLUMNS).unionByName(fb_landed.select(*LANDED_COLUMNS))
@@ -91,14 +91,15 @@ def check_fields(df: DataFrame) -> None:
         raise ValueError(f"landed weather records lack fields: {missing}")
 
 
-def land(spark: SparkSession, responses: DataFrame, fallback: DataFrame, landing_root: str, mode: str = "auto") -> DataFrame:
+def land(spark: SparkSession, responses: DataFrame, fallback: DataFrame, landing_root: str, mode: str = "auto",
+         collapse_copies: bool = False) -> DataFrame:
     """Land every valid run as JSON Lines under ``landing_root/<run_id>`` and read the landing back.
 
     Null fields are written, each run gets one ``_extraction_ts`` (ISO-8601
     UTC), and each run folder replaces its previous landing atomically. Runs
     that fail validation write nothing and leave their previous landing intact.
     """
-    rows = landed_rows(responses, fallback, mode)
+    rows = landed_rows(responses, fallback, mode, collapse_copies)
     check_fields(rows)
     staged = stamp_extraction(rows).withColumn("__run", F.col("run_id"))
     staging = files.staging_path(landing_root)

@@ -151,6 +151,10 @@ def test_run_with_repeated_store_day_lands_nothing(spark):
     row = ("S9", "2026-06-01", "1", "1", "1", "1", "1", "dummy_fallback")
     rows = landing.landed_rows(bad, _fallback(spark, [row, row])).collect()
     assert rows == []
+    # Optionally, exact copies count once; differing rows for one store-day still fail the run.
+    assert len(landing.landed_rows(bad, _fallback(spark, [row, row]), collapse_copies=True).collect()) == 1
+    other = row[:2] + ("2",) + row[3:]
+    assert landing.landed_rows(bad, _fallback(spark, [row, other]), collapse_copies=True).collect() == []
 
 
 def test_landing_keeps_null_fields_and_replaces_atomically(spark, scratch):
