@@ -27,7 +27,10 @@ def connected_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1
     """
     spark = nodes.sparkSession
     shared_dir(spark)
-    edges = links.select("node", "attr").distinct().checkpoint()
+    pairs = links.select("node", "attr").distinct()
+    # An attribute held by one node links nothing; most are unique, so the graph shrinks to shared ones.
+    shared = pairs.groupBy("attr").agg(F.count(F.lit(1)).alias("__n")).where(F.col("__n") > 1).select("attr")
+    edges = pairs.join(shared, "attr", "left_semi").checkpoint()
     labels = nodes.select("node").distinct().withColumn("label", F.col("node")).checkpoint()
     for _ in range(max_rounds):
         attr_label = edges.join(labels, "node").groupBy("attr").agg(F.min("label").alias("attr_label"))
