@@ -47,15 +47,18 @@ def breaks(check_sql: str) -> str:
 
 
 def not_null(column: str) -> Rule:
+    """A mandatory column holds a value."""
     return Rule(f"{column}_not_null", f"{ident(column)} IS NULL")
 
 
 def allowed(column: str, values) -> Rule:
+    """The value is one of ``values`` (exact, case-sensitive); a null passes."""
     options = ", ".join(literal(v) for v in values)
     return Rule(f"{column}_allowed", breaks(f"{ident(column)} IN ({options})"))
 
 
 def lower_bound(column: str, op: str, bound) -> Rule:
+    """The value is ``>=`` or ``>`` the bound; a null passes."""
     if op not in (">=", ">"):
         raise ValueError(f"unsupported bound {op}")
     return Rule(f"{column}_bound", breaks(f"{ident(column)} {op} {literal(bound)}"))
@@ -67,6 +70,7 @@ def fixed_text(column: str, value: str, name: str) -> Rule:
 
 
 def not_before(later: str, earlier: str) -> Rule:
+    """``later`` is not earlier than ``earlier``; a null passes."""
     return Rule(f"{later}_after_{earlier}", breaks(f"{ident(later)} >= {ident(earlier)}"))
 
 
@@ -76,6 +80,7 @@ def email_at(column: str) -> Rule:
 
 
 def text_length_sql(column: str) -> str:
+    """SQL for the length in characters after dropping trailing spaces."""
     return f"length(rtrim({ident(column)}))"
 
 
@@ -85,6 +90,7 @@ def text_length(column: str) -> Column:
 
 
 def width(column: str, size: int) -> Rule:
+    """Text fits ``size`` characters once trailing spaces are dropped; a null passes."""
     return Rule(f"{column}_width", breaks(f"{text_length_sql(column)} <= {int(size)}"))
 
 
@@ -94,6 +100,7 @@ def flag(column: str, name: str) -> Rule:
 
 
 def failed_rule_names_sql(rules) -> str:
+    """SQL for the sorted names of the rules a row breaks."""
     names = ", ".join(f"CASE WHEN {r.sql} THEN {literal(r.name)} END" for r in rules)
     return f"array_sort(filter(array({names}), x -> x IS NOT NULL))"
 
@@ -104,8 +111,10 @@ def failed_rule_names(rules) -> Column:
 
 
 def any_failed_sql(rules) -> str:
+    """SQL that is true when a row breaks any of the rules."""
     return " OR ".join(f"({r.sql})" for r in rules) if rules else "false"
 
 
 def any_failed(rules) -> Column:
+    """True when a row breaks any of the rules."""
     return F.expr(any_failed_sql(rules))

@@ -11,6 +11,7 @@ LINEAGE_COLUMNS = ("_ingestion_ts", "_source_system", "_source_object")
 
 
 def utc_now() -> _dt.datetime:
+    """The current instant, in UTC."""
     return _dt.datetime.now(_dt.timezone.utc)
 
 

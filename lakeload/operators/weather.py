@@ -32,6 +32,7 @@ OBSERVATION_COLUMNS = [
 
 
 def check_date_range(start: str, end: str) -> None:
+    """Reject a range whose start is after its end (ISO dates compare as text)."""
     if start > end:
         raise ValueError(f"start date {start} is after end date {end}")
 

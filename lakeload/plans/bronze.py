@@ -142,6 +142,7 @@ def verify(spark: SparkSession, bronze_root: str, expected, fmt: str = "parquet"
 
 
 def require_passed(report: DataFrame) -> None:
+    """Fail when any row of a verification report did not pass (call after saving the report)."""
     failed = [r["table_name"] for r in report.where(~F.col("passed")).select("table_name").collect()]
     if failed:
         raise ValueError(f"raw snapshot verification failed for: {', '.join(sorted(failed))}")

@@ -10,8 +10,10 @@ from importlib import resources
 
 
 def load(name: str) -> str:
+    """The reference SQL of one job."""
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 
 def available() -> list[str]:
+    """The jobs that have reference SQL."""
     return sorted(p.name[:-4] for p in resources.files(__name__).iterdir() if p.name.endswith(".sql"))

@@ -183,6 +183,7 @@ def ddl(table: str) -> str:
 
 
 def columns(table: str) -> list[str]:
+    """The documented column names of a raw table, in order."""
     return [n for n, _ in SCHEMAS[table]]
 
 

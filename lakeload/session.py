@@ -36,6 +36,7 @@ def run_dir(spark: SparkSession, job: str) -> str:
 
 
 def table_path(root: str, name: str) -> str:
+    """Where a raw table named ``name`` lives under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
@@ -45,10 +46,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def read_tables(spark: SparkSession, root: str, names) -> dict[str, DataFrame]:
+    """Read several raw tables under ``root`` by name."""
     return {n: read_table(spark, root, n) for n in names}
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:
+    """True when a path exists on the cluster file system."""
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -24,6 +24,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
+    """True when a path exists on the cluster file system."""
     fs, p = _fs(spark, path)
     return bool(fs.exists(p))
 

@@ -36,6 +36,7 @@ class UrllibFetcher:
 
 
 def urllib_fetcher(timeout: float = 30.0) -> UrllibFetcher:
+    """The standard-library fetcher with the given timeout (seconds)."""
     return UrllibFetcher(timeout)
 
 

@@ -45,4 +45,5 @@ def hash_predicates(column: str, buckets: int) -> list[str]:
 
 
 def jdbc_write(df: DataFrame, url: str, table: str, properties: dict | None = None, mode: str = "append") -> None:
+    """Write a frame to a database table over JDBC."""
     df.write.jdbc(url, table, mode=mode, properties=dict(properties or {}))
