@@ -23,9 +23,16 @@ ORDER_COLUMNS = retail.columns("retail_orders")
 PREFIX_RANGES = 4096
 
 
-def distinct_changes(updates: DataFrame) -> DataFrame:
-    """One row per ``change_lsn`` (repeated deliveries are identical copies)."""
-    return updates.dropDuplicates(["change_lsn"])
+def distinct_changes(updates: DataFrame, columns=None) -> DataFrame:
+    """One row per ``change_lsn``.
+
+    A change delivered twice arrives as an identical copy, so the distinct
+    projected rows are the distinct changes; ``distinct`` over the few
+    columns needed runs as a hash aggregate on just those columns.
+    """
+    if columns is None:
+        return updates.dropDuplicates(["change_lsn"])
+    return updates.select(*columns).distinct()
 
 
 def late_changes(updates: DataFrame, ranges: int = PREFIX_RANGES) -> DataFrame:
@@ -37,7 +44,7 @@ def late_changes(updates: DataFrame, ranges: int = PREFIX_RANGES) -> DataFrame:
     prefix-maximised over the (small, bounded) list of ranges, and the running
     maximum inside a range comes from a window partitioned by that range.
     """
-    changes = distinct_changes(updates).select("change_lsn", "order_id", "updated_at")
+    changes = distinct_changes(updates, ["change_lsn", "order_id", "updated_at"])
     bounds = changes.agg(F.min("change_lsn").alias("lo"), F.max("change_lsn").alias("hi")).first()
     if bounds is None or bounds["lo"] is None:
         return changes.select(
@@ -138,7 +145,7 @@ def change_history(base: DataFrame, updates: DataFrame, ranges: int = PREFIX_RAN
     per-segment summaries are windowed by order.
     """
     base_v = base.select("order_id", F.lit(None).cast("bigint").alias("change_lsn"), "status", "total_amount", "updated_at")
-    change_v = distinct_changes(updates).select("order_id", "change_lsn", "status", "total_amount", "updated_at")
+    change_v = distinct_changes(updates, ["order_id", "change_lsn", "status", "total_amount", "updated_at"])
     bounds = change_v.agg(F.min("change_lsn").alias("lo"), F.max("change_lsn").alias("hi")).first()
     lo = int(bounds["lo"]) if bounds["lo"] is not None else 0
     hi = int(bounds["hi"]) if bounds["hi"] is not None else 0
