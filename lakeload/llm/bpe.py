@@ -14,14 +14,14 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.llm.texts import read_vocabulary, slices
 from lakeload.session import read_table
 
 #: How many distinct words a task remembers before it starts afresh.
-REMEMBERED = 500_000
+REMEMBERED = 400_000
 NO_RANK = np.iinfo(np.int64).max
 
 
@@ -80,11 +80,12 @@ class MergeList:
         return np.split(symbols[order], np.cumsum(np.bincount(word, minlength=len(words)))[:-1])
 
 
-class Encoder:
-    """Encodes texts with a tokenizer whose words end at white space, remembering every distinct word.
+class Codec:
+    """Encodes and decodes with a tokenizer whose words end at white space, remembering every distinct word.
 
-    The tokenizer file's own normaliser and splitter prepare each distinct word;
-    the merging is done here.
+    The tokenizer file's own normaliser and splitter prepare the words; the
+    merging is done here. Decoding joins the tokens' strings with spaces, as for
+    any tokenizer file that names no decoder.
     """
 
     def __init__(self, vocabulary: str):
@@ -96,90 +97,90 @@ class Encoder:
         tokenizer = Tokenizer.from_str(vocabulary)
         self.normalize = tokenizer.normalizer.normalize_str if tokenizer.normalizer else str
         self.split = tokenizer.pre_tokenizer.pre_tokenize_str
-        if [w for w, _ in self.split("a b")] != ["a", "b"] or any(" " in t for t in self.added):
+        if self._words("a b") != ["a", "b"] or any(" " in t for t in self.added):
             raise ValueError("this tokenizer keeps white space in its tokens")
+        if content["decoder"] is not None:
+            raise ValueError("this tokenizer has a decoder of its own")
+        # Whether plain words may skip the tokenizer's general machinery.
+        self.plain = self._words("Ab,") == ["ab", ","] and self._words("aB.") == ["ab", "."]
         self.special = re.compile("|".join(sorted(map(re.escape, self.added), key=len, reverse=True)) or r"(?!)")
         self.merges = MergeList(model["vocab"], model["merges"], model["end_of_word_suffix"] or "")
-        self.ids: dict[str, bytes] = {}
+        self.names = {i: t for t, i in model["vocab"].items()} | {i: t for t, i in self.added.items()}
+        self.of_word: dict[str, bytes] = {}
+        self.of_chunk: dict[str, bytes] = {}
+
+    def _words(self, text: str) -> list[str]:
+        return [word for word, _ in self.split(self.normalize(text))]
+
+    def _parts(self, chunk: str) -> list[str | int]:
+        """The words of a run of characters between spaces, and the ids of special tokens among them."""
+        if self.plain and chunk.isascii():
+            if chunk.isalpha():
+                return [chunk.lower()]
+            if chunk[:-1].isalpha() and chunk[-1] in ",.":
+                return [chunk[:-1].lower(), chunk[-1]]
+        parts, at = [], 0
+        for found in self.special.finditer(chunk):
+            parts += [*self._words(chunk[at : found.start()]), self.added[found.group()]]
+            at = found.end()
+        return parts + self._words(chunk[at:])
 
     def _learn(self, chunks: set[str]) -> None:
-        new = list(chunks - self.ids.keys())
-        if len(self.ids) + len(new) > REMEMBERED:
-            self.ids.clear()
+        new = [c for c in chunks if c not in self.of_chunk]
+        if len(self.of_chunk) + len(new) > REMEMBERED:
+            self.of_chunk.clear()
             new = list(chunks)
-        words: list[str] = []
-        parts: list[list[int]] = []  # for each chunk: indexes of words, or special ids as -1 - id
-        for chunk in new:
-            own, at = [], 0
-            for found in [*self.special.finditer(chunk), None]:
-                plain = chunk[at : found.start() if found else None]
-                for word, _ in self.split(self.normalize(plain)) if plain else ():
-                    own.append(len(words))
-                    words.append(word)
-                if found:
-                    own.append(-1 - self.added[found.group()])
-                    at = found.end()
-            parts.append(own)
-        encoded = [x.astype("<u4").tobytes() for x in self.merges.encode(words)]
+        if len(self.of_word) > REMEMBERED:
+            self.of_word.clear()
+        parts = [self._parts(c) for c in new]
+        words = list({w for own in parts for w in own if isinstance(w, str)} - self.of_word.keys())
+        self.of_word.update((w, x.astype("<u4").tobytes()) for w, x in zip(words, self.merges.encode(words), strict=True))
         for chunk, own in zip(new, parts, strict=True):
-            self.ids[chunk] = b"".join(encoded[i] if i >= 0 else (-1 - i).to_bytes(4, "little") for i in own)
+            self.of_chunk[chunk] = b"".join(
+                [self.of_word[p] if isinstance(p, str) else p.to_bytes(4, "little") for p in own]
+            )
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         chunks = [t.split(" ") for t in texts]
         self._learn({c for of_text in chunks for c in of_text})
-        find = self.ids.__getitem__
+        find = self.of_chunk.__getitem__
         return [b"".join(map(find, of_text)) for of_text in chunks]
 
+    def decode(self, ids: bytes) -> str:
+        """The text of ids from ``encode``."""
+        return " ".join(map(self.names.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
 
-def encode(text: Column, vocabulary: str) -> Column:
-    """The ids of each text as binary: little-endian unsigned 32-bit integers, four bytes a token.
-
-    Equal to the tokenizer's own encoding without special tokens around the text;
-    strings of special tokens inside it become those tokens. Null is encoded like
-    an empty text, to no ids.
-    """
-
-    @F.pandas_udf("binary")
-    def ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = Encoder(vocabulary)
-        for batch in batches:
-            yield pd.Series([x for part in slices(batch.tolist()) for x in encoder.encode(part)], dtype=object)
 
-    return ids(F.coalesce(text, F.lit("")))
-
-
-def decode(ids: Column, vocabulary: str) -> Column:
-    """The text of binary ids from ``encode``: the tokens' strings with a space between them.
+def encoded_documents(documents: DataFrame, vocabulary: str) -> DataFrame:
+    """``(doc_id, n_tokens, ids, decoded)`` of every document's whole ``text``.
 
-    Made for vocabularies whose file names no decoder. Null ids give null.
+    ``vocabulary`` is a tokenizer file's content. ``ids`` is binary: little-endian
+    unsigned 32-bit integers, equal to the tokenizer's own encoding without
+    special tokens around the text; strings of special tokens inside it become
+    those tokens. ``decoded`` is the text decoded from the ids. A null text is
+    encoded like an empty one, to no ids.
     """
-    content = json.loads(vocabulary)
-    if content["decoder"] is not None:
-        raise ValueError("this tokenizer has a decoder of its own")
-    names = {i: t for t, i in content["model"]["vocab"].items()} | {t["id"]: t["content"] for t in content["added_tokens"]}
-
-    @F.pandas_udf("string")
-    def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        find = names.__getitem__
-        for batch in batches:
-            yield pd.Series(
-                [None if x is None else " ".join(map(find, np.frombuffer(x, dtype="<u4").tolist())) for x in batch],
-                dtype=object,
-            )
-
-    return text(ids)
+    rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
 
-
-def encoded_documents(documents: DataFrame, vocabulary: str) -> DataFrame:
-    """``(doc_id, n_tokens, ids, decoded)`` of every document's whole ``text``."""
-    encoded = documents.select("doc_id", encode(F.col("text"), vocabulary).alias("ids"))
-    return encoded.select(
-        "doc_id",
-        (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-        "ids",
-        decode(F.col("ids"), vocabulary).alias("decoded"),
-    )
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        codec = Codec(vocabulary)
+        for batch in batches:
+            at = 0
+            for texts in slices(batch["text"].tolist()):
+                ids = codec.encode(texts)
+                yield pd.DataFrame(
+                    {
+                        "doc_id": batch["doc_id"].iloc[at : at + len(texts)],
+                        "n_tokens": [len(x) // 4 for x in ids],
+                        "ids": ids,
+                        "decoded": [codec.decode(x) for x in ids],
+                    }
+                )
+                at += len(texts)
+
+    kind = rows.schema["doc_id"].dataType.simpleString()
+    return rows.mapInPandas(run, f"doc_id {kind}, n_tokens long, ids binary, decoded string")
 
 
 def document_encodings(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:
