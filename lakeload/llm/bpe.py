@@ -133,7 +133,7 @@ class Codec:
         if len(self.of_word) > REMEMBERED:
             self.of_word.clear()
         parts = [self._parts(c) for c in new]
-        words = list({w for own in parts for w in own if isinstance(w, str)} - self.of_word.keys())
+        words = list({w for own in parts for w in own if isinstance(w, str) and w not in self.of_word})
         self.of_word.update((w, x.astype("<u4").tobytes()) for w, x in zip(words, self.merges.encode(words), strict=True))
         for chunk, own in zip(new, parts, strict=True):
             self.of_chunk[chunk] = b"".join(

@@ -49,7 +49,7 @@ class PieceCounter:
         return [len(e) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def _learn(self, words: set[str]) -> None:
-        new = list(words - self.pieces.keys())
+        new = [w for w in words if w not in self.pieces]
         if len(self.pieces) + len(new) > REMEMBERED:
             self.pieces.clear()
             new = list(words)
