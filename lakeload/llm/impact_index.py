@@ -27,20 +27,23 @@ class ImpactIndex:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
         self.ids, self.vectors = ids, vectors
+        # Doubles hold products of small integers exactly, and multiply much faster.
+        self.highest = int(np.abs(vectors).max(initial=0))
+        self.quick = vectors.astype(np.float64) if self.highest**2 * max(1, vectors.shape[1]) < 2**53 else None
         self.order = np.argsort(vectors, axis=0, kind="stable").T.copy()
         self.values = np.take_along_axis(vectors, self.order.T, 0).T.copy()
 
     def possible(self, query: np.ndarray, k: int) -> np.ndarray:
         """Positions of all rows that can be among the ``k`` highest scores."""
         count = len(self.ids)
-        if count <= 4 * k:
+        if count <= 4 * k or self.quick is None or self.vectors.shape[1] > 255:
             return np.arange(count)
         parts = np.flatnonzero(query)
         # What a component adds, above the least that it adds to any row.
         ends = self.values[parts][:, [0, -1]] * query[parts, None]
         base, most = ends.min(1), np.abs(ends[:, 1] - ends[:, 0])
-        sofar = np.zeros(count, dtype=np.int64)
-        seen = np.zeros(count, dtype=np.int64)
+        # For each row what it has so far, above eight bits that count its components seen.
+        packed = np.zeros(count, dtype=np.int64)
         done = np.zeros(len(parts), dtype=np.int64)
         top = int(most.max(initial=0))
         for level in range(LEVELS - 1, -1, -1):
@@ -56,24 +59,26 @@ class ImpactIndex:
                     upto = np.searchsorted(values, -((limit + base[i]) // -weight), side="left")
                     segment = slice(done[i], upto)
                 if upto > done[i]:
-                    rows = order[segment]
-                    sofar[rows] += values[segment] * weight - base[i]
-                    seen[rows] += 1
+                    packed[order[segment]] += (values[segment] * weight - base[i]) * 256 + 1
                     done[i] = upto
             limit = max(limit, 0)
+            sofar, seen = packed >> 8, packed & 255
             greatest = sofar + np.minimum(most, limit).sum() - seen * limit
             # The k-th highest least score; one more, as the query's own row does not count.
             needed = np.partition(sofar, count - k - 1)[count - k - 1]
             left = np.flatnonzero(greatest >= needed)
-            if len(left) <= max(4 * k, count // 16):
-                break
+            if len(left) <= max(4 * k, count // 2):
+                break  # scoring these costs less than another step
         return left
 
     def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids and exact scores of the ``k`` best rows other than the query's own."""
         rows = self.possible(query, k)
         rows = rows[self.ids[rows] != query_id]
-        scores = self.vectors[rows] @ query
+        if self.quick is not None and np.abs(query).max(initial=0) <= self.highest:
+            scores = (self.quick[rows] @ query.astype(np.float64)).astype(np.int64)
+        else:
+            scores = self.vectors[rows] @ query
         top = best(self.ids[rows], scores, k)
         return self.ids[rows][top], scores[top]
 
