@@ -113,7 +113,11 @@ def merge_into(spark: SparkSession, target: str, updates: DataFrame, base: DataF
     ``change_lsn`` applied so far, observed while writing. Returns the orders
     with their declared columns.
     """
-    current = files.read_snapshot(spark, target) if files.path_exists(spark, target) else base
+    current = base
+    if files.current_path(spark, target):
+        current = files.read_snapshot(spark, target)
+    elif files.path_exists(spark, f"{target}_merge_state"):
+        raise ValueError(f"changes were merged into {target} before, but its snapshot is gone")
     if current is None:
         raise ValueError("no orders snapshot to merge into and no base given")
     merged = merged_orders(current, updates)

@@ -124,18 +124,18 @@ def _partition_folders(spark: SparkSession, path: str, column: str) -> list[tupl
 
 
 def landing_paths(spark: SparkSession, landing_root: str) -> list[str]:
-    """The current run folders under ``landing_root`` (displaced and staging copies excluded)."""
+    """The current folder of each run under ``landing_root``; a run whose swap was interrupted keeps its last one."""
     if not files.path_exists(spark, landing_root):
         return []
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(landing_root)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = []
+    out = files.displaced(spark, landing_root.rstrip("/"))
     for status in fs.listStatus(p):
         name = status.getPath().getName()
         if status.isDirectory() and not name.startswith((".", "_")):
-            out.append(f"{landing_root.rstrip('/')}/{name}")
-    return sorted(out)
+            out[name] = f"{landing_root.rstrip('/')}/{name}"
+    return sorted(out.values())
 
 
 def read_landing(spark: SparkSession, landing_root: str, schema: str = LANDING_SCHEMA) -> DataFrame:

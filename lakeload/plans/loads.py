@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from lakeload import retail
 from lakeload.functions import rules as R
 from lakeload.operators import counts
+from lakeload.operators.typing import parse
 from lakeload.plans.checks import operational_rules
 from lakeload.session import read_tables, run_dir
 from lakeload.sources import files
@@ -65,7 +66,7 @@ def typed_with_rules(df: DataFrame, table: str) -> tuple[DataFrame, list[R.Rule]
         if df.schema[name].dataType.simpleString() == kind:
             cols.append(source.alias(name))
             continue
-        parsed = source.try_cast(kind)
+        parsed = parse(source, kind)
         cols.append(parsed.alias(name))
         cols.append((source.isNotNull() & parsed.isNull()).alias(f"__type_{name}"))
         rules.append(R.flag(f"__type_{name}", f"{name}_type"))

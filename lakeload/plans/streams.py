@@ -8,12 +8,15 @@ from pyspark.sql import functions as F
 from lakeload.functions.time import instant_seconds_between, utc_date
 from lakeload.operators.typing import convert
 from lakeload.session import read_table, run_dir, table_path
-from lakeload.streaming.events import EVENT_COLUMNS, EventStreamJob, read_event_stream
+from lakeload.streaming.events import EVENT_COLUMNS, EventStreamJob, first_delivery_rows, read_event_stream
+
+#: Files of the event source that one micro-batch reads at most.
+FILES_PER_BATCH = 200
 
 
 def _run(spark: SparkSession, root: str, job_name: str, **tables) -> EventStreamJob:
     job = EventStreamJob(run_dir(spark, job_name), **tables)
-    job.run(read_event_stream(spark, table_path(root, "stream_events")))
+    job.run(read_event_stream(spark, table_path(root, "stream_events"), FILES_PER_BATCH))
     return job
 
 
@@ -37,12 +40,6 @@ def stream_basket_totals(spark: SparkSession, root: str) -> DataFrame:
     return _run(spark, root, "stream_basket_totals", baskets=True).basket_table()
 
 
-def first_delivery_rows(events: DataFrame) -> DataFrame:
-    """Per event_id, its delivery with the smallest stream_offset (a partial aggregate)."""
-    best = events.groupBy("event_id").agg(F.min_by(F.struct(*EVENT_COLUMNS), F.col("stream_offset")).alias("__e"))
-    return best.select("__e.*")
-
-
 def lateness_profile(events: DataFrame) -> DataFrame:
     """Per UTC event day: events and how many arrived over 10 minutes, 1 hour and 1 day late."""
     firsts = first_delivery_rows(events)

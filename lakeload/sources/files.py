@@ -1,21 +1,25 @@
 """File scans and sinks: Parquet snapshots, CSV and JSON Lines.
 
-Snapshots are replaced atomically: the new rows are written to a staging
-folder beside the target, and only a complete write is renamed into place
-through Hadoop's ``FileSystem``. A failed write therefore leaves the previous
-snapshot intact. The displaced snapshot is kept in a hidden ``_replaced``
-folder beside the target (it is never deleted by this library; retention is
-the operator's choice). With ``fmt="delta"`` the write goes through Delta's own
+New rows are written to a staging folder beside the target. Only a complete
+write is put in place, by two renames through Hadoop's ``FileSystem``: the
+previous snapshot moves to a hidden ``_replaced`` folder, then the new one takes
+its name. A job that stops between the two loses nothing: while the target is
+missing, its latest displaced snapshot counts as the current one. Displaced
+snapshots are never deleted by this library; retention is the operator's choice. With ``fmt="delta"`` the write goes through Delta's own
 atomic overwrite instead.
 """
 
 from __future__ import annotations
 
+import datetime as _dt
+import re
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from lakeload.operators.typing import parse
+
 
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
@@ -39,17 +43,34 @@ def _rename(spark: SparkSession, src: str, dst: str) -> None:
         raise OSError(f"could not rename {src} to {dst}")
 
 
+def displaced(spark: SparkSession, parent: str) -> dict[str, str]:
+    """The latest displaced snapshot of each table that ever was in ``parent``, by table name."""
+    fs, p = _fs(spark, f"{parent}/_replaced")
+    names = sorted(st.getPath().getName() for st in fs.listStatus(p)) if fs.exists(p) else []
+    found = [re.fullmatch(r"(.*)-[0-9]{20}-[0-9a-f]{12}", n) for n in names]
+    return {m[1]: f"{parent}/_replaced/{m[0]}" for m in found if m}
+
+
+def current_path(spark: SparkSession, target: str) -> str | None:
+    """Where the table at ``target`` is now: there, or displaced by a swap that was interrupted."""
+    if path_exists(spark, target):
+        return target
+    parent, _, name = target.rstrip("/").rpartition("/")
+    return displaced(spark, parent).get(name)
+
+
 def replace_atomically(spark: SparkSession, staging: str, target: str) -> str | None:
     """Move a completely written ``staging`` folder to ``target``.
 
-    A previous ``target`` is moved to ``<parent>/_replaced/<name>-<id>``: a
+    A previous ``target`` is moved to ``<parent>/_replaced/<name>-<time>-<id>``: a
     hidden folder that Spark's file listing and partition discovery skip.
     Returns that path, or None when there was no previous target.
     """
     previous = None
     if path_exists(spark, target):
         parent, _, name = target.rstrip("/").rpartition("/")
-        previous = f"{parent}/_replaced/{name}-{uuid.uuid4().hex[:12]}"
+        stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%d%H%M%S%f")
+        previous = f"{parent}/_replaced/{name}-{stamp}-{uuid.uuid4().hex[:12]}"
         _rename(spark, target, previous)
     _rename(spark, staging, target)
     return previous
@@ -79,7 +100,7 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by=Non
 
 def read_snapshot(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read a stored table's current snapshot by path."""
-    return spark.read.format(fmt).load(path)
+    return spark.read.format(fmt).load(current_path(spark, path) or path)
 
 
 def snapshot_scan(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -131,14 +152,18 @@ def csv_raw_scan(spark: SparkSession, path: str, multi_line: bool = False) -> Da
 # Marks an unquoted empty field while reading typed CSV, so that it can be told
 # apart from a quoted empty string ("").
 _UNQUOTED_EMPTY = "\u0000"
+#: Holds a CSV row whose number of fields is not that of the columns.
+WRONG_WIDTH = "_wrong_width"
 
 
-def csv_text_scan(spark: SparkSession, path: str, columns, multi_line: bool = False) -> DataFrame:
+def csv_text_scan(spark: SparkSession, path: str, columns, multi_line: bool = False, widths: bool = False) -> DataFrame:
     """A headed CSV read by position into the given column names, all as text.
 
-    An unquoted empty field becomes null and a quoted ``""`` an empty string.
+    An unquoted empty field becomes null and a quoted ``""`` an empty string. With
+    ``widths``, a row with too few or too many fields has its text in one more
+    column, ``_wrong_width``, which is null in all others.
     """
-    schema = ", ".join(f"`{c}` string" for c in columns)
+    schema = ", ".join(f"`{c}` string" for c in [*columns, *[WRONG_WIDTH] * widths])
     df = (
         spark.read.option("header", True)
         .option("escape", '"')
@@ -146,6 +171,7 @@ def csv_text_scan(spark: SparkSession, path: str, columns, multi_line: bool = Fa
         .option("nullValue", _UNQUOTED_EMPTY)
         .option("emptyValue", "")
         .option("enforceSchema", True)
+        .option("columnNameOfCorruptRecord", WRONG_WIDTH)
         .schema(schema)
         .csv(path)
     )
@@ -158,17 +184,19 @@ def csv_typed_scan(spark: SparkSession, path: str, schema, multi_line: bool = Fa
     ``schema`` is a list of ``(column, Spark type)``. Values are read as text
     first, so nothing is silently dropped, then cast; ``malformed_columns``
     lists the columns whose non-null text did not parse (an empty unquoted
-    field is null, a quoted ``""`` is an empty string). Decimals round half up
+    field is null, a quoted ``""`` is an empty string), and ``_wrong_width`` for
+    a row with too few or too many fields. Decimals round half up
     to their scale; a value too large for its type is malformed.
     """
-    text = csv_text_scan(spark, path, [c for c, _ in schema], multi_line)
+    text = csv_text_scan(spark, path, [c for c, _ in schema], multi_line, widths=True)
     values = []
     flags = []
     for column, kind in schema:
         src = F.col(column)
-        parsed = src if kind == "string" else src.try_cast(kind)
+        parsed = parse(src, kind)
         values.append(parsed.alias(column))
         flags.append(F.when(src.isNotNull() & parsed.isNull(), F.lit(column)))
+    flags.append(F.when(F.col(WRONG_WIDTH).isNotNull(), F.lit(WRONG_WIDTH)))
     malformed = F.filter(F.array(*flags), lambda x: x.isNotNull())
     return text.select(*values, malformed.alias("malformed_columns"))
 

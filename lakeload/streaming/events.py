@@ -16,8 +16,10 @@ written twice or skipped.
 Deduplication keeps, per ``event_id``, the delivery with the smallest
 ``stream_offset``. Inside a batch this is a grouped minimum; across batches
 a first delivery is looked up among earlier batches' first deliveries that
-arrived within the redelivery horizon (deliveries arrive in offset order and a
-redelivery follows its first delivery by at most the horizon).
+arrived within the redelivery horizon (a redelivery follows its first delivery
+by at most the horizon). Files may be read out of order: a delivery with a
+smaller offset than the one stored before is stored too and takes its place when
+the table is read. Windows and baskets count each event once, when it first comes.
 
 Item windows and baskets are kept as running-total tables written in update
 mode: each batch writes the new totals of the keys it touched, and the current
@@ -48,6 +50,7 @@ EVENT_COLUMNS = retail.columns("stream_events")
 EVENT_SCHEMA = retail.ddl("stream_events")
 REDELIVERY_HORIZON = _dt.timedelta(minutes=10)
 BATCH = "batch_id"
+REPLACES = "replaces"
 
 ADDED = "order_item_added"
 REMOVED = "order_item_removed"
@@ -55,11 +58,12 @@ CHECKOUT = "checkout_completed"
 
 
 def read_event_stream(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
-    """The event source as a stream, in file order (files are in delivery order).
+    """The event source as a stream; every file is read, however old it is.
 
     ``source`` is a folder of Parquet files or a single Parquet file.
     """
-    reader = spark.readStream.schema(EVENT_SCHEMA)
+    # By default, files over a week older than the newest one would be skipped.
+    reader = spark.readStream.schema(EVENT_SCHEMA).option("maxFileAge", "36500d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     jvm = spark.sparkContext._jvm
@@ -131,22 +135,30 @@ def _write_batch(df: DataFrame, table: str, batch_id: int) -> DataFrame:
 
 
 def first_deliveries(batch: DataFrame, earlier_firsts, horizon: _dt.timedelta = REDELIVERY_HORIZON, low=None) -> DataFrame:
-    """The batch's first deliveries: smallest offset per event, not delivered in an earlier batch.
+    """The batch's first deliveries: smallest offset per event, and smaller than in earlier batches.
+
+    ``replaces`` tells those of events that an earlier batch had already.
 
     ``earlier_firsts`` is a frame of earlier first deliveries, or a function
     of the horizon's lower bound that returns one. ``low`` is the batch's
     earliest arrival when already known.
     """
-    best = batch.groupBy("event_id").agg(F.min_by(F.struct(*EVENT_COLUMNS), F.col("stream_offset")).alias("__e"))
-    firsts = best.select("__e.*")
+    firsts = first_delivery_rows(batch)
     if low is None:
         low = batch.agg(F.min("arrival_ts")).first()[0]
     if low is None:
-        return firsts.limit(0)
+        return firsts.withColumn(REPLACES, F.lit(False)).limit(0)
     threshold = low - horizon
     earlier = earlier_firsts(threshold) if callable(earlier_firsts) else earlier_firsts
-    recent = earlier.where(F.col("arrival_ts") >= F.lit(threshold)).select("event_id")
-    return firsts.join(recent, "event_id", "left_anti")
+    recent = earlier.where(F.col("arrival_ts") >= F.lit(threshold)).groupBy("event_id").agg(F.min("stream_offset").alias("__seen"))
+    fresh = firsts.join(recent, "event_id", "left").where(F.col("__seen").isNull() | (F.col("stream_offset") < F.col("__seen")))
+    return fresh.select(*EVENT_COLUMNS, F.col("__seen").isNotNull().alias(REPLACES))
+
+
+def first_delivery_rows(events: DataFrame) -> DataFrame:
+    """Per event_id, its delivery with the smallest stream_offset (a partial aggregate)."""
+    best = events.groupBy("event_id").agg(F.min_by(F.struct(*EVENT_COLUMNS), F.col("stream_offset")).alias("__e"))
+    return best.select("__e.*")
 
 
 def _is_null_safe_equal(keys) -> Column:
@@ -332,6 +344,7 @@ class EventStreamJob:
             span = batch.agg(F.min("arrival_ts").alias("lo"), F.max("arrival_ts").alias("hi")).first()
             firsts = _write_batch(first_deliveries(batch, earlier, self.horizon, span["lo"]), firsts_table, batch_id)
             _mark_arrivals(spark, firsts_table, batch_id, span["hi"])
+        firsts = firsts.where(~F.col(REPLACES))
         if self.windows:
             _upsert_totals(window_deltas(firsts), self.table("windows"), batch_id, ["store_id", "window_start"], WINDOW_COMBINE, self.compact_every)
         if self.baskets:
@@ -358,7 +371,7 @@ class EventStreamJob:
         return self.read("bronze").drop(BATCH)
 
     def dedup_table(self) -> DataFrame:
-        return self.read("firsts").drop(BATCH)
+        return first_delivery_rows(self.read("firsts"))
 
     def window_table(self) -> DataFrame:
         spark = SparkSession.getActiveSession()

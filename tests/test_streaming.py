@@ -172,3 +172,23 @@ def test_random_delivery_sequences_match_batch_totals(spark, scratch):
     assert multiset(job.dedup_table().select(*firsts.columns).collect()) == multiset(firsts.collect())
     assert multiset(job.window_table().collect()) == multiset(window_deltas(firsts).collect())
     assert multiset(job.basket_table().collect()) == multiset(basket_deltas(firsts).collect())
+
+
+def test_old_files_and_files_out_of_order_lose_nothing(spark, scratch):
+    """The first delivery comes in a file dated after the redelivery's, which is 30 days old."""
+    import glob
+    import os
+    import shutil
+
+    rows = [event("E1", 1, "order_item_added", 0, 1), event("E1", 2, "order_item_added", 0, 60), event("E2", 3, "order_item_added", 5, 1)]
+    os.makedirs(f"{scratch}/src")
+    for row, dated in zip(rows, [1_700_000_000, 1_700_000_000 - 30 * 86_400, 1_700_000_060]):
+        spark.createDataFrame([row], retail.ddl("stream_events")).coalesce(1).write.parquet(f"{scratch}/staged/{row[1]}")
+        target = f"{scratch}/src/{row[1]}.parquet"
+        shutil.copy(glob.glob(f"{scratch}/staged/{row[1]}/*.parquet")[0], target)
+        os.utime(target, (dated, dated))
+    job = EventStreamJob(f"{scratch}/out", bronze=True, windows=True)
+    job.run(read_event_stream(spark, f"{scratch}/src", files_per_batch=1))
+    assert sorted(r["stream_offset"] for r in job.bronze_table().collect()) == [1, 2, 3]
+    assert sorted((r["event_id"], r["stream_offset"]) for r in job.dedup_table().collect()) == [("E1", 1), ("E2", 3)]
+    assert sum(r["added_events"] for r in job.window_table().collect()) == 2
