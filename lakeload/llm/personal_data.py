@@ -30,9 +30,9 @@ SPANS = "array<struct<start:int,end:int,value:string>>"
 #: Words of this form, within so many characters of an entity, may disclose it.
 TERM = r"\p{L}{4,}+"
 NEARBY = 60
-#: The share of an entity's information that a word may disclose, and the different contexts needed to judge.
+#: The share of an entity's information that a word may disclose, and the different texts needed to judge.
 MOST_DISCLOSED = 0.9
-LEAST_CONTEXTS = 3
+LEAST_TEXTS = 3
 
 
 def _place(text: Column, matches: Column, pattern: str) -> Column:
@@ -75,7 +75,7 @@ def with_entities(rows: DataFrame, text: str) -> DataFrame:
 
 
 def _words_near(text: Column, entity: Column, kind: str) -> Column:
-    """The whole words on both sides of an entity, with the entity and what stands around it."""
+    """The whole words on both sides of an entity, with the entity and the text they are from."""
     first = F.greatest(entity["start"] - NEARBY, F.lit(0))
     sides = []
     for part, offset in (
@@ -93,7 +93,7 @@ def _words_near(text: Column, entity: Column, kind: str) -> Column:
                     F.lower(w["value"]).alias("term"),
                     (w["start"] + offset).alias("start"),
                     (w["end"] + offset).alias("end"),
-                    F.xxhash64(part).alias("context"),
+                    F.xxhash64(text).alias("whole_text"),
                 ),
             )
         )
@@ -103,18 +103,19 @@ def _words_near(text: Column, entity: Column, kind: str) -> Column:
 def _disclosing(near: DataFrame, documents: DataFrame) -> DataFrame:
     """``(entity, term)`` for the words that disclose an entity by more than allowed.
 
-    Copies of a passage count as one context, so a repeated document discloses
-    nothing by itself. How common a word is comes from all documents.
+    Everything is counted in distinct texts: copies of a document are no evidence
+    for a word nor against it, and a passage in unlike documents counts in each.
     """
-    pairs = near.groupBy("entity", "term").agg(F.countDistinct("context").alias("together"))
-    pairs = pairs.where(F.col("together") >= LEAST_CONTEXTS)
-    entities = near.groupBy("entity").agg(F.countDistinct("context").alias("with_entity"))
-    words = documents.select(
+    texts = documents.select("text").distinct()
+    pairs = near.groupBy("entity", "term").agg(F.countDistinct("whole_text").alias("together"))
+    pairs = pairs.where(F.col("together") >= LEAST_TEXTS)
+    entities = near.groupBy("entity").agg(F.countDistinct("whole_text").alias("with_entity"))
+    words = texts.select(
         F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term")
     )
     common = words.groupBy("term").agg(F.count("*").alias("with_term"))
-    total = documents.agg(F.count("*").alias("total"))
-    told = F.log(F.col("together") * F.col("total") / (F.col("with_entity") * F.greatest("with_term", "together")))
+    total = texts.agg(F.count("*").alias("total"))
+    told = F.log(F.col("together") * F.col("total") / (F.col("with_entity") * F.col("with_term")))
     whole = F.log(F.greatest(F.col("total") / F.col("with_entity"), F.lit(1.0)))
     joined = common.join(pairs, "term").join(entities, "entity").join(F.broadcast(total))
     return joined.where((whole > 0) & (told >= MOST_DISCLOSED * whole)).select("entity", "term")

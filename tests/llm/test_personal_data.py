@@ -69,6 +69,19 @@ def test_a_word_that_only_goes_with_one_address_is_removed_too(spark):
     assert clean[len(texts) - 1] == "green river Quillfeather paper <email> stone cloud"
 
 
+def test_copies_do_not_hide_a_name_and_a_shared_line_tells_one(spark):
+    draw = random.Random(5)
+    filler = ["river", "stone", "cloud", "table", "green", "paper"]
+    texts = [" ".join(draw.choices(filler, k=30)) for _ in range(300)]
+    # Made-up names and addresses.
+    named = [f"{' '.join(draw.choices(filler, k=8))} write Zanderpole at z.p@mail.example now {w}" for w in filler]
+    signed = [f"{t} regards from Quillfeather via q.f@mail.example to all of you" for t in texts[:40]]
+    texts += named + named[:1] * 500 + signed
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = " ".join(r.text for r in sanitised(rows).collect())
+    assert "Zanderpole" not in clean and "Quillfeather" not in clean and "river" in clean
+
+
 def test_nulls_and_repeated_rows_stay(spark):
     rows = spark.createDataFrame([(None, None), (1, "a@b.c"), (1, "a@b.c"), (1, "x 10.1.1.1")], "doc_id long, text string")
     assert sorted(map(str, (r.text for r in sanitised(rows).collect()))) == ["<email>", "<email>", "None", "x <ip>"]
