@@ -1,10 +1,10 @@
-"""Find and remove personal data, and the words around it that give it away.
+"""Find and remove personal data, and the words that give it away.
 
 Emails, network addresses, card and phone numbers are found by their form. The
-corpus then tells which words near such an entity disclose it: by how much a
-word's presence raises the chance of the entity, as a share of all the
-information in the entity. A word that hardly occurs away from one person's
-address names that person, and is removed with it.
+corpus then tells which words disclose such an entity: by how much a word's
+presence in a text raises the chance of the entity, as a share of all the
+information in the entity. A word that hardly occurs in texts without one
+person's address names that person, and is removed from every text.
 
 Everything is expressed in DataFrame functions.
 """
@@ -27,15 +27,19 @@ PATTERNS = {
 KINDS = (*PATTERNS, "term")
 SPANS = "array<struct<start:int,end:int,value:string>>"
 
-#: Words of this form, within so many characters of an entity, may disclose it.
-TERM = r"\p{L}{4,}+"
-NEARBY = 60
+#: Any run of these is a word, and may disclose an entity that stands anywhere in the same text.
+LETTER = r"[\p{L}\p{M}]"
+#: Shorter words are names only if some text with the entity writes them with a capital, or in a script without any.
+LONG = 4
+CAPITAL = r"[\p{Lu}\p{Lt}\p{Lo}]"
 #: The share of an entity's information that a word may disclose, and the different texts needed to judge.
 MOST_DISCLOSED = 0.9
 LEAST_TEXTS = 3
+#: A table of up to so many short rows is sent to every task, so that the texts need not move to it.
+SENT_ROWS = 1_000_000
 
 
-def _place(text: Column, matches: Column, pattern: str) -> Column:
+def _place(text: Column, matches: Column, pattern: str | Column) -> Column:
     """The matches of ``pattern`` in ``text`` with their places in code points."""
     gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(matches))
     start = F.struct(F.lit(0).alias("at"), F.array().cast(SPANS).alias("spans"))
@@ -74,51 +78,48 @@ def with_entities(rows: DataFrame, text: str) -> DataFrame:
     ).drop(*[f"{kind}_found" for kind in PATTERNS])
 
 
-def _words_near(text: Column, entity: Column, kind: str) -> Column:
-    """The whole words on both sides of an entity, with the entity and the text they are from."""
-    first = F.greatest(entity["start"] - NEARBY, F.lit(0))
-    sides = []
-    for part, offset in (
-        (F.substring(text, first + 1, entity["start"] - first), first),
-        (F.substring(text, entity["end"] + 1, F.lit(NEARBY)), entity["end"]),
-    ):
-        words = _place(part, F.regexp_extract_all(part, F.lit(TERM), F.lit(0)), TERM)
-        # A word at the outer edge may be cut off.
-        inner = F.filter(words, lambda w: (w["start"] > 0) & (w["end"] < F.length(part)))
-        sides.append(
-            F.transform(
-                inner,
-                lambda w: F.struct(
-                    F.concat(F.lit(f"{kind}:"), F.lower(entity["value"])).alias("entity"),
-                    F.lower(w["value"]).alias("term"),
-                    (w["start"] + offset).alias("start"),
-                    (w["end"] + offset).alias("end"),
-                    F.xxhash64(text).alias("whole_text"),
-                ),
-            )
-        )
-    return F.concat(*sides)
+def _without_emails(text: Column) -> Column:
+    """``text`` with blanks in place of emails; all else keeps its place."""
+    pattern = PATTERNS["email"]
+    blanks = F.transform(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), lambda m: F.repeat(F.lit(" "), F.length(m)))
+    parts = F.zip_with(F.split(text, pattern, -1), blanks, lambda gap, blank: F.concat(gap, F.coalesce(blank, F.lit(""))))
+    return F.when(F.contains(text, F.lit("@")), F.array_join(parts, "")).otherwise(text)
+
+
+def _words(text: Column) -> Column:
+    """The different words of a text, as they are written there."""
+    return F.array_distinct(F.regexp_extract_all(_without_emails(text), F.lit(f"{LETTER}++"), F.lit(0)))
+
 
+def _held(rows: DataFrame) -> DataFrame:
+    """``rows`` with a hint to send them to every task if they are few. The hint changes no result."""
+    return F.broadcast(rows) if rows.count() <= SENT_ROWS else rows
 
-def _disclosing(near: DataFrame, documents: DataFrame) -> DataFrame:
-    """``(entity, term)`` for the words that disclose an entity by more than allowed.
+
+def _disclosing(found: DataFrame, documents: DataFrame) -> DataFrame:
+    """The lower-cased words, as ``term``, that disclose an entity by more than allowed.
 
     Everything is counted in distinct texts: copies of a document are no evidence
     for a word nor against it, and a passage in unlike documents counts in each.
+    ``found`` lists the entities of every text.
     """
-    texts = documents.select("text").distinct()
-    pairs = near.groupBy("entity", "term").agg(F.countDistinct("whole_text").alias("together"))
-    pairs = pairs.where(F.col("together") >= LEAST_TEXTS)
-    entities = near.groupBy("entity").agg(F.countDistinct("whole_text").alias("with_entity"))
-    words = texts.select(
-        F.explode(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term")
-    )
-    common = words.groupBy("term").agg(F.count("*").alias("with_term"))
-    total = texts.agg(F.count("*").alias("total"))
+    holds = found.select("whole_text", F.explode("entities").alias("entity")).distinct()
+    entities = holds.groupBy("entity").agg(F.count("*").alias("with_entity")).where(F.col("with_entity") >= LEAST_TEXTS)
+    holders = holds.join(entities, "entity").groupBy("whole_text").agg(F.collect_list("entity").alias("entities")).checkpoint()
+    texts = documents.select("whole_text", "text").distinct()
+    words = F.explode(F.array_distinct(F.transform(_words(F.col("text")), F.lower))).alias("term")
+    short = F.filter(_words(F.col("text")), lambda w: (F.length(w) < LONG) & w.rlike(CAPITAL))
+    near = texts.join(_held(holders), "whole_text").select("entities", F.transform(short, F.lower).alias("short"), words)
+    is_name = (F.length("term") >= LONG) | F.array_contains("short", F.col("term"))
+    pairs = near.select("term", is_name.alias("is_name"), F.explode("entities").alias("entity")).groupBy("entity", "term")
+    pairs = pairs.agg(F.count("*").alias("together"), F.max("is_name").alias("is_name"))
+    pairs = pairs.where(F.col("is_name") & (F.col("together") >= LEAST_TEXTS))
+    common = texts.select(words).groupBy("term").agg(F.count("*").alias("with_term"))
+    total = found.agg(F.countDistinct("whole_text").alias("total"))
     told = F.log(F.col("together") * F.col("total") / (F.col("with_entity") * F.col("with_term")))
-    whole = F.log(F.greatest(F.col("total") / F.col("with_entity"), F.lit(1.0)))
+    whole = F.log(F.col("total") / F.col("with_entity"))
     joined = common.join(pairs, "term").join(entities, "entity").join(F.broadcast(total))
-    return joined.where((whole > 0) & (told >= MOST_DISCLOSED * whole)).select("entity", "term")
+    return joined.where((whole > 0) & (told >= MOST_DISCLOSED * whole)).select("term").distinct()
 
 
 def personal_spans(documents: DataFrame) -> DataFrame:
@@ -128,26 +129,31 @@ def personal_spans(documents: DataFrame) -> DataFrame:
     number into ``KINDS``, places are code points and ends are exclusive. Spans of
     different kinds may overlap. ``content`` is a hash of id and text, by which the
     result is joined back to its rows. A null or empty text has no spans.
-    ``documents`` is read three times.
+    ``documents`` is read several times.
     """
     shared_dir(documents.sparkSession)
     text = F.coalesce(F.col("text"), F.lit(""))
-    rows = documents.select("doc_id", content_key().alias("content"), text.alias("text"))
-    entities = with_entities(rows, "text")
-    near = F.flatten(
-        F.array(*[F.flatten(F.transform(k, lambda e: _words_near(F.col("text"), e, k))) for k in PATTERNS])
-    )
+    rows = documents.select("doc_id", content_key().alias("content"), F.xxhash64(text).alias("whole_text"), text.alias("text"))
     base = F.flatten(
         F.array(*[F.transform(k, lambda e: _span(i, e)) for i, k in enumerate(PATTERNS)])
     )
-    found = entities.select("doc_id", "content", base.alias("spans"), near.alias("near")).checkpoint()
-    near_rows = found.select("content", F.explode("near").alias("near")).select("content", "near.*")
-    telling = near_rows.join(_disclosing(near_rows, rows), ["entity", "term"])
-    terms = telling.groupBy("content").agg(
-        F.array_sort(F.collect_set(F.struct(F.lit(KINDS.index("term")).alias("kind"), "start", "end"))).alias("terms")
+    named = F.flatten(
+        F.array(*[F.transform(k, lambda e: F.concat(F.lit(f"{k}:"), F.lower(e["value"]))) for k in PATTERNS])
     )
+    found = with_entities(rows, "text").select(
+        "doc_id", "content", "whole_text", base.alias("spans"), F.array_distinct(named).alias("entities")
+    ).checkpoint()
+    telling = _disclosing(found, rows).checkpoint()
+    written = rows.select("whole_text", F.explode(_words(F.col("text"))).alias("word")).withColumn("term", F.lower("word"))
+    places = written.join(_held(telling), "term").groupBy("whole_text").agg(F.collect_set("word").alias("words")).checkpoint()
+    pattern = F.concat(F.lit(f"(?<!{LETTER})(?:"), F.array_join("words", "|"), F.lit(f")(?!{LETTER})"))
+    holding = rows.select("whole_text", "text").join(_held(places), "whole_text")
+    holding = holding.select("whole_text", _without_emails(F.col("text")).alias("text"), pattern.alias("pattern"))
+    matches = F.regexp_extract_all("text", F.col("pattern"), F.lit(0))
+    placed = F.transform(_place(F.col("text"), matches, F.col("pattern")), lambda s: _span(KINDS.index("term"), s))
+    terms = holding.select("whole_text", placed.alias("terms")).dropDuplicates(["whole_text"])
     every = F.when(F.col("terms").isNull(), F.col("spans")).otherwise(F.concat("spans", "terms"))
-    return found.join(terms, "content", "left").select("doc_id", "content", every.alias("spans"))
+    return found.join(terms, "whole_text", "left").select("doc_id", "content", every.alias("spans"))
 
 
 def _span(kind: int, entity: Column) -> Column:

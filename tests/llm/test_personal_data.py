@@ -82,6 +82,20 @@ def test_copies_do_not_hide_a_name_and_a_shared_line_tells_one(spark):
     assert "Zanderpole" not in clean and "Quillfeather" not in clean and "river" in clean
 
 
+def test_a_disclosing_name_is_removed_wherever_it_stands(spark):
+    draw = random.Random(6)
+    filler = ["river", "stone", "cloud", "table", "green", "paper"]
+    texts = [" ".join(draw.choices(filler, k=30)) for _ in range(300)]
+    # Made-up names and addresses; the names stand first, last, or far from the address.
+    texts += [f"Li {' '.join(draw.choices(filler, k=40))} ask한l.i@mail.example {t} Zoë" for t in texts[:12]]
+    texts += ["green LI, river", "stone Zoë; Zoëlle Lin li@li.example Li"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in sanitised(rows).collect()}
+    assert all(clean[i].startswith("<term> ") and clean[i].endswith(" <term>") for i in range(300, 312))
+    assert clean[312] == "green <term>, river" and clean[313] == "stone <term>; Zoëlle Lin <email> <term>"
+    assert all(clean[i] == texts[i] for i in range(300))
+
+
 def test_nulls_and_repeated_rows_stay(spark):
     rows = spark.createDataFrame([(None, None), (1, "a@b.c"), (1, "a@b.c"), (1, "x 10.1.1.1")], "doc_id long, text string")
     assert sorted(map(str, (r.text for r in sanitised(rows).collect()))) == ["<email>", "<email>", "None", "x <ip>"]
