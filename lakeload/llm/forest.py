@@ -21,7 +21,7 @@ from lakeload.session import read_table, shared_dir
 #: Trees are fitted on at most this many vectors, chosen by a hash of their id; all vectors are indexed.
 SAMPLE = 20_000
 TREES, DEPTH = 8, 8
-#: Leaves that a query opens, of TREES * 2**DEPTH. This many find over 0.9 of the true neighbours
+#: Leaves that a query opens at least, of TREES * 2**DEPTH. This many find over 0.9 of the true neighbours
 #: even among vectors without clusters, where neighbours are hardly nearer than the rest.
 OPENED = 220
 NEIGHBOURS = 20
@@ -70,14 +70,19 @@ class Forest:
             node = 2 * node + 1 + (np.take_along_axis(margins, node[..., None], 2)[..., 0] >= 0)
         return node - (2**DEPTH - 1) + np.arange(TREES) * 2**DEPTH
 
-    def opened(self, vectors: np.ndarray) -> list[list[int]]:
-        """The leaves that each query opens, most promising first."""
+    def opened(self, vectors: np.ndarray, sizes: list[int], k: int) -> list[list[int]]:
+        """The leaves that each query opens, most promising first.
+
+        ``sizes`` has the number of rows in each leaf. A query goes on until it has
+        met ``k`` rows besides itself or no leaf is left.
+        """
         flat = np.c_[vectors, np.zeros(len(vectors))]
         out = []
         for margins in self._margins(flat):
             trees = margins.tolist()
             queue, found = [(-np.inf, tree, 0) for tree in range(TREES)], []
-            while queue and len(found) < OPENED:
+            met = [0] * TREES  # No row is in two leaves of one tree.
+            while queue and (len(found) < OPENED or max(met) <= k):
                 passed, tree, node = heapq.heappop(queue)
                 while node < 2**DEPTH - 1:
                     margin = trees[tree][node]
@@ -85,6 +90,7 @@ class Forest:
                     heapq.heappush(queue, (max(passed, abs(margin)), tree, 4 * node + 3 - near))
                     node = near
                 found.append(node - (2**DEPTH - 1) + tree * 2**DEPTH)
+                met[tree] += sizes[found[-1]]
             out.append(found)
         return out
 
@@ -149,9 +155,12 @@ def neighbours(vectors: DataFrame, is_query, k: int = NEIGHBOURS) -> DataFrame:
 
     @F.pandas_udf("array<int>")
     def opened(batch: pd.Series) -> pd.Series:
-        return pd.Series([x for i in range(0, len(batch), 1000) for x in forest.opened(padded(batch[i : i + 1000]))])
+        return pd.Series([x for i in range(0, len(batch), 1000) for x in forest.opened(padded(batch[i : i + 1000]), sizes, k)])
 
     rows = usable.select("vec_id", "vector", own("vector").alias("leaves")).checkpoint()
+    sizes = [0] * (TREES * 2**DEPTH)
+    for leaf, count in rows.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().collect():
+        sizes[leaf] = count
     queries = usable.where("asks").select("vec_id", "vector", opened("vector").alias("leaves")).checkpoint()
     return nearest(rows, queries, lambda asked, block: rerank(asked, block, k), k, "double")
 

@@ -40,6 +40,13 @@ def test_forest_finds_most_neighbours_and_scores_are_exact(spark, vectors, monke
     assert neighbours(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_forest_finds_all_rows_of_a_small_table(spark, vectors):
+    few = {i: vectors[i] for i in range(5)}
+    rows = neighbours(spark.createDataFrame([*few.items()], "vec_id long, embedding array<double>"), F.lit(True)).collect()
+    found = {q: [r.vec_id for r in sorted(rows, key=lambda r: r["rank"]) if r.query_id == q] for q in few}
+    assert found == {q: [i for _, i in near] for q, near in brute(few, few).items()}
+
+
 def test_impact_order_is_exact(spark, vectors, monkeypatch):
     monkeypatch.setattr(blocks, "BLOCK_ROWS", 700)
     monkeypatch.setattr(blocks, "CHUNK_QUERIES", 60)
