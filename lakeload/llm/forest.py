@@ -3,7 +3,8 @@
 Each tree cuts the space with random hyperplanes at the median. A query opens
 the leaves of all trees in one order: a priority queue holds the branches it
 passed by, nearest hyperplane first. The rows in the opened leaves are its
-candidates, and those are ranked by their exact inner products.
+candidates, and those are ranked by their exact inner products. Vectors of about
+the same length share a forest, so that a few very long ones do not blur the rest.
 """
 
 from __future__ import annotations
@@ -76,7 +77,9 @@ class Forest:
         ``sizes`` has the number of rows in each leaf. A query goes on until it has
         met ``k`` rows besides itself or no leaf is left.
         """
-        flat = np.c_[vectors, np.zeros(len(vectors))]
+        # A query's length does not change the order of its products, but must match that of the lifted rows.
+        scale = self.longest / np.linalg.norm(vectors, axis=1, keepdims=True)
+        flat = np.c_[vectors * scale, np.zeros(len(vectors))]
         out = []
         for margins in self._margins(flat):
             trees = margins.tolist()
@@ -95,14 +98,14 @@ class Forest:
         return out
 
 
-def rerank(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
-    """The ``k`` highest exact inner products of each query among the rows in its opened leaves."""
+def rerank(queries: pd.DataFrame, rows: pd.DataFrame, k: int, count: int) -> pd.DataFrame:
+    """The ``k`` highest exact inner products of each query among the rows in its opened leaves, of ``count``."""
     found: list[tuple[int, np.ndarray, np.ndarray]] = []
     if len(queries) and len(rows):
         ids, vectors = rows["vec_id"].to_numpy(), matrix(rows["vector"], np.float64)
         leaves = np.stack(rows["leaves"]).ravel()
         by_leaf = np.argsort(leaves, kind="stable")
-        start = np.searchsorted(leaves[by_leaf], np.arange(TREES * 2**DEPTH + 1))
+        start = np.searchsorted(leaves[by_leaf], np.arange(count + 1))
         members = by_leaf // TREES
         for query, vector, opened in zip(queries["vec_id"], queries["vector"], queries["leaves"], strict=True):
             mask = np.zeros(len(ids), dtype=bool)
@@ -134,35 +137,50 @@ def neighbours(vectors: DataFrame, is_query, k: int = NEIGHBOURS) -> DataFrame:
     usable = vectors.select("vec_id", vector.alias("vector"), is_query.alias("asks")).where(
         F.col("vec_id").isNotNull() & is_finite(vector) & F.exists(vector, lambda x: x != 0)
     )
-    width, longest = usable.select(
-        F.max(F.size("vector")), F.max(F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x)))
-    ).first()
-    sample = usable.orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE).select("vector").toArrow()["vector"].to_pylist()
-    fitted = np.zeros((len(sample), width or 1))
-    for row, values in zip(fitted, sample, strict=True):
-        row[: len(values)] = values
-    forest = Forest(fitted, longest or 1.0)
-
-    def padded(batch: pd.Series) -> np.ndarray:
-        out = np.zeros((len(batch), fitted.shape[1]))
+    length = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda s, x: s + x * x))
+    usable = usable.withColumn("length", length).withColumn("band", F.round(F.log2("length")).cast("int"))
+    bands = usable.groupBy("band").agg(F.max("length").alias("longest"), F.max(F.size("vector")).alias("width")).collect()
+    width = max((b["width"] for b in bands), default=1)
+
+    def padded(batch) -> np.ndarray:
+        out = np.zeros((len(batch), width))
         values = matrix(batch, np.float64)
         out[:, : values.shape[1]] = values
         return out
 
+    forests = {}
+    for band, longest, _ in sorted(bands):
+        members = usable.where(F.col("band") == band).orderBy(F.xxhash64("vec_id"), "vec_id").limit(SAMPLE)
+        forests[band] = Forest(padded(members.select("vector").toArrow()["vector"].to_pylist()), longest)
+    first = {band: i * TREES * 2**DEPTH for i, band in enumerate(forests)}
+
     @F.pandas_udf("array<int>")
-    def own(batch: pd.Series) -> pd.Series:
-        return pd.Series([x for i in range(0, len(batch), 1000) for x in forest.leaves(padded(batch[i : i + 1000]))])
+    def own(batch: pd.Series, band: pd.Series) -> pd.Series:
+        out = np.zeros((len(batch), TREES), dtype=np.int64)
+        for one in band.unique():
+            places = np.flatnonzero(band == one)
+            for i in range(0, len(places), 1000):
+                part = places[i : i + 1000]
+                out[part] = forests[one].leaves(padded(batch.iloc[part])) + first[one]
+        return pd.Series(list(out))
 
     @F.pandas_udf("array<int>")
     def opened(batch: pd.Series) -> pd.Series:
-        return pd.Series([x for i in range(0, len(batch), 1000) for x in forest.opened(padded(batch[i : i + 1000]), sizes, k)])
-
-    rows = usable.select("vec_id", "vector", own("vector").alias("leaves")).checkpoint()
-    sizes = [0] * (TREES * 2**DEPTH)
+        out: list[list[int]] = [[] for _ in range(len(batch))]
+        for i in range(0, len(batch), 1000):
+            part = padded(batch.iloc[i : i + 1000])
+            for band, forest in forests.items():
+                held = sizes[first[band] : first[band] + TREES * 2**DEPTH]
+                for leaves, more in zip(out[i : i + 1000], forest.opened(part, held, k), strict=True):
+                    leaves.extend(leaf + first[band] for leaf in more)
+        return pd.Series(out)
+
+    rows = usable.select("vec_id", "vector", own("vector", "band").alias("leaves")).checkpoint()
+    sizes = [0] * (len(forests) * TREES * 2**DEPTH)
     for leaf, count in rows.select(F.explode("leaves").alias("leaf")).groupBy("leaf").count().collect():
         sizes[leaf] = count
     queries = usable.where("asks").select("vec_id", "vector", opened("vector").alias("leaves")).checkpoint()
-    return nearest(rows, queries, lambda asked, block: rerank(asked, block, k), k, "double")
+    return nearest(rows, queries, lambda asked, block: rerank(asked, block, k, len(sizes)), k, "double")
 
 
 def embedding_neighbours(spark: SparkSession, root: str) -> DataFrame:

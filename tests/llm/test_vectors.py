@@ -47,6 +47,18 @@ def test_forest_finds_all_rows_of_a_small_table(spark, vectors):
     assert found == {q: [i for _, i in near] for q, near in brute(few, few).items()}
 
 
+def test_one_very_long_vector_does_not_hide_other_neighbours(spark):
+    draw = np.random.default_rng(8)
+    rows = draw.standard_normal((6000, 24))
+    rows /= np.linalg.norm(rows, axis=1, keepdims=True)
+    rows[7] *= 1000
+    unlike = {i: [float(x) for x in row] for i, row in enumerate(rows)}
+    table = spark.createDataFrame([*unlike.items()], "vec_id long, embedding array<double>")
+    found = {(r.query_id, r.vec_id) for r in neighbours(table, F.col("vec_id") % 100 == 0).collect()}
+    want = {(q, i) for q, near in brute(unlike, range(0, 6000, 100)).items() for _, i in near}
+    assert len(found & want) / len(want) > 0.9
+
+
 def test_impact_order_is_exact(spark, vectors, monkeypatch):
     monkeypatch.setattr(blocks, "BLOCK_ROWS", 700)
     monkeypatch.setattr(blocks, "CHUNK_QUERIES", 60)
