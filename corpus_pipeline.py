@@ -21,8 +21,13 @@ from lakeload.session import read_table, run_dir
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that score below the toxicity threshold, by a model of the labelled ones."""
+    """The documents that score below the toxicity threshold, by a model of the labelled ones.
+
+    All documents, if the labels do not suffice for a model.
+    """
     model = learn(docs, read_table(spark, sf_dir, "labels"))
+    if not model.is_fitted:
+        return docs
     return docs.where(toxicity(F.col("text"), model) < THRESHOLD)
 
 

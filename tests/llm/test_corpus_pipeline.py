@@ -18,3 +18,9 @@ def test_stages_take_effect(spark):
             assert docs.where(F.col("text").rlike("[a-z0-9]@[a-z0-9-]+[.][a-z]")).count() == 0
     before = spark.read.parquet(f"{root}/documents.parquet").count()
     assert 0.5 * before < sizes[1] < sizes[0] <= before and sizes[2] == sizes[1] and sizes[4] == sizes[3] > 0
+
+
+def test_labels_of_toxic_documents_only_drop_nothing(spark, scratch):
+    spark.range(20).selectExpr("id AS doc_id", "1 AS toxic").write.parquet(f"{scratch}/labels.parquet")
+    docs = spark.range(40).selectExpr("id AS doc_id", "concat('plain words ', id) AS text")
+    assert corpus_pipeline.drop_toxic(spark, docs, scratch).count() == 40
