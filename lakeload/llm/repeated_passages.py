@@ -244,7 +244,10 @@ def _parts(documents: DataFrame, segments: DataFrame, width: int) -> DataFrame:
                         rows += [(doc_id, first + i, anchor, window, None) for i, window in enumerate(windows.tolist())]
                     else:
                         rows.append((doc_id, first, anchor, None, part))
-            yield pd.DataFrame(rows, columns=["doc_id", "first", "anchor", "window", "part"]).astype({"window": "Int64"})
+            columns = list(zip(*rows, strict=True)) or [()] * 5
+            # Numbers beside nulls would turn into floats, which can't hold a hash.
+            window = pd.array(columns[3], dtype="Int64")
+            yield pd.DataFrame({"doc_id": columns[0], "first": columns[1], "anchor": columns[2], "window": window, "part": columns[4]})
 
     marks = segments.groupBy("doc_id").agg(F.collect_list(F.struct("first", "starts", "anchor", "crowded")).alias("marks"))
     return documents.select("doc_id", "text").join(marks, "doc_id").mapInPandas(read, PARTS)
