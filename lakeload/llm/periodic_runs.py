@@ -204,29 +204,30 @@ def collapsed(words: list[bytes], runs: list[tuple[int, int, int]]) -> str:
     return b" ".join(words if keep.all() else [w for w, stays in zip(words, keep, strict=True) if stays]).decode()
 
 
-def repetition(text: Column, repeats: int = REPEATS, least: int = LEAST_WORDS) -> Column:
-    """A struct of ``runs`` and the ``collapsed`` text, in which each run is left with its first period.
-
-    Words are parted by ASCII white space and compared exactly. A run is a
-    stretch of ``least`` words or more that repeats its smallest period at least
-    ``repeats`` times and that neither neighbour continues; runs are ordered by
-    start, then period. Null counts as empty: no runs, and an empty text.
+def repetition(documents: DataFrame, repeats: int = REPEATS, least: int = LEAST_WORDS) -> DataFrame:
+    """``(doc_id, runs, collapsed)``: each document's runs, and its text in which each run is left with its first period.
+
+    ``documents`` has ``doc_id`` and ``text``; other columns are ignored. Words are
+    parted by ASCII white space and compared exactly. A run is a stretch of ``least``
+    words or more that repeats its smallest period at least ``repeats`` times and
+    that neither neighbour continues; runs are ordered by start, then period. Null
+    counts as empty: no runs, and an empty text.
     """
 
-    @F.pandas_udf(f"runs {RUNS}, collapsed string")
-    def search(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+    def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             runs: list[list[dict[str, int]]] = []
             texts: list[str] = []
-            for part in slices(batch.tolist()):
+            for part in slices(batch["text"].tolist()):
                 # Splitting bytes parts them at ASCII white space only.
                 words = [t.encode().split() for t in part]
                 of_part = runs_of_texts(words, repeats, least)
                 runs += [[{"start": s, "length": n, "period": p} for s, n, p in found] for found in of_part]
                 texts += [collapsed(w, found) for w, found in zip(words, of_part, strict=True)]
-            yield pd.DataFrame({"runs": runs, "collapsed": texts})
+            yield pd.DataFrame({"doc_id": batch["doc_id"], "runs": runs, "collapsed": texts})
 
-    return search(F.coalesce(text, F.lit("")))
+    texts = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    return texts.mapInPandas(search, f"doc_id long, runs {RUNS}, collapsed string")
 
 
 def _longest_first(runs: Column) -> Column:
@@ -245,16 +246,15 @@ def repetition_report(documents: DataFrame) -> DataFrame:
     ``documents`` has ``doc_id`` and ``text``; other columns are ignored. The
     digest of the runs is taken over lines of ``start,length,period``.
     """
-    read = documents.select("doc_id", repetition(F.col("text")).alias("found"))
-    lines = F.transform("found.runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
-    most = read.withColumns({"most": _longest_first(F.col("found.runs")), "lines": F.array_join(lines, "")})
-    return most.select(
+    lines = F.transform("runs", lambda r: F.concat(F.concat_ws(",", r["start"], r["length"], r["period"]), F.lit("\n")))
+    found = repetition(documents).withColumns({"most": _longest_first(F.col("runs")), "lines": F.array_join(lines, "")})
+    return found.select(
         "doc_id",
-        F.size("found.runs").cast("long").alias("n_runs"),
+        F.size("runs").cast("long").alias("n_runs"),
         "most.start",
         "most.length",
         "most.period",
         F.floor(F.expr("1000 * most.length div most.period")).alias("exponent_milli"),
         F.sha2("lines", 256).alias("runs_sha256"),
-        F.sha2("found.collapsed", 256).alias("collapsed_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
     )
