@@ -27,7 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeload.llm.shingles import mixed
@@ -227,14 +227,15 @@ def _sorted_buckets(parts: DataFrame, width: int) -> DataFrame:
     return parts.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(search, "doc_id long, first long, starts int")
 
 
-def _parts(documents: DataFrame, segments: DataFrame, width: int) -> DataFrame:
+def _parts(texts: DataFrame, segments: DataFrame, width: int) -> DataFrame:
     """The bytes of ``segments``; those of crowded anchors as single strings, known by a hash."""
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         segmenter = Segmenter(width)
         for batch in batches:
             rows: list[tuple] = []
-            for doc_id, text, marks in zip(batch["doc_id"], batch["text"], batch["marks"], strict=True):
+            marked = batch[batch["marks"].notna()]
+            for doc_id, text, marks in zip(marked["doc_id"], marked["text"], marked["marks"], strict=True):
                 data = text.encode()
                 for mark in marks:
                     first, starts, anchor = mark["first"], mark["starts"], mark["anchor"]
@@ -250,37 +251,51 @@ def _parts(documents: DataFrame, segments: DataFrame, width: int) -> DataFrame:
             yield pd.DataFrame({"doc_id": columns[0], "first": columns[1], "anchor": columns[2], "window": window, "part": columns[4]})
 
     marks = segments.groupBy("doc_id").agg(F.collect_list(F.struct("first", "starts", "anchor", "crowded")).alias("marks"))
-    return documents.select("doc_id", "text").join(marks, "doc_id").mapInPandas(read, PARTS)
+    # A left join, like the one that cuts the texts in the end: Spark then shuffles the texts once for both.
+    return texts.join(marks, "doc_id", "left").mapInPandas(read, PARTS)
+
+
+PLACE = F.struct("doc_id", "first")
 
 
 def _with_origin(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """``rows`` with the place of the earliest row of equal ``keys`` as ``origin``."""
-    origins = rows.groupBy(*keys).agg(F.min(F.struct("doc_id", "first")).alias("origin"))
-    return rows.join(origins, keys)
+    """``rows`` with the place of the earliest row of equal ``keys`` as ``origin``; groups may have any size."""
+    return rows.join(rows.groupBy(*keys).agg(F.min(PLACE).alias("origin")), keys)
 
 
-def repeated_strings(documents: DataFrame, width: int = WIDTH) -> DataFrame:
-    """``(doc_id, first, starts)``: strings of ``width`` bytes that stand earlier, as ranges of the places where they start."""
+def _shared_segments(documents: DataFrame, width: int) -> DataFrame:
+    """Segments whose anchor stands more than once: whether an equal one stands ``later``, and if their anchor is ``crowded``."""
+    spark = documents.sparkSession
     segments = text_segments(documents, width)
-    anchors = segments.groupBy("anchor").agg(
-        F.count(F.lit(1)).alias("times"), (F.min("content") != F.max("content")).alias("varied")
+    times = segments.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).where(F.col("times") > 1)
+    path = f"{run_dir(spark, 'repeated_passages')}/segments"
+    segments.join(times, "anchor").write.parquet(path)
+    shared = spark.read.parquet(path).withColumn("crowded", F.col("times") > BUCKET_SEGMENTS)
+    # Groups of a known size are looked through in one piece.
+    bucket = Window.partitionBy("anchor")
+    small = shared.where(~F.col("crowded")).withColumns(
+        {
+            "varied": F.min("content").over(bucket) != F.max("content").over(bucket),
+            "origin": F.min(PLACE).over(Window.partitionBy("anchor", "content")),
+        }
     )
-    shared = segments.join(anchors.where(F.col("times") > 1), "anchor")
-    placed = _with_origin(shared, ["anchor", "content"])
-    is_later = F.struct("doc_id", "first") > F.col("origin")
-    folder = run_dir(documents.sparkSession, "repeated_passages")
-    placed.select("doc_id", "first", "starts", "anchor", is_later.alias("later"), (F.col("times") > BUCKET_SEGMENTS).alias("crowded")).where(
-        "later or varied"
-    ).write.parquet(f"{folder}/segments")
-    marked = documents.sparkSession.read.parquet(f"{folder}/segments")
-    _parts(documents, marked.where(~F.col("later")), width).write.parquet(f"{folder}/parts")
-    parts = documents.sparkSession.read.parquet(f"{folder}/parts")
-    crowded = _with_origin(parts.where("part is null").select("doc_id", "first", "anchor", "window"), ["anchor", "window"])
-    ranges = ["doc_id", "first", "starts"]
+    large = _with_origin(shared.where("crowded"), ["anchor", "content"]).withColumn("varied", F.lit(True))
+    both = small.unionByName(large).withColumn("later", PLACE > F.col("origin"))
+    return both.where("later or varied").select("doc_id", "first", "starts", "anchor", "later", "crowded")
+
+
+def repeated_strings(texts: DataFrame, width: int = WIDTH) -> DataFrame:
+    """``(doc_id, first, starts)``: strings of ``width`` bytes that stand earlier, as ranges of the places where they start.
+
+    ``texts`` has a ``doc_id`` and a ``text`` that is not null.
+    """
+    segments = _shared_segments(texts, width)
+    parts = _parts(texts, segments.where(~F.col("later")), width)
+    single = _with_origin(parts.where("part is null").select("doc_id", "first", "anchor", "window"), ["anchor", "window"])
     return (
-        marked.where("later").select(*ranges)
+        segments.where("later").select("doc_id", "first", "starts")
         .unionByName(_sorted_buckets(parts.where("part is not null"), width))
-        .unionByName(crowded.where(is_later).select("doc_id", "first", F.lit(1).alias("starts")))
+        .unionByName(single.where(PLACE > F.col("origin")).select("doc_id", "first", F.lit(1).alias("starts")))
     )
 
 
