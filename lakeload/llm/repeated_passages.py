@@ -44,12 +44,12 @@ PIECE = 1 << 22
 #: Segments that a bucket of suffixes holds at most.
 BUCKET_SEGMENTS = 2000
 #: Bytes of segments that are sorted at once, besides the last bucket.
-BLOCK_BYTES = 4_000_000
+BLOCK_BYTES = 500_000
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 PLACE_BITS = np.uint64(24)
 SEGMENTS = "doc_id long, first long, starts int, anchor long, content long"
-PARTS = "doc_id long, first long, anchor long, window long, part binary"
+PARTS = "doc_id long, first long, starts int, anchor long, window long, part binary"
 
 
 def _powers(base: int, count: int) -> np.ndarray:
@@ -227,13 +227,34 @@ def _sorted_buckets(parts: DataFrame, width: int) -> DataFrame:
     return parts.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(search, "doc_id long, first long, starts int")
 
 
+def _first_singles(doc_id: np.ndarray, first: np.ndarray, anchor: np.ndarray, window: np.ndarray) -> pd.DataFrame:
+    """Of equal strings the earliest, and ranges of all others without their hashes."""
+    order = np.lexsort((first, doc_id, window, anchor))
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (np.diff(anchor[order]) != 0) | (np.diff(window[order]) != 0)
+    earliest, others = order[new], order[~new]
+    others = others[np.lexsort((first[others], doc_id[others]))]
+    edges = np.flatnonzero(np.r_[True, (np.diff(doc_id[others]) != 0) | (np.diff(first[others]) != 1)][: len(others)])
+    starts = np.diff(np.r_[edges, len(others)])
+    known = pd.DataFrame({"doc_id": doc_id[earliest], "first": first[earliest], "starts": 1, "anchor": anchor[earliest]})
+    # Numbers beside nulls would turn into floats, which can't hold a hash.
+    known["window"] = pd.array(window[earliest], dtype="Int64")
+    later = pd.DataFrame({"doc_id": doc_id[others[edges]], "first": first[others[edges]], "starts": starts, "anchor": anchor[others[edges]]})
+    later["window"] = pd.array([None] * len(later), dtype="Int64")
+    return pd.concat([known, later]).assign(part=None)
+
+
 def _parts(texts: DataFrame, segments: DataFrame, width: int) -> DataFrame:
-    """The bytes of ``segments``; those of crowded anchors as single strings, known by a hash."""
+    """The bytes of ``segments``. Those of crowded anchors are single strings instead, known by a hash.
+
+    Single strings that stand earlier in the same batch of texts have neither bytes nor a hash.
+    """
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         segmenter = Segmenter(width)
         for batch in batches:
-            rows: list[tuple] = []
+            parts: list[tuple] = []
+            singles: list[tuple] = []
             marked = batch[batch["marks"].notna()]
             for doc_id, text, marks in zip(marked["doc_id"], marked["text"], marked["marks"], strict=True):
                 data = text.encode()
@@ -241,46 +262,50 @@ def _parts(texts: DataFrame, segments: DataFrame, width: int) -> DataFrame:
                     first, starts, anchor = mark["first"], mark["starts"], mark["anchor"]
                     part = data[first : first + starts + width - 1]
                     if mark["crowded"]:
-                        windows = segmenter.contents(segmenter.grams(part + bytes(8)), np.arange(starts), 1).view(np.int64)
-                        rows += [(doc_id, first + i, anchor, window, None) for i, window in enumerate(windows.tolist())]
+                        inside = np.arange(starts)
+                        windows = segmenter.contents(segmenter.grams(part + bytes(8)), inside, 1).view(np.int64)
+                        singles.append((np.full(starts, doc_id), first + inside, np.full(starts, anchor), windows))
                     else:
-                        rows.append((doc_id, first, anchor, None, part))
-            columns = list(zip(*rows, strict=True)) or [()] * 5
-            # Numbers beside nulls would turn into floats, which can't hold a hash.
-            window = pd.array(columns[3], dtype="Int64")
-            yield pd.DataFrame({"doc_id": columns[0], "first": columns[1], "anchor": columns[2], "window": window, "part": columns[4]})
+                        parts.append((doc_id, first, starts, anchor, None, part))
+            if parts:
+                yield pd.DataFrame(parts, columns=["doc_id", "first", "starts", "anchor", "window", "part"]).astype({"window": "Int64"})
+            if singles:
+                yield _first_singles(*map(np.concatenate, zip(*singles, strict=True)))
 
     marks = segments.groupBy("doc_id").agg(F.collect_list(F.struct("first", "starts", "anchor", "crowded")).alias("marks"))
     # A left join, like the one that cuts the texts in the end: Spark then shuffles the texts once for both.
     return texts.join(marks, "doc_id", "left").mapInPandas(read, PARTS)
 
 
-PLACE = F.struct("doc_id", "first")
+def _place() -> Column:
+    """Where a segment or string starts; earlier places are smaller."""
+    return F.struct("doc_id", "first")
 
 
 def _with_origin(rows: DataFrame, keys: list[str]) -> DataFrame:
     """``rows`` with the place of the earliest row of equal ``keys`` as ``origin``; groups may have any size."""
-    return rows.join(rows.groupBy(*keys).agg(F.min(PLACE).alias("origin")), keys)
+    return rows.join(rows.groupBy(*keys).agg(F.min(_place()).alias("origin")), keys)
 
 
 def _shared_segments(documents: DataFrame, width: int) -> DataFrame:
     """Segments whose anchor stands more than once: whether an equal one stands ``later``, and if their anchor is ``crowded``."""
     spark = documents.sparkSession
     segments = text_segments(documents, width)
-    times = segments.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).where(F.col("times") > 1)
-    path = f"{run_dir(spark, 'repeated_passages')}/segments"
-    segments.join(times, "anchor").write.parquet(path)
-    shared = spark.read.parquet(path).withColumn("crowded", F.col("times") > BUCKET_SEGMENTS)
+    folder = run_dir(spark, "repeated_passages")
+    # Stored, so that Spark can split a frequent anchor's segments over tasks when it joins them.
+    segments.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).where(F.col("times") > 1).write.parquet(f"{folder}/anchors")
+    segments.join(spark.read.parquet(f"{folder}/anchors"), "anchor").write.parquet(f"{folder}/segments")
+    shared = spark.read.parquet(f"{folder}/segments").withColumn("crowded", F.col("times") > BUCKET_SEGMENTS)
     # Groups of a known size are looked through in one piece.
     bucket = Window.partitionBy("anchor")
     small = shared.where(~F.col("crowded")).withColumns(
         {
             "varied": F.min("content").over(bucket) != F.max("content").over(bucket),
-            "origin": F.min(PLACE).over(Window.partitionBy("anchor", "content")),
+            "origin": F.min(_place()).over(Window.partitionBy("anchor", "content")),
         }
     )
     large = _with_origin(shared.where("crowded"), ["anchor", "content"]).withColumn("varied", F.lit(True))
-    both = small.unionByName(large).withColumn("later", PLACE > F.col("origin"))
+    both = small.unionByName(large).withColumn("later", _place() > F.col("origin"))
     return both.where("later or varied").select("doc_id", "first", "starts", "anchor", "later", "crowded")
 
 
@@ -291,11 +316,13 @@ def repeated_strings(texts: DataFrame, width: int = WIDTH) -> DataFrame:
     """
     segments = _shared_segments(texts, width)
     parts = _parts(texts, segments.where(~F.col("later")), width)
-    single = _with_origin(parts.where("part is null").select("doc_id", "first", "anchor", "window"), ["anchor", "window"])
+    single = _with_origin(parts.where("window is not null").select("doc_id", "first", "starts", "anchor", "window"), ["anchor", "window"])
+    ranges = ["doc_id", "first", "starts"]
     return (
-        segments.where("later").select("doc_id", "first", "starts")
+        segments.where("later").select(*ranges)
+        .unionByName(parts.where("window is null and part is null").select(*ranges))
         .unionByName(_sorted_buckets(parts.where("part is not null"), width))
-        .unionByName(single.where(PLACE > F.col("origin")).select("doc_id", "first", F.lit(1).alias("starts")))
+        .unionByName(single.where(_place() > F.col("origin")).select(*ranges))
     )
 
 
