@@ -33,6 +33,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """The names of the files and folders in ``folder``, sorted; none if it does not exist."""
+    fs, p = _fs(spark, folder)
+    return sorted(st.getPath().getName() for st in fs.listStatus(p)) if fs.exists(p) else []
+
+
 def _rename(spark: SparkSession, src: str, dst: str) -> None:
     fs, s = _fs(spark, src)
     _, d = _fs(spark, dst)
