@@ -35,23 +35,17 @@ def distinct_changes(updates: DataFrame, columns=None) -> DataFrame:
     return updates.select(*columns).distinct()
 
 
-def late_changes(updates: DataFrame, ranges: int = PREFIX_RANGES) -> DataFrame:
-    """Changes whose ``updated_at`` is older than that of some earlier-committed change.
-
-    The running maximum of ``updated_at`` over ``change_lsn`` is computed in two
-    levels so that no single task sees the whole feed: the sequence is cut
-    into at most ``ranges`` contiguous ranges, each range's maximum is
-    prefix-maximised over the (small, bounded) list of ranges, and the running
-    maximum inside a range comes from a window partitioned by that range.
+def with_prior_maximum(changes: DataFrame, ranges: int = PREFIX_RANGES) -> DataFrame:
+    """``changes`` with ``prior_max_updated_at``: the latest ``updated_at`` among those of smaller ``change_lsn``.
+
+    The running maximum is computed in two levels so that no single task sees
+    the whole feed: the sequence is cut into at most ``ranges`` contiguous
+    ranges, each range's maximum is prefix-maximised over the (small, bounded)
+    list of ranges, and the running maximum inside a range comes from a window
+    partitioned by that range.
     """
-    changes = distinct_changes(updates, ["change_lsn", "order_id", "updated_at"])
     bounds = changes.agg(F.min("change_lsn").alias("lo"), F.max("change_lsn").alias("hi")).first()
-    if bounds is None or bounds["lo"] is None:
-        return changes.select(
-            "change_lsn", "order_id", "updated_at",
-            F.col("updated_at").alias("prior_max_updated_at"), F.lit(0).cast("bigint").alias("lag_seconds"),
-        ).limit(0)
-    lo, hi = int(bounds["lo"]), int(bounds["hi"])
+    lo, hi = int(bounds["lo"] or 0), int(bounds["hi"] or 0)
     width = max(1, (hi - lo) // ranges + 1)
     ranged = changes.withColumn("__range", ((F.col("change_lsn") - F.lit(lo)) / F.lit(width)).cast("bigint"))
 
@@ -63,9 +57,14 @@ def late_changes(updates: DataFrame, ranges: int = PREFIX_RANGES) -> DataFrame:
     inside = Window.partitionBy("__range").orderBy("change_lsn").rowsBetween(Window.unboundedPreceding, -1)
     local = ranged.withColumn("__local", F.max("updated_at").over(inside))
     joined = local.join(F.broadcast(carried), "__range", "left")
-    prior = F.greatest(F.col("__local"), F.col("__carry"))
+    return joined.select(*changes.columns, F.greatest(F.col("__local"), F.col("__carry")).alias("prior_max_updated_at"))
+
+
+def late_changes(updates: DataFrame, ranges: int = PREFIX_RANGES) -> DataFrame:
+    """Changes whose ``updated_at`` is older than that of some earlier-committed change."""
+    changes = distinct_changes(updates, ["change_lsn", "order_id", "updated_at"])
     return (
-        joined.withColumn("prior_max_updated_at", prior)
+        with_prior_maximum(changes, ranges)
         .where(F.col("prior_max_updated_at") > F.col("updated_at"))
         .select(
             "change_lsn",
