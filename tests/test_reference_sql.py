@@ -7,7 +7,7 @@ import pytest
 
 from conftest import data_dir
 from helpers import multiset
-from lakeload.plans import changes, checks, gold, landing, nightly, profiles, silver, streams
+from lakeload.plans import changes, checks, gold, landing, nightly, profiles, sales, silver, streams
 from lakeload.plans import sql as reference_sql
 
 JOBS = {
@@ -31,6 +31,12 @@ JOBS = {
     "silver_payments": silver.silver_payments,
     "silver_order_updates": silver.silver_order_updates,
     "gold_promotion_daily_sales": gold.gold_promotion_daily_sales,
+    "silver_products": silver.silver_products,
+    "silver_stores": silver.silver_stores,
+    "gold_sales_lines": sales.gold_sales_lines,
+    "gold_sales_report": sales.gold_sales_report,
+    "gold_products_bought_together": sales.gold_products_bought_together,
+    "gold_customer_cohorts": sales.gold_customer_cohorts,
     "gold_sales_restatement": nightly.gold_sales_restatement,
     "grain_check": checks.grain_check,
     "gold_daily_store_sales": gold.gold_daily_store_sales,
