@@ -40,6 +40,16 @@ def stream_basket_totals(spark: SparkSession, root: str) -> DataFrame:
     return _run(spark, root, "stream_basket_totals", baskets=True).basket_table()
 
 
+def silver_stream_events(spark: SparkSession, root: str) -> DataFrame:
+    """Clean order events: first deliveries that keep the order-line rules, with the rest quarantined."""
+    return _run(spark, root, "silver_stream_events", clean=True).clean_table()
+
+
+def stream_store_daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    """Item events, net units, net value and late arrivals per store and UTC day, restated when late events arrive."""
+    return _run(spark, root, "stream_store_daily_activity", activity=True).activity_table()
+
+
 def lateness_profile(events: DataFrame) -> DataFrame:
     """Per UTC event day: events and how many arrived over 10 minutes, 1 hour and 1 day late."""
     firsts = first_delivery_rows(events)

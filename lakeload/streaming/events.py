@@ -19,18 +19,17 @@ a first delivery is looked up among earlier batches' first deliveries that
 arrived within the redelivery horizon (a redelivery follows its first delivery
 by at most the horizon). Files may be read out of order: a delivery with a
 smaller offset than the one stored before is stored too and takes its place when
-the table is read. Windows and baskets count each event once, when it first comes.
+the table is read.
 
-Item windows and baskets are kept as running-total tables written in update
-mode: each batch writes the new totals of the keys it touched, and the current
-table is the latest row per key. The state lives in these tables, so it
-survives restarts and late events (days late) still count.
+Windows, baskets and daily activity are totals by UTC day of the event. A batch
+adds nothing to earlier totals: it makes the days that it touches anew, from the
+first deliveries of those days, and the newest version of a day counts. So events
+may be days late, and a delivery that is replaced leaves no trace, neither on its
+own day nor on the one that it had.
 
 Work per batch stays bounded as the stream grows: every batch leaves an empty
 marker file named after its latest arrival time, so the redelivery lookup reads
-only the batches inside the horizon; and every ``compact_every`` batches an
-update-mode table is compacted to its latest row per key, so a batch reads one
-compacted snapshot plus the few batches after it.
+only the batches inside the horizon, and first deliveries are stored by day.
 """
 
 from __future__ import annotations
@@ -39,10 +38,12 @@ import datetime as _dt
 import os
 import posixpath
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload import retail
+from lakeload.functions import rules as R
+from lakeload.functions.time import instant_seconds_between, utc_date
 from lakeload.operators.lineage import add_lineage
 from lakeload.sources import files
 
@@ -50,7 +51,10 @@ EVENT_COLUMNS = retail.columns("stream_events")
 EVENT_SCHEMA = retail.ddl("stream_events")
 REDELIVERY_HORIZON = _dt.timedelta(minutes=10)
 BATCH = "batch_id"
-REPLACES = "replaces"
+DAY = "event_day"
+#: Of a first delivery that replaces one from an earlier batch: that one's offset and day.
+REPLACED = ("replaced_offset", "replaced_day")
+FIRSTS_SCHEMA = f"{EVENT_SCHEMA}, replaced_offset bigint, replaced_day date, event_day date, batch_id int"
 
 ADDED = "order_item_added"
 REMOVED = "order_item_removed"
@@ -100,12 +104,17 @@ def _batch_ids(spark: SparkSession, table: str) -> list[int]:
     return sorted(int(n[len(prefix):]) for n in _list_names(spark, table) if n.startswith(prefix) and n[len(prefix):].isdigit())
 
 
+def _mark(spark: SparkSession, path: str) -> None:
+    """Leave an empty file, unless it is there."""
+    fs, p = _fs(spark, path)
+    if not fs.exists(p):
+        fs.create(p, True).close()
+
+
 def _mark_arrivals(spark: SparkSession, table: str, batch_id: int, latest) -> None:
     """Leave an empty marker ``<batch>_<latest arrival in microseconds>`` for the horizon lookup."""
     micros = -1 if latest is None else int(latest.timestamp() * 1_000_000)
-    fs, p = _fs(spark, f"{table}/_arrivals/{batch_id}_{micros}")
-    if not fs.exists(p):
-        fs.create(p, True).close()
+    _mark(spark, f"{table}/_arrivals/{batch_id}_{micros}")
 
 
 def _batches_since(spark: SparkSession, table: str, before: int, threshold) -> list[int]:
@@ -123,21 +132,22 @@ def _batches_since(spark: SparkSession, table: str, before: int, threshold) -> l
     return [b for b in _batch_ids(spark, table) if b < before and (b not in latest or latest[b] >= cut)]
 
 
-def _write_batch(df: DataFrame, table: str, batch_id: int) -> DataFrame:
+def _write_batch(df: DataFrame, table: str, batch_id: int, by_day: str | None = None) -> DataFrame:
     """Write one batch's rows to ``table`` once; a replay finds them there and keeps them."""
     spark = df.sparkSession
     target = _batch_path(table, batch_id)
     if not files.path_exists(spark, target):
         staging = f"{table}/_staging/{batch_id}-{os.urandom(6).hex()}"
-        df.write.mode("errorifexists").parquet(staging)
+        files.write_table(df, staging, partition_by=[by_day] if by_day else None)
         files.replace_atomically(spark, staging, target)
-    return spark.read.parquet(target)
+    # Folders of days hold no file if there are no rows.
+    return spark.read.schema(df.schema).parquet(target)
 
 
 def first_deliveries(batch: DataFrame, earlier_firsts, horizon: _dt.timedelta = REDELIVERY_HORIZON, low=None) -> DataFrame:
     """The batch's first deliveries: smallest offset per event, and smaller than in earlier batches.
 
-    ``replaces`` tells those of events that an earlier batch had already.
+    Those of events that an earlier batch had already tell which delivery they replace.
 
     ``earlier_firsts`` is a frame of earlier first deliveries, or a function
     of the horizon's lower bound that returns one. ``low`` is the batch's
@@ -147,12 +157,14 @@ def first_deliveries(batch: DataFrame, earlier_firsts, horizon: _dt.timedelta =
     if low is None:
         low = batch.agg(F.min("arrival_ts")).first()[0]
     if low is None:
-        return firsts.withColumn(REPLACES, F.lit(False)).limit(0)
+        return firsts.select("*", F.lit(None).cast("bigint").alias(REPLACED[0]), F.lit(None).cast("date").alias(REPLACED[1])).limit(0)
     threshold = low - horizon
     earlier = earlier_firsts(threshold) if callable(earlier_firsts) else earlier_firsts
-    recent = earlier.where(F.col("arrival_ts") >= F.lit(threshold)).groupBy("event_id").agg(F.min("stream_offset").alias("__seen"))
-    fresh = firsts.join(recent, "event_id", "left").where(F.col("__seen").isNull() | (F.col("stream_offset") < F.col("__seen")))
-    return fresh.select(*EVENT_COLUMNS, F.col("__seen").isNotNull().alias(REPLACES))
+    recent = earlier.where(F.col("arrival_ts") >= F.lit(threshold)).groupBy("event_id").agg(
+        F.min(F.struct("stream_offset", utc_date(F.col("event_ts")).alias("day"))).alias("__seen")
+    )
+    fresh = firsts.join(recent, "event_id", "left").where(F.col("__seen").isNull() | (F.col("stream_offset") < F.col("__seen.stream_offset")))
+    return fresh.select(*EVENT_COLUMNS, F.col("__seen.stream_offset").alias(REPLACED[0]), F.col("__seen.day").alias(REPLACED[1]))
 
 
 def first_delivery_rows(events: DataFrame) -> DataFrame:
@@ -161,88 +173,6 @@ def first_delivery_rows(events: DataFrame) -> DataFrame:
     return best.select("__e.*")
 
 
-def _is_null_safe_equal(keys) -> Column:
-    cond = F.lit(True)
-    for k in keys:
-        cond = cond & F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}"))
-    return cond
-
-
-def _latest(state: DataFrame, keys) -> DataFrame:
-    """Latest row per key of an update-mode table (rows carry ``batch_id``)."""
-    others = [c for c in state.columns if c not in keys and c != BATCH]
-    best = state.groupBy(*keys).agg(F.max_by(F.struct(*others), F.col(BATCH)).alias("__r"))
-    return best.select(*keys, *[F.col("__r")[c].alias(c) for c in others])
-
-
-def _compactions(spark: SparkSession, table: str) -> list[int]:
-    prefix = "upto="
-    return sorted(int(n[len(prefix):]) for n in _list_names(spark, f"{table}/_compacted") if n.startswith(prefix))
-
-
-def _state_rows(spark: SparkSession, table: str, before: int | None, schema: str | None) -> DataFrame:
-    """Rows of an update-mode table from batches before ``before`` (all when None), with ``batch_id``.
-
-    Reads the newest compacted snapshot below ``before`` plus the batches after it.
-    """
-    comps = [c for c in _compactions(spark, table) if before is None or c < before]
-    base = comps[-1] if comps else -1
-    ids = [b for b in _batch_ids(spark, table) if b > base and (before is None or b < before)]
-    frames = []
-    if comps:
-        frames.append(spark.read.parquet(f"{table}/_compacted/upto={base}"))
-    if ids:
-        frames.append(spark.read.option("basePath", table).parquet(*[_batch_path(table, b) for b in ids]))
-    if not frames:
-        if schema is None:
-            raise ValueError(f"no state rows under {table}")
-        return spark.createDataFrame([], f"{schema}, {BATCH} int")
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f.select(*out.columns))
-    return out
-
-
-def _compact(spark: SparkSession, table: str, upto: int, keys) -> None:
-    """Write the latest row per key over batches up to ``upto`` as one compacted snapshot."""
-    target = f"{table}/_compacted/upto={upto}"
-    if files.path_exists(spark, target):
-        return
-    rows = _state_rows(spark, table, upto + 1, None)
-    latest = _latest(rows, keys).withColumn(BATCH, F.lit(upto))
-    staging = f"{table}/_staging/compact-{upto}-{os.urandom(6).hex()}"
-    latest.write.mode("errorifexists").parquet(staging)
-    files.replace_atomically(spark, staging, target)
-
-
-def _upsert_totals(delta: DataFrame, table: str, batch_id: int, keys, combine, compact_every: int = 0) -> None:
-    """Write the new totals of the keys in ``delta`` as batch ``batch_id`` of an update-mode table.
-
-    ``combine`` maps each total column to how a previous value and a delta
-    value combine (``sum``, ``max`` or ``or``). Previous totals are looked up
-    for the touched keys only, with null-safe key equality.
-    """
-    spark = delta.sparkSession
-    if not files.path_exists(spark, _batch_path(table, batch_id)):
-        schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in delta.schema.fields)
-        earlier = _state_rows(spark, table, batch_id, schema)
-        touched = earlier.alias("a").join(delta.select(*keys).alias("b"), _is_null_safe_equal(keys), "left_semi")
-        previous = _latest(touched, keys)
-        both = delta.unionByName(previous.select(*delta.columns))
-        agg = []
-        for column, how in combine.items():
-            if how == "sum":
-                agg.append(F.sum(column).alias(column))
-            elif how == "max":
-                agg.append(F.max(column).alias(column))
-            else:
-                agg.append(F.bool_or(column).alias(column))
-        totals = both.groupBy(*keys).agg(*agg).select(*delta.columns)
-        _write_batch(totals, table, batch_id)
-    if compact_every and (batch_id + 1) % compact_every == 0:
-        _compact(spark, table, batch_id, keys)
-
-
 def window_deltas(firsts: DataFrame) -> DataFrame:
     """Per store and hourly event-time window: added and removed events and net quantity."""
     items = firsts.where(F.col("event_type").isin(ADDED, REMOVED))
@@ -263,19 +193,13 @@ def window_deltas(firsts: DataFrame) -> DataFrame:
     )
 
 
-WINDOW_SCHEMA = (
-    "store_id string, window_start timestamp, window_end timestamp, added_events bigint, removed_events bigint, net_quantity bigint"
-)
-WINDOW_COMBINE = {"window_end": "max", "added_events": "sum", "removed_events": "sum", "net_quantity": "sum"}
-
-
-def basket_deltas(firsts: DataFrame) -> DataFrame:
-    """Per order: item events added and removed, net quantity and value, checkout, last event time."""
+def basket_deltas(firsts: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:
+    """Per order, and the columns ``by``: item events added and removed, net quantity and value, checkout, last event time."""
     added = F.col("event_type") == F.lit(ADDED)
     removed = F.col("event_type") == F.lit(REMOVED)
     sign = F.when(added, F.lit(1)).when(removed, F.lit(-1))
     value = (F.col("quantity").cast("decimal(10,0)") * F.col("unit_price")) * sign
-    return firsts.groupBy("order_id").agg(
+    return firsts.groupBy("order_id", *by).agg(
         F.count_if(added).alias("items_added"),
         F.count_if(removed).alias("items_removed"),
         F.coalesce(F.sum((F.col("quantity") * sign).cast("bigint")), F.lit(0)).cast("bigint").alias("net_quantity"),
@@ -285,32 +209,69 @@ def basket_deltas(firsts: DataFrame) -> DataFrame:
     )
 
 
-BASKET_SCHEMA = (
-    "order_id string, items_added bigint, items_removed bigint, net_quantity bigint, net_value decimal(38,2), "
-    "checked_out boolean, last_event_ts timestamp"
-)
-BASKET_COMBINE = {
-    "items_added": "sum",
-    "items_removed": "sum",
-    "net_quantity": "sum",
-    "net_value": "sum",
-    "checked_out": "or",
-    "last_event_ts": "max",
+def basket_totals(parts: DataFrame) -> DataFrame:
+    """Whole baskets from parts of them, such as those of single days."""
+    sums = {"items_added": "bigint", "items_removed": "bigint", "net_quantity": "bigint", "net_value": "decimal(38,2)"}
+    return parts.groupBy("order_id").agg(
+        *[F.sum(c).cast(kind).alias(c) for c, kind in sums.items()],
+        F.bool_or("checked_out").alias("checked_out"),
+        F.max("last_event_ts").alias("last_event_ts"),
+    )
+
+
+def daily_activity(firsts: DataFrame) -> DataFrame:
+    """Per store and UTC day: item events, net units and value, and how many events came over 10 minutes, an hour and a day late."""
+    sign = F.when(F.col("event_type") == ADDED, 1).otherwise(-1)
+    delay = instant_seconds_between(F.col("event_ts"), F.col("arrival_ts"))
+    value = F.col("quantity").cast("decimal(10,0)") * F.col("unit_price") * sign
+    items = firsts.where(F.col("event_type").isin(ADDED, REMOVED))
+    return items.groupBy("store_id", utc_date(F.col("event_ts")).alias(DAY)).agg(
+        F.count(F.lit(1)).alias("item_events"),
+        F.coalesce(F.sum((F.col("quantity") * sign).cast("bigint")), F.lit(0)).cast("bigint").alias("net_units"),
+        F.coalesce(F.sum(value), F.lit(0)).cast("decimal(38,2)").alias("net_value"),
+        *[F.count_if(delay > seconds).alias(name) for name, seconds in (("late_10m", 600), ("late_1h", 3600), ("late_1d", 86400))],
+    )
+
+
+def _item_rule(name: str, holds: str) -> R.Rule:
+    """A rule for item events only; a missing value breaks it."""
+    return R.Rule(name, f"event_type IN ('{ADDED}', '{REMOVED}') AND NOT coalesce({holds}, false)")
+
+
+#: What a clean event must keep. Ids are not looked up, and late events are as good as others.
+EVENT_RULES = [
+    *[R.not_null(c) for c in ("order_id", "customer_id", "store_id", "currency_code")],
+    R.fixed_text("currency_code", retail.HOME_CURRENCY, "currency_code_home"),
+    R.allowed("event_type", (ADDED, REMOVED, CHECKOUT)),
+    _item_rule("product_id_of_item", "product_id IS NOT NULL"),
+    _item_rule("quantity_of_item", "quantity > 0"),
+    _item_rule("unit_price_of_item", "unit_price >= 0"),
+]
+
+#: Tables of totals by day: what makes them from first deliveries, and the day that each row belongs to.
+DAY_TOTALS = {
+    "windows": (window_deltas, lambda: utc_date(F.col("window_start"))),
+    "baskets": (lambda firsts: basket_deltas(firsts.withColumn(DAY, utc_date(F.col("event_ts"))), (DAY,)), lambda: F.col(DAY)),
+    "activity": (daily_activity, lambda: F.col(DAY)),
 }
+#: Names the folders of single days.
+OF_DAY = "of_day"
 
 
 class EventStreamJob:
-    """Tables fed by the event stream under ``out``: ``bronze``, ``firsts``, ``windows``, ``baskets``."""
+    """Tables fed by the event stream under ``out``: ``bronze``, ``firsts``, ``clean`` and ``quarantine``, and totals by day.
+
+    The totals are ``windows``, ``baskets`` and ``activity``. Each table is kept only if it is asked for.
+    """
 
     def __init__(self, out: str, bronze: bool = False, dedup: bool = False, windows: bool = False, baskets: bool = False,
-                 horizon: _dt.timedelta = REDELIVERY_HORIZON, compact_every: int = 50):
+                 activity: bool = False, clean: bool = False, horizon: _dt.timedelta = REDELIVERY_HORIZON):
         self.out = out.rstrip("/")
         self.bronze = bronze
-        self.dedup = dedup or windows or baskets
-        self.windows = windows
-        self.baskets = baskets
+        self.clean = clean
+        self.totals = [name for name, kept in (("windows", windows), ("baskets", baskets), ("activity", activity)) if kept]
+        self.dedup = dedup or clean or bool(self.totals)
         self.horizon = horizon
-        self.compact_every = compact_every
 
     def table(self, name: str) -> str:
         return f"{self.out}/{name}"
@@ -332,23 +293,49 @@ class EventStreamJob:
             return
         firsts_table = self.table("firsts")
         if files.path_exists(spark, _batch_path(firsts_table, batch_id)):
-            firsts = spark.read.parquet(_batch_path(firsts_table, batch_id))
+            firsts = spark.read.schema(FIRSTS_SCHEMA).parquet(_batch_path(firsts_table, batch_id))
         else:
 
             def earlier(threshold):
-                ids = _batches_since(spark, firsts_table, batch_id, threshold)
-                if not ids:
-                    return spark.createDataFrame([], EVENT_SCHEMA)
-                return spark.read.schema(EVENT_SCHEMA).parquet(*[_batch_path(firsts_table, b) for b in ids])
+                return self._firsts(spark, _batches_since(spark, firsts_table, batch_id, threshold)).select(*EVENT_COLUMNS)
 
             span = batch.agg(F.min("arrival_ts").alias("lo"), F.max("arrival_ts").alias("hi")).first()
-            firsts = _write_batch(first_deliveries(batch, earlier, self.horizon, span["lo"]), firsts_table, batch_id)
+            new = first_deliveries(batch, earlier, self.horizon, span["lo"])
+            firsts = _write_batch(new.withColumn(DAY, utc_date(F.col("event_ts"))), firsts_table, batch_id, by_day=DAY)
             _mark_arrivals(spark, firsts_table, batch_id, span["hi"])
-        firsts = firsts.where(~F.col(REPLACES))
-        if self.windows:
-            _upsert_totals(window_deltas(firsts), self.table("windows"), batch_id, ["store_id", "window_start"], WINDOW_COMBINE, self.compact_every)
-        if self.baskets:
-            _upsert_totals(basket_deltas(firsts), self.table("baskets"), batch_id, ["order_id"], BASKET_COMBINE, self.compact_every)
+        if self.clean:
+            checked = firsts.select(*EVENT_COLUMNS, R.failed_rule_names(EVENT_RULES).alias("failed_rules"))
+            _write_batch(checked.where(F.size("failed_rules") == 0).select(*EVENT_COLUMNS), self.table("clean"), batch_id)
+            _write_batch(checked.where(F.size("failed_rules") > 0), self.table("quarantine"), batch_id)
+        if self.totals:
+            # A day or so in a steady stream; one value per day that the batch touches.
+            days = firsts.select(F.explode(F.array(DAY, REPLACED[1])).alias("day")).where("day is not null").distinct()
+            touched = sorted(r["day"] for r in days.collect())
+            for name in self.totals:
+                self._restate(spark, name, touched, batch_id)
+
+    def _firsts(self, spark: SparkSession, batch_ids: list[int] | None = None) -> DataFrame:
+        """First deliveries of some batches, or of all."""
+        table = self.table("firsts")
+        paths = [_batch_path(table, b) for b in (_batch_ids(spark, table) if batch_ids is None else batch_ids)]
+        if not paths:
+            return spark.createDataFrame([], FIRSTS_SCHEMA)
+        return spark.read.schema(FIRSTS_SCHEMA).option("basePath", table).parquet(*paths)
+
+    def _without_replaced(self, events: DataFrame, firsts: DataFrame) -> DataFrame:
+        """``events`` but for those deliveries that a later batch replaced."""
+        replaced = firsts.where(F.col(REPLACED[0]).isNotNull()).select("event_id", F.col(REPLACED[0]).alias("stream_offset"))
+        return events.join(replaced, ["event_id", "stream_offset"], "left_anti").select(*events.columns)
+
+    def _restate(self, spark: SparkSession, name: str, days: list[_dt.date], batch_id: int) -> None:
+        """Make the totals of some days anew, as of this batch."""
+        make, day = DAY_TOTALS[name]
+        firsts = self._firsts(spark, [b for b in _batch_ids(spark, self.table("firsts")) if b <= batch_id])
+        of_days = self._without_replaced(firsts.where(F.col(DAY).isin(days)), firsts)
+        _write_batch(make(of_days.select(*EVENT_COLUMNS)).withColumn(OF_DAY, day()), self.table(name), batch_id, by_day=OF_DAY)
+        # A day can lose all its events, so its folder alone does not tell that it was made anew.
+        for each in days:
+            _mark(spark, f"{self.table(name)}/_days/{each}_{batch_id}")
 
     def run(self, stream: DataFrame, checkpoint: str | None = None) -> None:
         """Drain everything available now, then stop; a later run resumes from the checkpoint."""
@@ -367,16 +354,40 @@ class EventStreamJob:
             return None
         return spark.read.option("basePath", path).parquet(path)
 
+    def _totals(self, name: str) -> DataFrame:
+        """The newest version of every day."""
+        spark = SparkSession.getActiveSession()
+        table = self.table(name)
+        newest: dict[str, int] = {}
+        for mark in _list_names(spark, f"{table}/_days"):
+            day, _, batch_id = mark.partition("_")
+            newest[day] = max(int(batch_id), newest.get(day, 0))
+        held = {b: set(_list_names(spark, _batch_path(table, b))) for b in set(newest.values())}
+        paths = [f"{_batch_path(table, b)}/{OF_DAY}={day}" for day, b in sorted(newest.items()) if f"{OF_DAY}={day}" in held[b]]
+        if not paths:
+            return DAY_TOTALS[name][0](spark.createDataFrame([], EVENT_SCHEMA))
+        return spark.read.parquet(*paths)
+
     def bronze_table(self) -> DataFrame:
         return self.read("bronze").drop(BATCH)
 
     def dedup_table(self) -> DataFrame:
-        return first_delivery_rows(self.read("firsts"))
+        return first_delivery_rows(self._firsts(SparkSession.getActiveSession()))
+
+    def clean_table(self) -> DataFrame:
+        """Valid first deliveries."""
+        return self._without_replaced(self.read("clean").select(*EVENT_COLUMNS), self._firsts(SparkSession.getActiveSession()))
+
+    def quarantine_table(self) -> DataFrame:
+        """First deliveries that break a rule, with the names of ``failed_rules``."""
+        kept = self.read("quarantine").select(*EVENT_COLUMNS, "failed_rules")
+        return self._without_replaced(kept, self._firsts(SparkSession.getActiveSession()))
 
     def window_table(self) -> DataFrame:
-        spark = SparkSession.getActiveSession()
-        return _latest(_state_rows(spark, self.table("windows"), None, WINDOW_SCHEMA), ["store_id", "window_start"])
+        return self._totals("windows")
 
     def basket_table(self) -> DataFrame:
-        spark = SparkSession.getActiveSession()
-        return _latest(_state_rows(spark, self.table("baskets"), None, BASKET_SCHEMA), ["order_id"])
+        return basket_totals(self._totals("baskets"))
+
+    def activity_table(self) -> DataFrame:
+        return self._totals("activity")

@@ -50,6 +50,8 @@ JOBS = {
     "incremental_orders_extract": changes.incremental_orders_extract,
     "stream_lateness_profile": streams.stream_lateness_profile,
     "stream_duplicate_deliveries": streams.stream_duplicate_deliveries,
+    "silver_stream_events": streams.silver_stream_events,
+    "stream_store_daily_activity": streams.stream_store_daily_activity,
     "stream_events_dedup": streams.stream_events_dedup,
     "stream_events_enriched": streams.stream_events_enriched,
     "stream_basket_totals": streams.stream_basket_totals,

@@ -8,7 +8,6 @@ import pyspark.sql.functions as F
 from helpers import multiset
 from lakeload import retail
 from lakeload.plans import streams
-from lakeload.sources import files
 from lakeload.streaming.events import EventStreamJob, read_event_stream
 
 T0 = dt.datetime(2026, 9, 1, 8, 0, tzinfo=dt.timezone.utc)
@@ -44,7 +43,7 @@ def write_files(spark, folder):
 def run_in_steps(spark, scratch, **tables):
     src = f"{scratch}/src"
     parts = write_files(spark, f"{scratch}/staged")
-    job = EventStreamJob(f"{scratch}/out", compact_every=2, **tables)
+    job = EventStreamJob(f"{scratch}/out", **tables)
     ck = f"{scratch}/checkpoint"
     import shutil
 
@@ -87,9 +86,6 @@ def test_dedup_windows_and_baskets_match_batch_computation(spark, scratch):
     assert baskets["O1"]["checked_out"] is True
     assert baskets["O2"]["net_quantity"] == 3 and baskets["O2"]["net_value"] == Decimal("7.50")
     assert baskets["O2"]["checked_out"] is False
-    # Two batches were compacted; the current tables read the compaction plus later batches.
-    assert files.path_exists(spark, f"{scratch}/out/baskets/_compacted/upto=1")
-    assert files.path_exists(spark, f"{scratch}/out/windows/_compacted/upto=1")
 
 
 class CrashOnce(EventStreamJob):
@@ -99,9 +95,9 @@ class CrashOnce(EventStreamJob):
 
     def _process(self, batch, batch_id):
         if batch_id == 1 and not CrashOnce.crashed:
-            self.windows, saved = False, self.windows
+            self.totals, saved = [], self.totals
             super()._process(batch, batch_id)
-            self.windows = saved
+            self.totals = saved
             CrashOnce.crashed = True
             raise RuntimeError("simulated executor loss")
         super()._process(batch, batch_id)
@@ -114,7 +110,7 @@ def test_restart_after_a_crash_mid_batch_counts_every_event_once(spark, scratch)
     src = f"{scratch}/src"
     for part in parts:
         shutil.copytree(part, f"{src}/{part.rsplit('/', 1)[1]}")
-    job = CrashOnce(f"{scratch}/out", windows=True, bronze=True, compact_every=0)
+    job = CrashOnce(f"{scratch}/out", windows=True, bronze=True)
     ck = f"{scratch}/checkpoint"
     try:
         job.run(read_event_stream(spark, src, files_per_batch=1), ck)
@@ -165,7 +161,7 @@ def test_random_delivery_sequences_match_batch_totals(spark, scratch):
         part = glob.glob(f"{scratch}/staged/p{n}/*.parquet")[0]
         shutil.copy(part, f"{src}/chunk-{n}.parquet")
         os.utime(f"{src}/chunk-{n}.parquet", (1_700_000_000 + n * 60, 1_700_000_000 + n * 60))
-    job = EventStreamJob(f"{scratch}/out", windows=True, baskets=True, compact_every=2)
+    job = EventStreamJob(f"{scratch}/out", windows=True, baskets=True)
     job.run(read_event_stream(spark, src, files_per_batch=1), f"{scratch}/checkpoint")
     all_rows = spark.createDataFrame(rows, retail.ddl("stream_events"))
     firsts = streams.first_delivery_rows(all_rows)
@@ -192,3 +188,32 @@ def test_old_files_and_files_out_of_order_lose_nothing(spark, scratch):
     assert sorted(r["stream_offset"] for r in job.bronze_table().collect()) == [1, 2, 3]
     assert sorted((r["event_id"], r["stream_offset"]) for r in job.dedup_table().collect()) == [("E1", 1), ("E2", 3)]
     assert sum(r["added_events"] for r in job.window_table().collect()) == 2
+
+
+def test_a_redelivery_that_is_read_first_leaves_no_trace(spark, scratch):
+    """Made-up deliveries of one event: the later one is read first and has another day, order, store and quantity."""
+    import glob
+    import os
+    import shutil
+
+    from lakeload.streaming.events import basket_deltas, daily_activity, window_deltas
+
+    first = event("E1", 1, "order_item_added", 0, 1, order="O1", store="S1", qty=2)
+    again = event("E1", 9, "order_item_added", 24 * 60, 1, order="O2", store="S2", qty=0)
+    again = again[:4] + (first[4] + dt.timedelta(seconds=90),) + again[5:]
+    other = event("E2", 12, "order_item_removed", 3, 100_000, order="O3", store=None, qty=None)
+    os.makedirs(f"{scratch}/src")
+    for n, row in enumerate([again, first, other]):
+        spark.createDataFrame([row], retail.ddl("stream_events")).coalesce(1).write.parquet(f"{scratch}/staged/{n}")
+        shutil.copy(glob.glob(f"{scratch}/staged/{n}/*.parquet")[0], f"{scratch}/src/{n}.parquet")
+        os.utime(f"{scratch}/src/{n}.parquet", (1_700_000_000 + n, 1_700_000_000 + n))
+    job = EventStreamJob(f"{scratch}/out", windows=True, baskets=True, activity=True, clean=True)
+    for _ in range(2):
+        job.run(read_event_stream(spark, f"{scratch}/src", files_per_batch=1))
+    firsts = spark.createDataFrame([first, other], retail.ddl("stream_events"))
+    assert multiset(job.dedup_table().collect()) == multiset(firsts.collect())
+    assert multiset(job.window_table().collect()) == multiset(window_deltas(firsts).collect())
+    assert multiset(job.basket_table().collect()) == multiset(basket_deltas(firsts).collect())
+    assert multiset(job.activity_table().collect()) == multiset(daily_activity(firsts).collect())
+    assert [r.stream_offset for r in job.clean_table().collect()] == [1]
+    assert {r.stream_offset: r.failed_rules for r in job.quarantine_table().collect()} == {12: ["quantity_of_item", "store_id_not_null"]}
