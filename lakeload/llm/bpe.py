@@ -152,8 +152,8 @@ class Codec:
         return " ".join(map(self.names.__getitem__, np.frombuffer(ids, dtype="<u4").tolist()))
 
 
-def encoded_documents(documents: DataFrame, vocabulary: str) -> DataFrame:
-    """``(doc_id, n_tokens, ids, decoded)`` of every document's whole ``text``.
+def encoded_documents(documents: DataFrame, vocabulary: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """``(doc_id, n_tokens, ids, decoded)`` of every document's whole ``text``, after the columns to ``keep``.
 
     ``vocabulary`` is a tokenizer file's content. ``ids`` is binary: little-endian
     unsigned 32-bit integers, equal to the tokenizer's own encoding without
@@ -161,7 +161,8 @@ def encoded_documents(documents: DataFrame, vocabulary: str) -> DataFrame:
     those tokens. ``decoded`` is the text decoded from the ids. A null text is
     encoded like an empty one, to no ids.
     """
-    rows = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    kept = [*keep, "doc_id"]
+    rows = documents.select(*kept, F.coalesce("text", F.lit("")).alias("text"))
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codec = Codec(vocabulary)
@@ -171,7 +172,7 @@ def encoded_documents(documents: DataFrame, vocabulary: str) -> DataFrame:
                 ids = codec.encode(texts)
                 yield pd.DataFrame(
                     {
-                        "doc_id": batch["doc_id"].iloc[at : at + len(texts)],
+                        **{c: batch[c].iloc[at : at + len(texts)] for c in kept},
                         "n_tokens": [len(x) // 4 for x in ids],
                         "ids": ids,
                         "decoded": [codec.decode(x) for x in ids],
@@ -179,8 +180,8 @@ def encoded_documents(documents: DataFrame, vocabulary: str) -> DataFrame:
                 )
                 at += len(texts)
 
-    kind = rows.schema["doc_id"].dataType.simpleString()
-    return rows.mapInPandas(run, f"doc_id {kind}, n_tokens long, ids binary, decoded string")
+    kinds = "".join(f"`{c}` {rows.schema[c].dataType.simpleString()}, " for c in kept)
+    return rows.mapInPandas(run, f"{kinds}n_tokens long, ids binary, decoded string")
 
 
 def document_encodings(spark: SparkSession, root: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -24,3 +24,15 @@ def test_labels_of_toxic_documents_only_drop_nothing(spark, scratch):
     spark.range(20).selectExpr("id AS doc_id", "1 AS toxic").write.parquet(f"{scratch}/labels.parquet")
     docs = spark.range(40).selectExpr("id AS doc_id", "concat('plain words ', id) AS text")
     assert corpus_pipeline.drop_toxic(spark, docs, scratch).count() == 40
+
+
+def test_training_order_survives_storage(spark, scratch):
+    root = data_dir("0.001")
+    docs = spark.read.parquet(f"{root}/documents.parquet").select("doc_id", "text", "source")
+    mixed = corpus_pipeline.mix_sources(spark, docs, root)
+    in_order = [r.doc_id for r in mixed.collect()]
+    mixed.repartitionByRange(5, F.monotonically_increasing_id()).sortWithinPartitions(F.monotonically_increasing_id()).write.parquet(f"{scratch}/mixed")
+    encoded = corpus_pipeline.encode(spark, spark.read.parquet(f"{scratch}/mixed"), root)
+    encoded.repartition(3).write.parquet(f"{scratch}/encoded")
+    stored = spark.read.parquet(f"{scratch}/encoded").orderBy("position")
+    assert [r.doc_id for r in stored.collect()] == in_order
