@@ -8,7 +8,8 @@ the next stage reads it.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload.llm.bpe import encoded_documents
@@ -47,9 +48,27 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return training_order(docs)
 
 
+def stored_position(docs: DataFrame) -> Column:
+    """A number that ascends in the order in which the rows of ``docs`` were written.
+
+    Spark numbers the files that it writes, and reads them in any order. Rows that
+    come from no file are numbered as they stand.
+    """
+    try:
+        docs.select("_metadata.row_index")
+    except AnalysisException:
+        return F.monotonically_increasing_id()
+    file = F.regexp_extract("_metadata.file_name", r"^part-(\d+)", 1).try_cast("long")
+    return F.shiftleft(F.coalesce(file, F.lit(0)), 36) + F.col("_metadata.row_index")
+
+
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Token ids and the text decoded from them, with the vocabulary in the folder TOKENIZER_DIR."""
-    return encoded_documents(docs, read_vocabulary(None, "word_bpe_49k.json"))
+    """Token ids and the text decoded from them, with the vocabulary in the folder TOKENIZER_DIR.
+
+    ``position`` ascends in training order.
+    """
+    placed = docs.select(stored_position(docs).alias("position"), "doc_id", "text")
+    return encoded_documents(placed, read_vocabulary(None, "word_bpe_49k.json"), keep=("position",))
 
 
 STAGES = [
@@ -62,7 +81,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the raw documents; each result is stored in the cluster's shared folder."""
+    """Apply all stages to the raw documents; each result is stored in the cluster's shared folder.
+
+    Order the corpus by ``position`` to read it in training order.
+    """
     folder = run_dir(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for number, (_, stage) in enumerate(STAGES):
