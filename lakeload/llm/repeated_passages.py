@@ -120,8 +120,37 @@ class Segmenter:
         return piece, first - begins[piece], starts, grams[places], self.contents(grams, first, starts)
 
 
+def _earliest(doc_id: np.ndarray, first: np.ndarray, starts: np.ndarray, anchor: np.ndarray, content: np.ndarray) -> pd.DataFrame:
+    """Of segments equal in ``anchor`` and ``content`` the earliest, and ranges of all others without their hashes."""
+    order = np.lexsort((first, doc_id, content, anchor))
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (np.diff(anchor[order]) != 0) | (np.diff(content[order]) != 0)
+    earliest, others = order[new], order[~new]
+    others = others[np.lexsort((first[others], doc_id[others]))]
+    ends = first[others] + starts[others]
+    edge = np.ones(len(others), dtype=bool)
+    edge[1:] = (np.diff(doc_id[others]) != 0) | (first[others][1:] != ends[:-1])
+    edges = np.flatnonzero(edge)
+    last = np.append(edges[1:], len(others))[: len(edges)] - 1
+    shown = np.concatenate([earliest, others[edges]])
+    # Numbers beside nulls would turn into floats, which can't hold a hash.
+    nulls = np.arange(len(shown)) >= len(earliest)
+    return pd.DataFrame(
+        {
+            "doc_id": doc_id[shown],
+            "first": first[shown],
+            "starts": np.concatenate([starts[earliest], ends[last] - first[others[edges]]]),
+            "anchor": pd.arrays.IntegerArray(anchor[shown], nulls),
+            "content": pd.arrays.IntegerArray(content[shown], nulls.copy()),
+        }
+    )
+
+
 def text_segments(documents: DataFrame, width: int = WIDTH) -> DataFrame:
-    """The segments of each text: first string, number of strings, and hashes of the anchor and of all bytes."""
+    """The segments of each text: first string, number of strings, and hashes of the anchor and of all bytes.
+
+    Segments that stand earlier in the same batch of texts have no hashes, and neighbours among them are one row.
+    """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         segmenter = Segmenter(width)
@@ -145,7 +174,7 @@ def text_segments(documents: DataFrame, width: int = WIDTH) -> DataFrame:
                     found.append((ids[np.array(rows[some])[piece]], first + np.array(shifts[some])[piece], starts, anchor, content))
             if found:
                 doc_id, first, starts, anchor, content = map(np.concatenate, zip(*found, strict=True))
-                yield pd.DataFrame({"doc_id": doc_id, "first": first, "starts": starts, "anchor": anchor.view(np.int64), "content": content.view(np.int64)})
+                yield _earliest(doc_id, first, starts, anchor.view(np.int64), content.view(np.int64))
 
     return documents.select("doc_id", "text").where(F.octet_length("text") >= width).mapInPandas(cut, SEGMENTS)
 
@@ -227,23 +256,6 @@ def _sorted_buckets(parts: DataFrame, width: int) -> DataFrame:
     return parts.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(search, "doc_id long, first long, starts int")
 
 
-def _first_singles(doc_id: np.ndarray, first: np.ndarray, anchor: np.ndarray, window: np.ndarray) -> pd.DataFrame:
-    """Of equal strings the earliest, and ranges of all others without their hashes."""
-    order = np.lexsort((first, doc_id, window, anchor))
-    new = np.ones(len(order), dtype=bool)
-    new[1:] = (np.diff(anchor[order]) != 0) | (np.diff(window[order]) != 0)
-    earliest, others = order[new], order[~new]
-    others = others[np.lexsort((first[others], doc_id[others]))]
-    edges = np.flatnonzero(np.r_[True, (np.diff(doc_id[others]) != 0) | (np.diff(first[others]) != 1)][: len(others)])
-    starts = np.diff(np.r_[edges, len(others)])
-    known = pd.DataFrame({"doc_id": doc_id[earliest], "first": first[earliest], "starts": 1, "anchor": anchor[earliest]})
-    # Numbers beside nulls would turn into floats, which can't hold a hash.
-    known["window"] = pd.array(window[earliest], dtype="Int64")
-    later = pd.DataFrame({"doc_id": doc_id[others[edges]], "first": first[others[edges]], "starts": starts, "anchor": anchor[others[edges]]})
-    later["window"] = pd.array([None] * len(later), dtype="Int64")
-    return pd.concat([known, later]).assign(part=None)
-
-
 def _parts(texts: DataFrame, segments: DataFrame, width: int) -> DataFrame:
     """The bytes of ``segments``. Those of crowded anchors are single strings instead, known by a hash.
 
@@ -264,13 +276,13 @@ def _parts(texts: DataFrame, segments: DataFrame, width: int) -> DataFrame:
                     if mark["crowded"]:
                         inside = np.arange(starts)
                         windows = segmenter.contents(segmenter.grams(part + bytes(8)), inside, 1).view(np.int64)
-                        singles.append((np.full(starts, doc_id), first + inside, np.full(starts, anchor), windows))
+                        singles.append((np.full(starts, doc_id), first + inside, np.ones(starts, dtype=np.int64), np.full(starts, anchor), windows))
                     else:
                         parts.append((doc_id, first, starts, anchor, None, part))
             if parts:
                 yield pd.DataFrame(parts, columns=["doc_id", "first", "starts", "anchor", "window", "part"]).astype({"window": "Int64"})
             if singles:
-                yield _first_singles(*map(np.concatenate, zip(*singles, strict=True)))
+                yield _earliest(*map(np.concatenate, zip(*singles, strict=True))).rename(columns={"content": "window"}).assign(part=None)
 
     marks = segments.groupBy("doc_id").agg(F.collect_list(F.struct("first", "starts", "anchor", "crowded")).alias("marks"))
     # A left join, like the one that cuts the texts in the end: Spark then shuffles the texts once for both.
@@ -290,7 +302,7 @@ def _with_origin(rows: DataFrame, keys: list[str]) -> DataFrame:
 def _shared_segments(documents: DataFrame, width: int) -> DataFrame:
     """Segments whose anchor stands more than once: whether an equal one stands ``later``, and if their anchor is ``crowded``."""
     spark = documents.sparkSession
-    segments = text_segments(documents, width)
+    segments = text_segments(documents, width).where("anchor is not null")
     folder = run_dir(spark, "repeated_passages")
     # Stored, so that Spark can split a frequent anchor's segments over tasks when it joins them.
     segments.groupBy("anchor").agg(F.count(F.lit(1)).alias("times")).where(F.col("times") > 1).write.parquet(f"{folder}/anchors")
@@ -319,7 +331,8 @@ def repeated_strings(texts: DataFrame, width: int = WIDTH) -> DataFrame:
     single = _with_origin(parts.where("window is not null").select("doc_id", "first", "starts", "anchor", "window"), ["anchor", "window"])
     ranges = ["doc_id", "first", "starts"]
     return (
-        segments.where("later").select(*ranges)
+        text_segments(texts, width).where("anchor is null").select(*ranges)
+        .unionByName(segments.where("later").select(*ranges))
         .unionByName(parts.where("window is null and part is null").select(*ranges))
         .unionByName(_sorted_buckets(parts.where("part is not null"), width))
         .unionByName(single.where(_place() > F.col("origin")).select(*ranges))
