@@ -133,10 +133,15 @@ def required_fields_report(responses: DataFrame) -> DataFrame:
     )
 
 
-def date_range_filter(df: DataFrame, column: str, start: str, end: str) -> DataFrame:
-    """Rows with ``start <= column <= end`` (ISO dates compared as text, bounds inclusive)."""
-    check_date_range(start, end)
-    return df.where((F.col(column) >= F.lit(start)) & (F.col(column) <= F.lit(end)))
+def date_range_filter(df: DataFrame, column: str, start: str | Column, end: str | Column) -> DataFrame:
+    """Rows with ``start <= column <= end`` (ISO dates compared as text, bounds inclusive).
+
+    Bounds are dates, which must be in order, or columns of ``df``. A row whose own
+    bounds are reversed is left out.
+    """
+    if isinstance(start, str) and isinstance(end, str):
+        check_date_range(start, end)
+    return df.where(F.col(column).between(F.lit(start), F.lit(end)))
 
 
 def _number(c: Column) -> Column:
@@ -158,9 +163,9 @@ def coerce_measures(fallback: DataFrame, keep=()) -> DataFrame:
     )
 
 
-def run_windows(responses: DataFrame) -> DataFrame:
-    """Per fetch run: its date range, its request time and whether every response was usable."""
-    return with_daily(responses).groupBy("run_id").agg(
+def run_windows(parsed: DataFrame) -> DataFrame:
+    """Per fetch run of responses from ``with_daily``: its date range, request time and whether all were usable."""
+    return parsed.groupBy("run_id").agg(
         F.min("start_date").alias("start_date"),
         F.max("end_date").alias("end_date"),
         F.max("requested_at").alias("requested_at"),

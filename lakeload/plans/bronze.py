@@ -42,17 +42,20 @@ class BronzeSource:
     read: Callable[[], DataFrame]
 
 
-def retail_sources(spark: SparkSession, root: str, landing_root: str, database_reader=None) -> list[BronzeSource]:
+def retail_sources(spark: SparkSession, root: str, landing_root: str, database_reader=None,
+                   reference_reader=None) -> list[BronzeSource]:
     """The nine retail sources.
 
     ``database_reader(table)`` reads an operational table with its declared
-    types (e.g. :func:`lakeload.sources.jdbc.jdbc_scan`); by default the typed
-    extracts under ``root`` stand in for the database.
+    types (e.g. :func:`lakeload.sources.jdbc.jdbc_scan`), ``reference_reader(name)``
+    a reference file as text (e.g. :func:`reference_csv`). Tables without a reader
+    come from the extracts under ``root``.
     """
     db = database_reader or (lambda t: read_table(spark, root, t))
+    reference = reference_reader or (lambda t: read_table(spark, root, t))
     out = [BronzeSource(t, retail.SYSTEM_DATABASE, t, (lambda t=t: db(t))) for t in retail.OPERATIONAL]
     out += [
-        BronzeSource(t, retail.SYSTEM_FLAT_FILE, retail.FLAT_FILE_OBJECT.format(name=t), (lambda t=t: read_table(spark, root, t)))
+        BronzeSource(t, retail.SYSTEM_FLAT_FILE, retail.FLAT_FILE_OBJECT.format(name=t), (lambda t=t: reference(t)))
         for t in retail.REFERENCE_FILES
     ]
     out.append(
@@ -66,7 +69,24 @@ def retail_sources(spark: SparkSession, root: str, landing_root: str, database_r
     return out
 
 
+def reference_csv(spark: SparkSession, folder: str) -> Callable[[str], DataFrame]:
+    """A reader of the headed files ``<name>.csv`` in ``folder``, every column as text."""
+    return lambda name: files.csv_raw_scan(spark, f"{folder.rstrip('/')}/{name}.csv")
+
+
+def source_counts(spark: SparkSession, root: str, landing_root: str) -> dict[str, int]:
+    """Rows of each source, counted apart from any load: table rows under ``root`` and lines of the landing."""
+    tables = {t: read_table(spark, root, t) for t in [*retail.OPERATIONAL, *retail.REFERENCE_FILES]}
+    found = {r["table_name"]: r["row_count"] for r in counts.row_counts(tables).collect()}
+    landed = landing.landing_paths(spark, landing_root)
+    return found | {"weather": spark.read.text(landed).count() if landed else 0}
+
+
 MANIFEST_SCHEMA = "table_name string, source_system string, source_object string, row_count bigint, columns array<string>"
+SAVED_MANIFEST_SCHEMA = (
+    "generated_at_utc string, write_mode string, tables array<struct<table_name: string, source_system: string, "
+    "source_object: string, row_count: bigint, columns: array<string>, path: string>>"
+)
 
 
 def build(spark: SparkSession, sources: list[BronzeSource], bronze_root: str, fmt: str = "parquet",
@@ -76,7 +96,8 @@ def build(spark: SparkSession, sources: list[BronzeSource], bronze_root: str, fm
     Tables are written as concurrent Spark jobs (``concurrency`` at a time),
     all stamped with the same ingestion instant; each commits on its own.
     Returns the manifest frame and, per table, the path its previous snapshot
-    was moved to (None on a first run).
+    was moved to (None on a first run). The saved manifest also has each table's
+    path, relative to the folder that holds ``bronze_root``.
     """
     ingested_at = utc_now()
 
@@ -90,23 +111,74 @@ def build(spark: SparkSession, sources: list[BronzeSource], bronze_root: str, fm
     rows = [row for row, _ in written]
     previous = {row[0]: prev for row, prev in written}
     manifest = spark.createDataFrame(rows, MANIFEST_SCHEMA)
-    record = spark.createDataFrame(
-        [(ingested_at.isoformat(), "overwrite", rows)],
-        f"generated_at_utc string, write_mode string, tables array<struct<{MANIFEST_SCHEMA.replace(' string', ':string').replace(' bigint', ':bigint').replace(' array<string>', ':array<string>')}>>",
-    )
+    layer = bronze_root.rstrip("/").rpartition("/")[2]
+    placed = [(*row, f"{layer}/{row[0]}") for row in rows]
+    record = spark.createDataFrame([(ingested_at.isoformat(), "overwrite", placed)], SAVED_MANIFEST_SCHEMA)
     stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     record.coalesce(1).write.mode("errorifexists").json(f"{bronze_root}/_manifest/{stamp}")
     return manifest, previous
 
 
-def build_bronze(spark: SparkSession, root: str) -> DataFrame:
-    """Land the weather, then copy all nine sources into raw snapshots with lineage; returns the manifest."""
-    out = run_dir(spark, "bronze")
+def build_bronze(spark: SparkSession, root: str, database_reader=None, reference_reader=None,
+                 out: str | None = None) -> DataFrame:
+    """Land the weather, then copy all nine sources into raw snapshots with lineage; returns the manifest.
+
+    Readers as in :func:`retail_sources`. Tables go to ``<out>/bronze``, by default in a fresh folder.
+    """
+    out = out or run_dir(spark, "bronze")
     landing.land_weather(spark, root, f"{out}/landing/weather")
-    manifest, _ = build(spark, retail_sources(spark, root, f"{out}/landing/weather"), f"{out}/bronze")
+    sources = retail_sources(spark, root, f"{out}/landing/weather", database_reader, reference_reader)
+    manifest, _ = build(spark, sources, f"{out}/bronze")
     return manifest
 
 
+def read_manifest(spark: SparkSession, bronze_root: str) -> DataFrame:
+    """The tables that the latest saved manifest under ``bronze_root`` lists, one row each."""
+    saved = files.file_names(spark, f"{bronze_root}/_manifest")
+    if not saved:
+        raise ValueError(f"no manifest under {bronze_root}")
+    record = spark.read.schema(SAVED_MANIFEST_SCHEMA).json(f"{bronze_root}/_manifest/{saved[-1]}")
+    return record.select(F.inline("tables"))
+
+
+def audit_manifest(spark: SparkSession, out: str, fmt: str = "parquet") -> DataFrame:
+    """Compare the tables stored under ``out`` with the manifest in ``<out>/bronze``, without any source.
+
+    One row per listed table, with ``status`` ``missing`` (no such table), ``changed``
+    (other rows or columns, or columns in another order) or ``ok``. The report is
+    saved under ``<out>/audits``; pass it to :func:`require_unchanged` to fail the run.
+    """
+    frames = []
+    for listed in read_manifest(spark, f"{out}/bronze").collect():  # a row per table, not per record
+        path = f"{out}/{listed['path']}"
+        present = files.current_path(spark, path) is not None
+        table = files.read_snapshot(spark, path, fmt) if present else spark.createDataFrame([], "none int")
+        columns = table.columns if present else []
+        same = F.lit(columns == listed["columns"]) & (F.col("stored_rows") == listed["row_count"])
+        frames.append(
+            table.agg(F.count(F.lit(1)).alias("stored_rows")).select(
+                F.lit(listed["table_name"]).alias("table_name"),
+                F.lit(listed["source_system"]).alias("source_system"),
+                F.lit(listed["path"]).alias("path"),
+                F.lit(listed["row_count"]).cast("bigint").alias("listed_rows"),
+                "stored_rows",
+                F.lit(sorted(set(listed["columns"]) - set(columns))).cast("array<string>").alias("missing_columns"),
+                F.when(F.lit(not present), "missing").when(same, "ok").otherwise("changed").alias("status"),
+            )
+        )
+    report = counts.union_reports(frames)
+    saved = f"{out}/audits/{utc_now():%Y%m%dT%H%M%S%f}"
+    files.write_table(report.coalesce(1), saved, "json")
+    return spark.read.schema(report.schema).json(saved)
+
+
+def require_unchanged(report: DataFrame) -> None:
+    """Fail when a table of an audit report is lost or changed."""
+    bad = [f"{r['table_name']} ({r['status']})" for r in report.where(F.col("status") != "ok").collect()]
+    if bad:
+        raise ValueError(f"stored tables differ from their manifest: {', '.join(sorted(bad))}")
+
+
 def verify(spark: SparkSession, bronze_root: str, expected, fmt: str = "parquet") -> DataFrame:
     """``(table_name, expected, actual, metadata_nulls, passed)`` per expected table.
 
@@ -148,15 +220,17 @@ def require_passed(report: DataFrame) -> None:
         raise ValueError(f"raw snapshot verification failed for: {', '.join(sorted(failed))}")
 
 
-def verify_bronze(spark: SparkSession, root: str) -> DataFrame:
+def verify_bronze(spark: SparkSession, root: str, expected: dict[str, int] | None = None, database_reader=None,
+                  reference_reader=None) -> DataFrame:
     """Build the raw snapshots, read them back and verify counts and lineage.
 
-    The full report is saved before the run fails on any table that did not pass.
+    ``expected`` gives the rows of each table as the sources report them; by
+    default the extracts under ``root`` are counted, apart from the load. The full
+    report is saved before the run fails on any table that did not pass.
     """
     out = run_dir(spark, "bronze")
-    landing.land_weather(spark, root, f"{out}/landing/weather")
-    manifest, _ = build(spark, retail_sources(spark, root, f"{out}/landing/weather"), f"{out}/bronze")
-    expected = [(r["table_name"], r["row_count"]) for r in manifest.select("table_name", "row_count").collect()]
+    build_bronze(spark, root, database_reader, reference_reader, out)
+    expected = expected or source_counts(spark, root, f"{out}/landing/weather")
     report = verify(spark, f"{out}/bronze", expected)
     files.write_table(report.coalesce(1), f"{out}/verification", "json")
     saved = spark.read.schema(report.schema).json(f"{out}/verification")

@@ -9,14 +9,13 @@ present) before it is written, and its landing folder is swapped in atomically.
 
 from __future__ import annotations
 
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload import retail
 from lakeload.operators import weather
 from lakeload.operators.lineage import stamp_extraction, tag_source
-from lakeload.session import BROADCAST_ROW_LIMIT, read_table, run_dir
+from lakeload.session import read_table, run_dir, shared_dir
 from lakeload.sources import files, http
 
 # Fields of a landed observation record, as written to JSON Lines.
@@ -30,21 +29,14 @@ LANDED_COLUMNS = ["run_id"] + weather.OBSERVATION_COLUMNS + ["source"]
 def _fallback_for_runs(fallback: DataFrame, runs: DataFrame) -> DataFrame:
     """Fallback rows inside each run's date range (bounds inclusive, compared as ISO text).
 
-    The runs side holds one row per fallen-back run; it is broadcast for the
-    range join once its size is checked. Beyond the limit the ranges are
-    expanded to their dates and joined on equality instead.
+    Rows meet runs by month, so that the join has a key; a run whose range is
+    reversed or is no range of dates gets none.
     """
-    d = F.col("observed_date")
-    if runs.count() <= BROADCAST_ROW_LIMIT:
-        cond = (d >= F.col("__start")) & (d <= F.col("__end"))
-        return fallback.join(F.broadcast(runs), cond, "inner")
-    days = runs.select(
-        "run_id",
-        "__start",
-        "__end",
-        F.explode(F.sequence(F.to_date("__start"), F.to_date("__end"))).alias("__day"),
-    ).select("run_id", "__start", "__end", F.date_format("__day", "yyyy-MM-dd").alias("observed_date"))
-    return fallback.join(days, "observed_date", "inner")
+    first, last = (F.trunc(F.try_to_date(F.col(c), "yyyy-MM-dd"), "month") for c in ("__start", "__end"))
+    months = F.when(first <= last, F.sequence(first, last, F.expr("interval 1 month")))
+    by_month = runs.withColumn("__month", F.explode(months)).withColumn("__month", F.date_format("__month", "yyyy-MM"))
+    met = fallback.withColumn("__month", F.substring("observed_date", 1, 7)).join(by_month, "__month")
+    return weather.date_range_filter(met, "observed_date", F.col("__start"), F.col("__end"))
 
 
 MODES = ("auto", "api", "fallback")
@@ -58,17 +50,21 @@ def landed_rows(responses: DataFrame, fallback: DataFrame, mode: str = "auto", c
     never mixes sources. ``api``: every run must be usable, else the job
     fails. ``fallback``: every run takes the supplied sample. A run with no
     rows or with a repeated (store_id, observed_date) lands nothing.
+
+    Responses are read and parsed once, and rows made once: both are stored as
+    checkpoints in the shared folder for the steps that follow.
     """
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}")
-    runs = weather.run_windows(responses)
+    shared_dir(responses.sparkSession)
+    parsed = weather.with_daily(responses).drop("body", "error").checkpoint()
+    runs = weather.run_windows(parsed)
     if mode == "fallback":
         runs = runs.withColumn("api_ok", F.lit(False))
     elif mode == "api":
         failed = [r["run_id"] for r in runs.where(~F.col("api_ok")).select("run_id").collect()]
         if failed:
             raise ValueError(f"weather API responses unusable for runs: {sorted(failed)}")
-    parsed = weather.with_daily(responses)
     api_runs = runs.where("api_ok").select("run_id")
     api_rows = tag_source(
         weather.explode_daily(parsed.join(api_runs, "run_id", "left_semi"), ["run_id", "store_id"]).drop("day_index"),
@@ -78,7 +74,7 @@ def landed_rows(responses: DataFrame, fallback: DataFrame, mode: str = "auto", c
     in_range = _fallback_for_runs(fallback.distinct() if collapse_copies else fallback, fb_runs)
     fb_rows = in_range.select("run_id", *[c for c in retail.columns("weather_fallback") if c != "source"])
     fb_landed = tag_source(weather.coerce_measures(fb_rows, keep=["run_id"]), retail.FALLBACK_SOURCE)
-    rows = api_rows.select(*LANDED_COLUMNS).unionByName(fb_landed.select(*LANDED_COLUMNS))
+    rows = api_rows.select(*LANDED_COLUMNS).unionByName(fb_landed.select(*LANDED_COLUMNS)).checkpoint()
     per_key = rows.groupBy("run_id", "store_id", "observed_date").agg(F.count(F.lit(1)).alias("__n"))
     valid_runs = per_key.groupBy("run_id").agg(F.max("__n").alias("__max")).where(F.col("__max") == 1).select("run_id")
     return rows.join(valid_runs, "run_id", "left_semi")

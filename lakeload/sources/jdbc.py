@@ -17,7 +17,7 @@ def jdbc_scan(
     num_partitions: int | None = None,
     predicates: list[str] | None = None,
 ) -> DataFrame:
-    """Read a whole table.
+    """Read a whole table. Timestamps without a zone stay without one.
 
     Parallel reads: give a numeric, date or timestamp ``partition_column`` with
     bounds and ``num_partitions`` (range splits), or ``predicates``, one WHERE
@@ -26,6 +26,7 @@ def jdbc_scan(
     """
     props = dict(properties or {})
     props.setdefault("fetchsize", str(fetch_size))
+    props.setdefault("preferTimestampNTZ", "true")
     if predicates:
         return spark.read.jdbc(url, table, predicates=predicates, properties=props)
     reader = spark.read.format("jdbc").option("url", url).option("dbtable", table).options(**props)
@@ -40,8 +41,13 @@ def jdbc_scan(
 
 
 def hash_predicates(column: str, buckets: int) -> list[str]:
-    """WHERE clauses splitting a text key into ``buckets`` disjoint parts (PostgreSQL ``hashtext``)."""
-    return [f"abs(hashtext({column}::text)) % {buckets} = {i}" for i in range(buckets)]
+    """WHERE clauses that put each row into one of ``buckets`` parts by a text key (PostgreSQL ``hashtext``).
+
+    Rows without a key are in the first part.
+    """
+    # A bigint, since the absolute value of the least integer is none.
+    bucket = f"coalesce(abs(hashtext({column}::text)::bigint) % {buckets}, 0)"
+    return [f"{bucket} = {i}" for i in range(buckets)]
 
 
 def jdbc_write(df: DataFrame, url: str, table: str, properties: dict | None = None, mode: str = "append") -> None:
