@@ -20,9 +20,9 @@ CHUNK_QUERIES = 2048
 
 
 def is_finite(vector: Column) -> Column:
-    """Whether a vector has components, none of them null or non-finite."""
+    """Whether a vector is there and has no null or non-finite component."""
     usable = F.forall(vector, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
-    return vector.isNotNull() & (F.size(vector) > 0) & usable
+    return vector.isNotNull() & usable
 
 
 def matrix(vectors: pd.Series, dtype) -> np.ndarray:

@@ -1,10 +1,11 @@
 """Exact top-k inner products of integer vectors from an index in order of impact.
 
-In a block of rows, each component keeps its rows sorted by value. A query takes
-them in order of what they add to a score, highest first, over all components
-together. After each step every row has a least and a greatest possible score.
-The search stops once few rows can still be among the best, which that proves,
-and those are scored exactly.
+In a block of rows, components are postings in segments of descending size. A
+segment adds its part to the scores of many queries at once, by one matrix
+product. What the later segments can still add to a row is bounded by the
+lengths of the query and of the row's remaining components. The search stops
+once that proves that few rows can be among the best, and those are scored
+exactly.
 """
 
 from __future__ import annotations
@@ -14,90 +15,85 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeload.llm.blocks import best, is_finite, matrix, nearest
+from lakeload.llm.blocks import is_finite, matrix, nearest
 from lakeload.session import read_table, shared_dir
 
 BEST = 20
-#: Steps from the highest impact to the lowest.
-LEVELS = 12
+#: Where a segment ends, as shares of the largest component. The last segment holds the rest.
+SEGMENTS = (1 / 8, 1 / 32)
+#: Queries that are scored together.
+TOGETHER = 256
+#: Rows for each one asked for, up to which exact scores cost less than another segment.
+FEW = 4
 
 
 class ImpactIndex:
-    """The rows of one block, sorted by value within each component."""
+    """The rows of one block in segments of descending impact, for queries with components up to ``highest``."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, highest: int):
         self.ids, self.vectors = ids, vectors
-        # Doubles hold products of small integers exactly, and multiply much faster.
-        self.highest = int(np.abs(vectors).max(initial=0))
-        self.quick = vectors.astype(np.float64) if self.highest**2 * max(1, vectors.shape[1]) < 2**53 else None
-        self.order = np.argsort(vectors, axis=0, kind="stable").T.copy()
-        self.values = np.take_along_axis(vectors, self.order.T, 0).T.copy()
-
-    def possible(self, query: np.ndarray, k: int) -> np.ndarray:
-        """Positions of all rows that can be among the ``k`` highest scores."""
+        sizes = np.abs(vectors)
+        largest = int(sizes.max(initial=0))
+        bound = largest * highest * max(1, vectors.shape[1])
+        # Floating-point numbers hold small integers exactly, and multiply much faster.
+        kind = np.float32 if bound < 2**23 else np.float64 if bound < 2**52 else np.int64
+        self.segments = []
+        above = largest
+        for limit in [*(largest * s for s in SEGMENTS if kind != np.int64), -1]:
+            segment = np.where((sizes > limit) & (sizes <= above), vectors, 0).astype(kind)
+            rest = np.linalg.norm(np.where(sizes <= limit, vectors, 0).astype(np.float64), axis=1)
+            self.segments.append((segment.T.copy(), rest))
+            above = limit
+
+    def possible(self, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray | None]:
+        """Which rows can be among each query's ``k`` highest scores, and all scores if they are known by then."""
+        lengths = np.linalg.norm(queries.astype(np.float64), axis=1)
         count = len(self.ids)
-        if count <= 4 * k or self.quick is None or self.vectors.shape[1] > 255:
-            return np.arange(count)
-        parts = np.flatnonzero(query)
-        # What a component adds, above the least that it adds to any row.
-        ends = self.values[parts][:, [0, -1]] * query[parts, None]
-        base, most = ends.min(1), np.abs(ends[:, 1] - ends[:, 0])
-        # For each row what it has so far, above eight bits that count its components seen.
-        packed = np.zeros(count, dtype=np.int64)
-        done = np.zeros(len(parts), dtype=np.int64)
-        top = int(most.max(initial=0))
-        for level in range(LEVELS - 1, -1, -1):
-            # Everything that adds more than this is counted in this step.
-            limit = top * level // LEVELS if level else -1
-            for i in np.flatnonzero(most > limit):
-                part, weight = parts[i], query[parts[i]]
-                values, order = self.values[part], self.order[part]
-                if weight > 0:
-                    upto = count - np.searchsorted(values, (limit + base[i]) // weight, side="right")
-                    segment = slice(count - upto, count - done[i])
-                else:
-                    upto = np.searchsorted(values, -((limit + base[i]) // -weight), side="left")
-                    segment = slice(done[i], upto)
-                if upto > done[i]:
-                    packed[order[segment]] += (values[segment] * weight - base[i]) * 256 + 1
-                    done[i] = upto
-            limit = max(limit, 0)
-            sofar, seen = packed >> 8, packed & 255
-            greatest = sofar + np.minimum(most, limit).sum() - seen * limit
-            # The k-th highest least score; one more, as the query's own row does not count.
-            needed = np.partition(sofar, count - k - 1)[count - k - 1]
-            left = np.flatnonzero(greatest >= needed)
-            if len(left) <= max(4 * k, count // 2):
-                break  # scoring these costs less than another step
-        return left
-
-    def search(self, query_id: int, query: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray]:
-        """Ids and exact scores of the ``k`` best rows other than the query's own."""
-        rows = self.possible(query, k)
-        rows = rows[self.ids[rows] != query_id]
-        if self.quick is not None and np.abs(query).max(initial=0) <= self.highest:
-            scores = (self.quick[rows] @ query.astype(np.float64)).astype(np.int64)
+        # So many rows, one of each group, prove that the k-th best score is no lower than theirs.
+        groups = min(count, max(8 * k, count // 32))
+        sofar = 0
+        for number, (segment, rest) in enumerate(self.segments, 1):
+            sofar = sofar + queries.astype(segment.dtype) @ segment
+            if number == len(self.segments):
+                least = greatest = sofar
+            else:
+                # Two more than the bound make up for rounding.
+                slack = (np.outer(lengths, rest) * (1 + 1e-5) + 2).astype(segment.dtype)
+                least, greatest = sofar - slack, sofar + slack
+            if count > k:
+                heads = least[:, : count // groups * groups].reshape(len(queries), -1, groups).max(axis=1)
+                left = greatest >= np.partition(heads, groups - k, axis=1)[:, groups - k, None]
+            else:
+                left = np.ones(least.shape, dtype=bool)
+            if number < len(self.segments) and np.count_nonzero(left) <= FEW * k * len(queries):
+                return left, None
+        return left, sofar
+
+    def search(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """``(query id, row id, score)`` of each query's ``k`` best rows other than its own."""
+        left, scores = self.possible(queries, k + 1)  # one more, as the query's own row does not count
+        asked, row = np.nonzero(left & (self.ids != query_ids[:, None]))
+        if scores is None:
+            exact = np.einsum("ij,ij->i", queries[asked], self.vectors[row])
         else:
-            scores = self.vectors[rows] @ query
-        top = best(self.ids[rows], scores, k)
-        return self.ids[rows][top], scores[top]
+            exact = scores[asked, row].astype(np.int64)
+        order = np.lexsort((self.ids[row], -exact, asked))
+        asked, row, exact = asked[order], row[order], exact[order]
+        first = np.searchsorted(asked, np.arange(len(queries)))
+        top = np.arange(len(asked)) - first[asked] < k
+        return query_ids[asked[top]], self.ids[row[top]], exact[top]
 
 
 def search_block(queries: pd.DataFrame, rows: pd.DataFrame, k: int) -> pd.DataFrame:
     """Each query's ``k`` best rows of a block, as ``(query_id, vec_id, score)``."""
-    found = []
+    found = [(np.empty(0, dtype=np.int64),) * 3]
     if len(queries) and len(rows):
         both = matrix(pd.concat([rows["vector"], queries["vector"]]), np.int64)
-        index = ImpactIndex(rows["vec_id"].to_numpy(), both[: len(rows)])
-        found = [(q, *index.search(q, v, k)) for q, v in zip(queries["vec_id"], both[len(rows) :], strict=True)]
-    empty = np.empty(0, dtype=np.int64)
-    return pd.DataFrame(
-        {
-            "query_id": np.repeat([f[0] for f in found], [len(f[1]) for f in found]).astype(np.int64),
-            "vec_id": np.concatenate([empty, *[f[1] for f in found]]),
-            "score": np.concatenate([empty, *[f[2] for f in found]]),
-        }
-    )
+        vectors, asked = both[: len(rows)], both[len(rows) :]
+        index = ImpactIndex(rows["vec_id"].to_numpy(), vectors, int(np.abs(asked).max(initial=0)))
+        ids = queries["vec_id"].to_numpy()
+        found += [index.search(ids[i : i + TOGETHER], asked[i : i + TOGETHER], k) for i in range(0, len(ids), TOGETHER)]
+    return pd.DataFrame(dict(zip(("query_id", "vec_id", "score"), map(np.concatenate, zip(*found)), strict=True)))
 
 
 def top_products(vectors: DataFrame, is_query: Column, k: int = BEST) -> DataFrame:
@@ -105,7 +101,8 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = BEST) -> DataFra
 
     ``vectors`` has ``vec_id`` and an integer ``vector``; ``is_query`` is a condition
     on its rows. All rows but the query's own are candidates; ties go to the
-    smaller id. Null vectors and rows without an id take no part.
+    smaller id. Null vectors and rows without an id take no part; a vector without
+    components scores 0 with every other.
     """
     shared_dir(vectors.sparkSession)
     usable = vectors.where(F.col("vec_id").isNotNull() & F.col("vector").isNotNull())

@@ -3,12 +3,13 @@
 import math
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from lakeload.llm import blocks
 from lakeload.llm.forest import neighbours
-from lakeload.llm.impact_index import ImpactIndex, top_products
+from lakeload.llm.impact_index import ImpactIndex, search_block, top_products
 
 
 def brute(vectors, queries, k=20):
@@ -75,11 +76,33 @@ def test_fewer_rows_than_asked_for(spark):
     assert [(r["rank"], r.vec_id, r.score) for r in rows] == [(1, 2, 0), (2, 1, -5)]
 
 
+def test_vectors_without_components_take_part(spark):
+    table = spark.createDataFrame([(0, []), (1, [2]), (2, [-3, 1]), (3, [])], "vec_id long, vector array<long>")
+    rows = top_products(table, F.col("vec_id") < 2).orderBy("query_id", "rank").collect()
+    assert [(r.query_id, r.vec_id, r.score) for r in rows] == [(0, 1, 0), (0, 2, 0), (0, 3, 0), (1, 0, 0), (1, 3, 0), (1, 2, -6)]
+
+
 def test_the_search_stops_early_with_proof():
     draw = np.random.default_rng(1)
     rows = draw.integers(-3, 4, (4000, 30))
     rows[:40] += 12
-    index = ImpactIndex(np.arange(4000), rows)
-    possible = index.possible(np.full(30, 5), 20)
-    assert len(possible) <= 2000 and set(range(40)) >= set(np.argsort(-(rows @ np.full(30, 5)))[:20])
-    assert set(np.argsort(-(rows @ np.full(30, 5)))[:20]) <= set(possible)
+    index = ImpactIndex(np.arange(4000), rows, 5)
+    possible, scores = index.possible(np.full((1, 30), 5), 20)
+    assert scores is None and possible.sum() <= 80
+    assert set(np.argsort(-(rows @ np.full(30, 5)))[:20]) <= set(np.flatnonzero(possible[0]))
+
+
+@pytest.mark.parametrize("scale", [9, 900, 200_000, 300_000_000])  # each kind of number
+@pytest.mark.parametrize("width", [3, 768])
+def test_best_rows_of_a_block_are_exact(scale, width):
+    draw = np.random.default_rng(scale + width)
+    rows = (draw.standard_normal((700, width)) ** 3 * scale / 9).astype(np.int64)
+    rows[100:400] = rows[100]  # equal vectors, so scores tie
+    block = pd.DataFrame({"vec_id": draw.permutation(700), "vector": list(rows)})
+    found = search_block(block.iloc[:300], block, 20)
+    scores = rows[:300] @ rows.T
+    for at in range(300):
+        order = np.lexsort((block["vec_id"], -scores[at]))
+        want = [(block["vec_id"][i], scores[at, i]) for i in order if i != at][:20]
+        own = found[found["query_id"] == block["vec_id"][at]]
+        assert list(zip(own["vec_id"], own["score"])) == want
