@@ -4,10 +4,15 @@ The symbols of all new words of a batch lie in one flat array. In each round the
 rank of every neighbouring pair is found by binary search over the sorted keys
 of the merge list, each word's lowest-ranked pair is merged wherever it stands
 in the word, and words without a known pair are done.
+
+A round reads the whole array, so it pays for many short words. A very long
+word, such as a file embedded in a text, takes thousands of rounds and is merged
+alone: a queue holds its pairs by rank, and a merge touches only its neighbours.
 """
 
 from __future__ import annotations
 
+import heapq
 import json
 import re
 from collections.abc import Iterator
@@ -20,8 +25,11 @@ from pyspark.sql import functions as F
 from lakeload.llm.texts import read_vocabulary, slices
 from lakeload.session import read_table
 
-#: How many distinct words a task remembers before it starts afresh.
+#: How many distinct words a task remembers before it starts afresh, and their characters in all.
 REMEMBERED = 400_000
+REMEMBERED_CHARS = 8_000_000
+#: Characters from which a word is merged alone.
+LONG = 1000
 NO_RANK = np.iinfo(np.int64).max
 
 
@@ -35,29 +43,73 @@ class MergeList:
         into = np.array([vocabulary[a + b] for a, b in pairs], dtype=np.int64)
         order = np.argsort(keys, kind="stable")
         self.keys, self.rank, self.into = keys[order], order, into[order]
+        self.of_pair: dict[int, tuple[int, int]] | None = None  # made for the first long word
         # Byte-level characters all lie below 512: their ids inside a word and at its end.
         self.inner, self.final = np.full(512, -1), np.full(512, -1)
         for code in range(512):
             self.inner[code] = vocabulary.get(chr(code), -1)
             self.final[code] = vocabulary.get(chr(code) + suffix, -1)
 
-    def encode(self, words: list[str]) -> list[np.ndarray]:
-        """The ids of each word; ``words`` are non-empty and in byte-level characters."""
-        if not words:
-            return []
+    def _symbols(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The characters of all words in one flat array, as ids, and the number of each one's word."""
         lengths = np.fromiter(map(len, words), dtype=np.int64, count=len(words))
         codes = np.frombuffer("".join(words).encode("utf-32-le"), dtype=np.uint32)
         symbols = self.inner[codes]
         ends = np.cumsum(lengths) - 1
         symbols[ends] = self.final[codes[ends]]
         word = np.repeat(np.arange(len(words)), lengths)
-        if (symbols < 0).any():  # characters without an id are left out
-            word, symbols = word[symbols >= 0], symbols[symbols >= 0]
+        known = symbols >= 0  # characters without an id are left out
+        return word[known], symbols[known]
+
+    def _pairs(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The place in the merge list of each pair of neighbours, and whether it is there at all."""
+        pair = symbols[:-1] * self.width + symbols[1:]
+        place = np.minimum(np.searchsorted(self.keys, pair), len(self.keys) - 1)
+        return place, self.keys[place] == pair
+
+    def _encode_long(self, word: str) -> np.ndarray:
+        """The ids of one word. A merge costs the same however long the word is."""
+        symbols = self._symbols([word])[1]
+        place, known = self._pairs(symbols)
+        count = len(symbols)
+        at = np.flatnonzero(known)
+        # Rank and position in one number, so that the lowest rank comes first, from the left.
+        queue = (self.rank[place[at]] * count + at).tolist()
+        heapq.heapify(queue)
+        if self.of_pair is None:
+            self.of_pair = dict(zip(self.keys.tolist(), zip(self.rank.tolist(), self.into.tolist())))
+        ids, after, before = symbols.tolist(), [*range(1, count + 1)], [*range(-1, count - 1)]
+        while queue:
+            rank, left = divmod(heapq.heappop(queue), count)
+            right = after[left]
+            if ids[left] < 0 or right == count:
+                continue
+            merge = self.of_pair.get(ids[left] * self.width + ids[right])
+            if merge is None or merge[0] != rank:
+                continue  # one of the two has changed since
+            ids[left], ids[right] = merge[1], -1
+            after[left] = after[right]
+            if after[left] < count:
+                before[after[left]] = left
+            for first, second in ((before[left], left), (left, after[left])):
+                if first >= 0 and second < count:
+                    new = self.of_pair.get(ids[first] * self.width + ids[second])
+                    if new is not None:
+                        heapq.heappush(queue, new[0] * count + first)
+        return np.array([i for i in ids if i >= 0], dtype=np.int64)
+
+    def encode(self, words: list[str]) -> list[np.ndarray]:
+        """The ids of each word; ``words`` are non-empty and in byte-level characters."""
+        if any(len(w) >= LONG for w in words):
+            ids = iter(self.encode([w for w in words if len(w) < LONG]))
+            return [self._encode_long(w) if len(w) >= LONG else next(ids) for w in words]
+        if not words:
+            return []
+        word, symbols = self._symbols(words)
         done: list[tuple[np.ndarray, np.ndarray]] = []
         while len(symbols):
-            pair = symbols[:-1] * self.width + symbols[1:]
-            place = np.minimum(np.searchsorted(self.keys, pair), len(self.keys) - 1)
-            known = (self.keys[place] == pair) & (word[:-1] == word[1:])
+            place, known = self._pairs(symbols)
+            known &= word[:-1] == word[1:]
             rank = np.append(np.where(known, self.rank[place], NO_RANK), NO_RANK)
             first = np.flatnonzero(np.append(True, word[1:] != word[:-1]))
             lowest = np.repeat(np.minimum.reduceat(rank, first), np.diff(np.append(first, len(word))))
@@ -108,6 +160,7 @@ class Codec:
         self.names = {i: t for t, i in model["vocab"].items()} | {i: t for t, i in self.added.items()}
         self.of_word: dict[str, bytes] = {}
         self.of_chunk: dict[str, bytes] = {}
+        self.chars = 0
 
     def _words(self, text: str) -> list[str]:
         return [word for word, _ in self.split(self.normalize(text))]
@@ -127,11 +180,13 @@ class Codec:
 
     def _learn(self, chunks: set[str]) -> None:
         new = [c for c in chunks if c not in self.of_chunk]
-        if len(self.of_chunk) + len(new) > REMEMBERED:
+        size = sum(map(len, new))
+        if len(self.of_chunk) + len(new) > REMEMBERED or self.chars + size > REMEMBERED_CHARS:
             self.of_chunk.clear()
-            new = list(chunks)
-        if len(self.of_word) > REMEMBERED:
             self.of_word.clear()
+            new = list(chunks)
+            self.chars, size = 0, sum(map(len, new))
+        self.chars += size
         parts = [self._parts(c) for c in new]
         words = list({w for own in parts for w in own if isinstance(w, str) and w not in self.of_word})
         self.of_word.update((w, x.astype("<u4").tobytes()) for w, x in zip(words, self.merges.encode(words), strict=True))

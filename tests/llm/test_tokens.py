@@ -2,12 +2,13 @@
 
 import random
 import struct
+import time
 
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lakeload.llm.bpe import encoded_documents
+from lakeload.llm.bpe import Codec, encoded_documents
 from lakeload.llm.texts import read_vocabulary, slices
 from lakeload.llm.token_counts import token_count
 
@@ -44,6 +45,19 @@ def test_ids_and_decoding_equal_the_library(spark, texts):
         assert row.decoded == library.decode(want, skip_special_tokens=False)
 
 
+def test_very_long_words_equal_the_library_and_take_seconds():
+    vocabulary = read_vocabulary(None, "word_bpe_49k.json")
+    draw = random.Random(6)
+    # Made-up words: an embedded file, a run of one letter, and letters that merge often.
+    words = ["".join(draw.choices(letters, k=n)) for letters, n in [("abcdefghijklmnopqrstuvwxyz", 200_000), ("a", 5001), ("the", 3000), ("ñé한a", 1500)]]
+    started = time.process_time()
+    ids = Codec(vocabulary).encode(["x ".join(words), *words])
+    assert time.process_time() - started < 30
+    library = Tokenizer.from_str(vocabulary)
+    for text, own in zip(["x ".join(words), *words], ids, strict=True):
+        assert list(struct.unpack(f"<{len(own) // 4}I", own)) == library.encode(text, add_special_tokens=False).ids
+
+
 def test_no_documents(spark):
     assert encoded_documents(documents(spark, ["a"]).limit(0), read_vocabulary(None, "word_bpe_49k.json")).count() == 0
 
