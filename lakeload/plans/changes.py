@@ -253,3 +253,26 @@ def payment_reconciliation(orders: DataFrame, payments: DataFrame) -> DataFrame:
 def order_payment_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Each order's total against the payments recorded as paid."""
     return payment_reconciliation(read_table(spark, root, "retail_orders"), read_table(spark, root, "payments"))
+
+
+def snapshot_changes(earlier: DataFrame, later: DataFrame, key: str = "order_id") -> DataFrame:
+    """What turns one full snapshot of a table into another, for sources that deliver no change feed.
+
+    ``(key, change_type, changed_columns)``, then the later values (null where the
+    row is gone). Both snapshots have the same columns and each key once. Nulls
+    equal each other.
+    """
+    values = [c for c in earlier.columns if c != key]
+    old, new = F.col("__old"), F.col("__new")
+    both = earlier.select(key, F.struct(*values).alias("__old")).join(later.select(key, F.struct(*values).alias("__new")), key, "full")
+    differing = F.array_compact(F.array(*[F.when(~old[c].eqNullSafe(new[c]), F.lit(c)) for c in sorted(values)]))
+    kind = F.when(old.isNull(), "inserted").when(new.isNull(), "deleted").when(F.size(differing) > 0, "updated")
+    changed = F.when(F.col("change_type") == "updated", differing).otherwise(F.array().cast("array<string>"))
+    found = both.withColumn("change_type", kind).where(F.col("change_type").isNotNull())
+    return found.select(key, "change_type", changed.alias("changed_columns"), *[new[c].alias(c) for c in values])
+
+
+def apply_snapshot_changes(earlier: DataFrame, changes: DataFrame, key: str = "order_id") -> DataFrame:
+    """The later snapshot, from the earlier one and the changes between them."""
+    kept = earlier.join(changes.select(key), key, "left_anti").select(earlier.columns)
+    return kept.unionByName(changes.where(F.col("change_type") != "deleted").select(earlier.columns))

@@ -7,7 +7,7 @@ Spark broadcasts once it has measured them, and splits otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeload import retail
@@ -172,3 +172,103 @@ def customer_cohorts(orders: DataFrame) -> DataFrame:
 def gold_customer_cohorts(spark: SparkSession, root: str) -> DataFrame:
     """How many customers of each first-order week order again in later weeks, and what they spend."""
     return customer_cohorts(read_tables(spark, root, ["retail_orders"])["retail_orders"])
+
+
+def line_discounts(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Each order's discount shared among its lines in proportion to their totals, exact to the hundredth.
+
+    Shares are rounded down, and the hundredths left over go one each to the first
+    lines by id. An order whose lines are all worth 0 shares equally. Amounts are
+    not negative, as in the clean tables. All is counted in whole hundredths.
+    """
+    lines = items.select("order_item_id", "order_id", "product_id", "line_total").join(orders.select("order_id", "discount_amount"), "order_id")
+    order = Window.partitionBy("order_id")
+    cents = {"__discount": "discount_amount", "__line": "line_total"}
+    counted = lines.withColumns({name: (F.col(c) * 100).cast("decimal(16,0)") for name, c in cents.items()})
+    summed = counted.withColumns({"__lines": F.sum("__line").over(order), "__count": F.count(F.lit(1)).over(order)})
+    by_value = F.expr("(__discount * __line) div nullif(__lines, 0)")
+    shared = summed.withColumn("__share", F.coalesce(by_value, F.expr("__discount div __count")))
+    left_over = F.col("__discount") - F.sum("__share").over(order)
+    extra = (F.row_number().over(order.orderBy("order_item_id")) <= left_over).cast("int")
+    share = ((F.col("__share") + extra).cast("decimal(16,0)") / 100).cast("decimal(14,2)")
+    return shared.withColumn("discount_share", share).select(
+        "order_item_id",
+        "order_id",
+        "product_id",
+        "line_total",
+        "discount_share",
+        (F.col("line_total") - F.col("discount_share")).cast("decimal(15,2)").alias("net_total"),
+    )
+
+
+def gold_line_discounts(spark: SparkSession, root: str) -> DataFrame:
+    """Every clean order line with its share of the order's discount, to report product sales after discounts."""
+    tables = read_tables(spark, root, ["order_items", "retail_orders", "customers"])
+    items, _ = clean_operational("order_items", tables["order_items"], tables)
+    orders, _ = clean_operational("retail_orders", tables["retail_orders"], tables)
+    target = f"{run_dir(spark, 'line_discounts')}/line_discounts"
+    files.snapshot_write(line_discounts(items, orders), target)
+    return files.read_snapshot(spark, target)
+
+
+def reorder_levels(lines: DataFrame, suppliers: DataFrame) -> DataFrame:
+    """The most units of a product that a store sold within its supplier's lead time, in any stretch of days.
+
+    ``lines`` is the sales fact table, ``suppliers`` the typed reference file. Lines
+    are summed by day first, so a hot product is a row per store and day. Each day's
+    units then count from that day and stop counting once the lead time has passed:
+    the highest running total is the peak.
+    """
+    pair = ["store_id", "product_id"]
+    units = F.sum("quantity").cast("bigint").alias("units")
+    daily = lines.where(_is_completed()).groupBy(*pair, "supplier_id", F.unix_date("order_date").cast("bigint").alias("day")).agg(units)
+    timed = daily.join(suppliers.select("supplier_id", "lead_time_days"), "supplier_id", "left")
+    stop = F.when(F.col("lead_time_days") >= 1, F.struct((F.col("day") + F.col("lead_time_days")).alias("day"), (-F.col("units")).alias("units")))
+    steps = F.array(F.struct("day", "units"), stop)
+    stepped = timed.select(*pair, "lead_time_days", F.explode(F.filter(steps, lambda s: s.isNotNull())).alias("step"))
+    by_day = stepped.groupBy(*pair, "lead_time_days", "step.day").agg(
+        F.sum("step.units").alias("change"), F.sum(F.greatest("step.units", F.lit(0))).alias("units")
+    )
+    running = F.sum("change").over(Window.partitionBy(*pair).orderBy("day"))
+    peak = F.max(F.when(F.col("lead_time_days") >= 1, F.col("running")))
+    levels = by_day.withColumn("running", running).groupBy(*pair).agg(
+        F.max("lead_time_days").alias("lead_time_days"), F.sum("units").alias("units_sold"), peak.alias("peak_units")
+    )
+    return levels.select(*pair, "lead_time_days", "units_sold", "peak_units")
+
+
+def gold_reorder_levels(spark: SparkSession, root: str) -> DataFrame:
+    """How much stock of each product a store needs to last through the supplier's lead time at its busiest."""
+    tables = read_tables(spark, root, [*retail.OPERATIONAL, "stores", "products", "suppliers"])
+    suppliers, _ = split_typed(tables["suppliers"], REFERENCE_TYPES["suppliers"])
+    target = f"{run_dir(spark, 'reorder_levels')}/reorder_levels"
+    files.snapshot_write(reorder_levels(sales_lines(tables), suppliers), target)
+    return files.read_snapshot(spark, target)
+
+
+def order_documents(orders: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
+    """One row per order with its lines and its payments as lists, sorted by id; empty lists where there are none.
+
+    Lines and payments are gathered by order apart from each other, so neither
+    multiplies the other.
+    """
+    documents = orders.select("order_id", "customer_id", "store_id", "order_ts", "status", "total_amount")
+    parts = {
+        "lines": (items, ["order_item_id", "product_id", "quantity", "line_total"]),
+        "payments": (payments, ["payment_id", "payment_ts", "payment_method", "payment_status", "amount"]),
+    }
+    for name, (rows, fields) in parts.items():
+        listed = rows.groupBy("order_id").agg(F.sort_array(F.collect_list(F.struct(*fields))).alias(name))
+        documents = documents.join(listed, "order_id", "left").withColumn(name, F.coalesce(name, F.array()))
+    return documents
+
+
+def gold_order_documents(spark: SparkSession, root: str) -> DataFrame:
+    """One nested document per clean order with its clean lines and payments, written as JSON Lines."""
+    tables = read_tables(spark, root, retail.OPERATIONAL)
+    clean = [clean_operational(t, tables[t], tables)[0] for t in ("retail_orders", "order_items", "payments")]
+    documents = order_documents(*clean)
+    target = f"{run_dir(spark, 'order_documents')}/order_documents"
+    exact = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    files.jsonl_land(documents, target, **exact)
+    return files.jsonl_scan(spark, target, documents.schema, **exact)

@@ -207,15 +207,15 @@ def csv_typed_scan(spark: SparkSession, path: str, schema, multi_line: bool = Fa
     return text.select(*values, malformed.alias("malformed_columns"))
 
 
-def jsonl_scan(spark: SparkSession, path: str, schema=None) -> DataFrame:
+def jsonl_scan(spark: SparkSession, path: str, schema=None, **options) -> DataFrame:
     """JSON Lines; with no schema, Spark infers one (fields come back alphabetically)."""
-    reader = spark.read.option("encoding", "UTF-8")
+    reader = spark.read.option("encoding", "UTF-8").options(**options)
     if schema is not None:
         reader = reader.schema(schema)
     return reader.json(path)
 
 
-def jsonl_land(df: DataFrame, path: str) -> dict:
+def jsonl_land(df: DataFrame, path: str, **options) -> dict:
     """Write JSON Lines with null fields kept and swap them in atomically.
 
     Validation must happen before this call: a failure while writing leaves the
@@ -229,6 +229,7 @@ def jsonl_land(df: DataFrame, path: str) -> dict:
         .write.mode("errorifexists")
         .option("ignoreNullFields", False)
         .option("encoding", "UTF-8")
+        .options(**options)
         .json(staging)
     )
     rows = int(obs.get["rows"])

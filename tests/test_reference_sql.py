@@ -37,6 +37,8 @@ JOBS = {
     "gold_sales_report": sales.gold_sales_report,
     "gold_products_bought_together": sales.gold_products_bought_together,
     "gold_customer_cohorts": sales.gold_customer_cohorts,
+    "gold_line_discounts": sales.gold_line_discounts,
+    "gold_reorder_levels": sales.gold_reorder_levels,
     "gold_sales_restatement": nightly.gold_sales_restatement,
     "grain_check": checks.grain_check,
     "gold_daily_store_sales": gold.gold_daily_store_sales,
