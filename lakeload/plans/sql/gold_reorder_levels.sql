@@ -1,5 +1,6 @@
 -- For each day with sales, all units from that day until the lead time has passed.
-WITH suppliers_typed AS (SELECT trim(supplier_id) AS supplier_id, TRY_CAST(trim(lead_time_days) AS INT) AS lead_time_days FROM suppliers),
+WITH suppliers_typed AS (SELECT trim(supplier_id) AS supplier_id, TRY_CAST(trim(lead_time_days) AS INT) AS lead_time_days FROM suppliers
+  WHERE coalesce(lower(trim(active_flag)) IN ('true', 'false'), true)),
 d AS (
   SELECT store_id, product_id, supplier_id, order_date, sum(quantity) AS units
   FROM {gold_sales_lines} WHERE status = 'completed' GROUP BY ALL
