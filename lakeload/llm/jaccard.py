@@ -1,174 +1,179 @@
 """Group documents whose sets of word n-grams nearly agree, by an exact vertical join.
 
-All n-grams have one global order, that of their hashes. It is cut into
-fragments, more of them than two linked documents can differ in n-grams. So they
-agree on at least one whole fragment, and only documents that share one can be
-linked. Those are put into families by the rarest n-grams that they share. Within
-a family the overlaps are counted fragment by fragment and summed for each pair.
-
-Pairs never become rows: a task compares two blocks of a family and returns no
-more links than it has documents.
+All n-grams have one global order, rare ones first. How common they are is counted
+over all documents, in a table of fixed size that several n-grams share an entry of.
+Linked sets agree on so much that they meet in the first few n-grams of each.
+Only those become rows. They are dealt by n-gram, so that each task holds one
+fragment of the order, for all documents. What a pair shares is counted fragment
+by fragment and summed. The sum limits how much the whole sets can share, and the
+few pairs that may reach the limit are compared in full.
+
+Documents with the same set are one node of the graph of links.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeload.llm.shingles import Shingler, mixed
 from lakeload.operators.graph import component_labels
 from lakeload.session import read_table, shared_dir
 
-#: Each class of set sizes starts this much above the one before. Documents meet within a class.
-GROWTH = 1.3
-#: Documents of a family that a task compares with as many others.
+#: Documents that a task turns into n-grams at once.
 BLOCK = 1024
-#: N-grams of the global order that are counted at once.
-FRAGMENT = 4096
-#: Documents on which it is counted how common n-grams are, and how many of the most common ones are kept.
-#: Both only decide which n-grams a document is known by; the groups are the same whatever they are.
-COUNTED_DOCUMENTS = 20_000
-COMMON_GRAMS = 1_000_000
+#: The table of counts has 2 to this power entries, and travels in so many parts.
+COUNTER_BITS = 22
+COUNTER_PARTS = 64
 #: Up to so many ids, about 40 bytes each, are sent to every task.
 BROADCAST_ROWS = 500_000
 
 
-class SizeClasses:
-    """How many fragments the order is cut into, for sets of each size."""
-
-    def __init__(self, percent: int):
-        self.percent = percent
-        starts = [1]
-        while starts[-1] < 2**40:
-            starts.append(max(starts[-1] + 1, int(starts[-1] * GROWTH)))
-        self.starts = np.array(starts)
-
-    def of(self, size: int) -> list[int]:
-        """The classes in which a set meets those it can be linked with: its own, and those of smaller ones."""
-        smallest = -(-size * self.percent // 100)
-        lowest, own = np.searchsorted(self.starts, [smallest, size], side="right") - 1
-        return list(range(int(own), int(lowest) - 1, -1))
-
-    def fragments(self, number: int) -> tuple[int, int]:
-        """The number of fragments of a class, and how many of them may be empty without harm.
-
-        Linked sets differ in at most (100 - p) / p of the smaller one. With so
-        many fragments more, they agree on one that is not empty.
-        """
-        least = int(self.starts[number])
-        differ = (int(self.starts[number + 1]) - 1) * (100 - self.percent) // self.percent
-        if not differ:
-            return 0, 0
-        spare = 1
-        for _ in range(4):
-            empty = (differ + 1 + spare) * np.exp(-least / (differ + 1 + spare))
-            spare = int(1 + empty + 3 * np.sqrt(empty))
-        return differ + 1 + spare, spare
-
-
-def signatures(grams: np.ndarray, classes: SizeClasses) -> np.ndarray:
-    """A hash of each fragment of a sorted set, and of the whole set."""
-    if not len(grams):
-        return np.empty(0, dtype=np.int64)
-    scrambled = mixed(grams)
-    found = [mixed(np.array([scrambled.sum() + np.uint64(len(grams))]))]
-    for number in classes.of(len(grams)):
-        count, spare = classes.fragments(number)
-        if count:
-            fragment = ((grams >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
-            first = np.flatnonzero(np.append(True, fragment[1:] != fragment[:-1]))
-            sums, held = np.add.reduceat(scrambled, first), fragment[first]
-            if count - len(first) > spare:  # so many are empty that agreeing on those can be all
-                held = np.concatenate([held, np.setdiff1d(np.arange(count, dtype=np.uint64), held)])
-                sums = np.concatenate([sums, np.zeros(len(held) - len(sums), dtype=np.uint64)])
-            found.append(mixed(mixed(sums + np.uint64(number + 1)) + held))
-    return np.concatenate(found).view(np.int64)
-
-
-def links_between(sets: list[np.ndarray], percent: int) -> list[tuple[int, int]]:
-    """Pairs of positions that join all linked sets, at most one fewer than there are sets."""
-    sizes = np.array([len(s) for s in sets])
-    grams = np.concatenate(sets)
-    owner = np.repeat(np.arange(len(sets)), sizes)
-    # An n-gram of one set alone adds nothing to any overlap.
-    _, gram, held = np.unique(grams, return_inverse=True, return_counts=True)
-    owner, gram = owner[held[gram] > 1], gram[held[gram] > 1]
-    _, gram = np.unique(gram, return_inverse=True)
-    order = np.argsort(gram, kind="stable")
-    owner, gram = owner[order], gram[order]
-    overlap = np.zeros((len(sets), len(sets)), dtype=np.float32)
-    for begin in range(0, int(gram.max(initial=-1)) + 1, FRAGMENT):
-        span = slice(*np.searchsorted(gram, [begin, begin + FRAGMENT]))
-        part = np.zeros((len(sets), FRAGMENT), dtype=np.float32)
-        part[owner[span], gram[span] - begin] = 1
-        overlap += part @ part.T
-    linked = 100 * overlap >= percent * (sizes[:, None] + sizes - overlap)
-    # Walk each group of linked sets from its first member.
-    new, pairs = np.ones(len(sets), dtype=bool), []
-    for start in range(len(sets)):
-        waiting = [start] if new[start] else []
-        new[start] = False
-        while waiting:
-            at = waiting.pop()
-            reached = np.flatnonzero(linked[at] & new)
-            new[reached] = False
-            pairs += [(at, int(r)) for r in reached]
-            waiting += reached.tolist()
-    return pairs
-
-
-def common_grams(texts: DataFrame, width: int, share: float) -> tuple[np.ndarray, np.ndarray]:
-    """The n-grams that most documents hold, sorted, and how many do, among a ``share`` of the documents."""
+def node_of(grams: np.ndarray) -> int:
+    """A hash of a whole set."""
+    return int(mixed(np.array([mixed(grams).sum() + np.uint64(len(grams))])).view(np.int64)[0])
 
-    def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+
+def entry_of(grams: np.ndarray) -> np.ndarray:
+    """Where n-grams are counted."""
+    return (grams >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
+
+
+def described(texts: DataFrame, width: int) -> DataFrame:
+    """``(doc_id, n_shingles, node)`` of each text; rows with a ``part`` hold a task's counts of n-grams instead."""
+
+    def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler(width)
+        counts = np.zeros(2**COUNTER_BITS, dtype=np.int64)
         for batch in batches:
-            for at in range(0, len(batch), 200):
-                sets = [shingler.shingles(t) for t in batch["text"].iloc[at : at + 200]]
-                yield pd.DataFrame({"gram": np.concatenate(sets).view(np.int64)})
-
-    picked = texts.where(F.pmod(F.xxhash64("doc_id", F.lit("counted")), F.lit(1_000_000)) < int(1_000_000 * share))
-    held = picked.mapInPandas(spread, "gram long").groupBy("gram").agg(F.count("*").alias("holders")).where("holders > 1")
-    # At most COMMON_GRAMS rows of two numbers.
-    found = held.select("gram", F.col("holders").cast("int")).orderBy(F.desc("holders"), "gram").limit(COMMON_GRAMS).toArrow()
-    grams = found["gram"].to_numpy().view(np.uint64)
-    order = np.argsort(grams)
-    return grams[order], found["holders"].to_numpy()[order]
-
-
-def rare_grams_shared(texts: DataFrame, width: int, percent: int, share: float) -> DataFrame:
-    """Edges ``(a, b)`` that connect all documents that can be linked.
-
-    Linked sets have so much in common that, with all n-grams in any one order,
-    they agree on one of each set's first (100 - p) %. Only those become rows. Common
-    n-grams come last in the order, so that a passage that many documents share does
-    not connect them.
+            for at in range(0, len(batch), BLOCK):
+                rows = batch.iloc[at : at + BLOCK]
+                sets = [shingler.shingles(t) for t in rows["text"]]
+                np.add.at(counts, entry_of(np.concatenate(sets)), 1)
+                ids = rows["doc_id"].astype("Int64")
+                yield pd.DataFrame({"doc_id": ids, "n_shingles": [len(s) for s in sets], "node": [node_of(s) for s in sets], "part": None, "counts": None})
+        if counts.any():
+            parts = [zlib.compress(p.tobytes(), 1) for p in np.split(counts, COUNTER_PARTS)]
+            yield pd.DataFrame({"doc_id": None, "n_shingles": None, "node": None, "part": range(COUNTER_PARTS), "counts": parts})
+
+    return texts.mapInPandas(describe, "doc_id long, n_shingles long, node long, part int, counts binary")
+
+
+def total_counts(parts: DataFrame) -> np.ndarray:
+    """The sum of all tasks' counts: a table of fixed size, whatever the number of documents."""
+
+    def add(group: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(zlib.decompress(c), dtype=np.int64) for c in group["counts"])
+        return pd.DataFrame({"part": group["part"].iloc[:1], "counts": [np.minimum(total, 2**31 - 1).astype(np.int32).tobytes()]})
+
+    rows = parts.groupBy("part").applyInPandas(add, "part int, counts binary").collect()
+    found = b"".join(bytes(r["counts"]) for r in sorted(rows, key=lambda r: r["part"]))
+    return np.frombuffer(found, dtype=np.int32) if found else np.zeros(2**COUNTER_BITS, dtype=np.int32)
+
+
+def first_grams(texts: DataFrame, width: int, percent: int, counts: np.ndarray) -> DataFrame:
+    """``(gram, node, size)``: the first (100 - p) % of each set, and one more, rare n-grams first.
+
+    A task returns equal sets once.
     """
-    common, holders = common_grams(texts, width, share)
 
     def spread(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler(width)
+        seen: set[int] = set()
         for batch in batches:
-            for at in range(0, len(batch), 200):
-                part = batch.iloc[at : at + 200]
-                firsts = []
-                for text in part["text"]:
+            for at in range(0, len(batch), BLOCK):
+                nodes, sizes, firsts = [], [], [np.empty(0, dtype=np.uint64)]
+                for text in batch["text"].iloc[at : at + BLOCK]:
                     grams = shingler.shingles(text)
-                    held = np.zeros(len(grams), dtype=np.int64)
-                    if len(common):
-                        place = np.minimum(np.searchsorted(common, grams), len(common) - 1)
-                        held = np.where(common[place] == grams, holders[place], 0)
-                    kept = len(grams) + 1 - -(-len(grams) * percent // 100)
-                    firsts.append(grams[np.lexsort((mixed(grams), held))[:kept]] if len(grams) else grams)
-                yield pd.DataFrame({"doc_id": np.repeat(part["doc_id"].to_numpy(), [len(f) for f in firsts]), "gram": np.concatenate(firsts).view(np.int64)})
+                    node = node_of(grams)
+                    if len(grams) and node not in seen:
+                        seen.add(node)
+                        kept = len(grams) + 1 - -(-len(grams) * percent // 100)
+                        firsts.append(grams[np.argsort(counts[entry_of(grams)], kind="stable")[:kept]])
+                        nodes.append(node)
+                        sizes.append(len(grams))
+                times = [len(f) for f in firsts[1:]]
+                yield pd.DataFrame(
+                    {
+                        "gram": np.concatenate(firsts).view(np.int64),
+                        "node": np.repeat(np.array(nodes, dtype=np.int64), times),
+                        "size": np.repeat(np.array(sizes, dtype=np.int64), times),
+                    }
+                )
+
+    return texts.mapInPandas(spread, "gram long, node long, size long")
+
 
-    rare = texts.mapInPandas(spread, "doc_id long, gram long").checkpoint()
-    least = rare.groupBy("gram").agg(F.min("doc_id").alias("b"), F.count("*").alias("holders")).where("holders > 1")
-    return rare.join(least, "gram").where("doc_id > b").select(F.col("doc_id").alias("a"), "b").distinct()
+def may_agree(shared: Column, size: Column, other: Column, percent: int) -> Column:
+    """Whether sets that share so many of their first n-grams can be linked.
+
+    Of the set whose first n-grams end earlier in the order, only the rest can be shared as well.
+    """
+    rest = F.ceil(F.greatest(size, other) * percent / 100) - 1
+    return (shared + rest) * (100 + percent) >= percent * (size + other)
+
+
+def agreeing(pairs: DataFrame, texts: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """The ``pairs`` ``(a, b)`` of nodes whose whole sets are linked."""
+    pairs = pairs.checkpoint()
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    chosen = documents.join(ends, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")).checkpoint()
+    # Texts are shuffled only if the ids are too many for every task to hold.
+    chosen = F.broadcast(chosen) if chosen.count() <= BROADCAST_ROWS else chosen
+
+    def take(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        shingler = Shingler(width)
+        for batch in batches:
+            for at in range(0, len(batch), BLOCK):
+                rows = batch.iloc[at : at + BLOCK]
+                sets = [shingler.shingles(t) for t in rows["text"]]
+                # Rows that share an id can differ in text.
+                right = [node_of(s) == node for s, node in zip(sets, rows["node"], strict=True)]
+                yield pd.DataFrame({"node": rows["node"], "grams": [s.tobytes() for s in sets]})[right]
+
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            linked = []
+            for grams, other in zip(batch["grams"], batch["other"], strict=True):
+                one, two = np.frombuffer(grams, dtype=np.uint64), np.frombuffer(other, dtype=np.uint64)
+                both = len(np.intersect1d(one, two, assume_unique=True))
+                linked.append(100 * both >= percent * (len(one) + len(two) - both))
+            yield batch.loc[linked, ["a", "b"]]
+
+    held = texts.join(chosen, "doc_id").select("node", "text").mapInPandas(take, "node long, grams binary").checkpoint()
+    # The smaller node can be in many pairs: its set is joined first, while rows are short.
+    both = pairs.join(held.toDF("b", "other"), "b").join(held.toDF("a", "grams"), "a")
+    return both.mapInPandas(compare, "a long, b long").checkpoint()
+
+
+def links(first: DataFrame, texts: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
+    """Links ``(a, b)`` that join all nodes that any links join."""
+    same = Window.partitionBy("gram")
+    met = first.withColumns({"least": F.min(F.struct("node", "size")).over(same), "most": F.max("node").over(same)})
+    met = met.where(F.col("least.node") < F.col("most")).select("gram", "node", "size", "least").distinct().checkpoint()
+
+    # Each node is compared with the smallest that it meets. That joins most of a large group by few pairs.
+    stars = met.where(F.col("node") > F.col("least.node")).groupBy(F.col("node").alias("a"), F.col("least.node").alias("b"))
+    stars = stars.agg(F.count("*").alias("shared"), F.first("size").alias("size"), F.first("least.size").alias("other"))
+    near = may_agree(F.col("shared"), F.col("size"), F.col("other"), percent)
+    found = agreeing(stars.where(near).select("a", "b"), texts, documents, width, percent)
+
+    # Then all pairs that are still apart. One of each is outside the group that most holders of the n-gram are in.
+    grouped = met.join(component_labels(found), "node", "left")
+    grouped = grouped.select("gram", "node", "size", F.coalesce("component", "node").alias("group")).checkpoint()
+    largest = grouped.groupBy("gram").agg(F.mode("group").alias("largest"), F.min("group").alias("low"), F.max("group").alias("high"))
+    outside = grouped.join(largest.where("low < high").drop("low", "high"), "gram").where("group != largest")
+    others = grouped.toDF("gram", "other_node", "other", "other_group")
+    apart = outside.join(others, "gram").where("group != other_group and (other_group = largest or node > other_node)")
+    apart = apart.groupBy(F.greatest("node", "other_node").alias("a"), F.least("node", "other_node").alias("b"))
+    # The bound is the same whichever of the two sizes comes first.
+    apart = apart.agg(F.count("*").alias("shared"), F.min(F.least("size", "other")).alias("size"), F.max(F.greatest("size", "other")).alias("other"))
+    return found.unionByName(agreeing(apart.where(near).select("a", "b"), texts, documents, width, percent))
 
 
 def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -181,67 +186,24 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     share an id count as one document.
     """
     shared_dir(documents.sparkSession)
-    classes = SizeClasses(percent)
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-
-    def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        shingler = Shingler(width)
-        for batch in batches:
-            for at in range(0, len(batch), 1000):
-                part = batch.iloc[at : at + 1000]
-                sets = [shingler.shingles(t) for t in part["text"]]
-                signed = [signatures(s, classes) for s in sets]
-                yield pd.DataFrame(
-                    {
-                        "doc_id": part["doc_id"].astype("Int64"),
-                        "n_shingles": [len(s) for s in sets],
-                        "classes": [classes.of(len(s)) if len(s) else [] for s in sets],
-                        "signatures": signed,
-                    }
-                )
-
-    shape = "doc_id long, n_shingles long, classes array<int>, signatures array<long>"
-    signed = texts.mapInPandas(sign, shape).checkpoint()
-    known = signed.where(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0))
-
-    # One document stands for all with the same set.
-    same = known.select("doc_id", F.col("signatures")[0].alias("whole"))
-    stands = same.groupBy("whole").agg(F.min("doc_id").alias("first")).checkpoint()
-    alone = known.join(stands.select(F.col("first").alias("doc_id")), "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    among = Window.partitionBy("signature").orderBy("doc_id")
-    meets = F.coalesce(F.lag("doc_id").over(among), F.lead("doc_id").over(among)).isNotNull()
-    parts = alone.select("doc_id", F.explode(F.slice("signatures", 2, 2**31 - 1)).alias("signature"))
-    candidates = parts.select("doc_id", meets.alias("meets")).where("meets").select("doc_id").distinct().checkpoint()
-    # Texts are shuffled only if the ids are too many for every task to hold.
-    count = candidates.count()
-    few = count <= BROADCAST_ROWS
-    possible = texts.join(F.broadcast(candidates) if few else candidates, "doc_id")
-    families = component_labels(rare_grams_shared(possible, width, percent, min(1.0, COUNTED_DOCUMENTS / max(1, count))))
-    heads = families.select(F.col("component").alias("node"), "component").distinct()
-    member = families.unionByName(heads).withColumnRenamed("node", "doc_id")
-    chosen = member.join(alone.select("doc_id", F.explode("classes").alias("class")), "doc_id").checkpoint()
-    sizes = chosen.groupBy("component", "class").agg(F.count("*").alias("n"))
-    sizes = sizes.where("n > 1").select("component", "class", F.ceil(F.col("n") / BLOCK).alias("blocks"))
-    meeting = chosen.join(sizes, ["component", "class"])
-    dealt = (
-        texts.join(F.broadcast(meeting) if few else meeting, "doc_id")
-        .withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
-        .select("doc_id", "text", "component", "class", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"))
-    )
-
-    def compare(group: pd.DataFrame) -> pd.DataFrame:
-        shingler = Shingler(width)
-        group = group.drop_duplicates("doc_id")
-        pairs = links_between([shingler.shingles(t) for t in group["text"]], percent)
-        ids = group["doc_id"].to_numpy()
-        return pd.DataFrame({"a": ids[[p[0] for p in pairs]], "b": ids[[p[1] for p in pairs]]}, dtype="int64")
-
-    links = dealt.groupBy("component", "class", "i", "j").applyInPandas(compare, "a long, b long")
-    copies = same.join(stands, "whole").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-    labels = component_labels(links.unionByName(copies.where("a > b")))
-    named = signed.join(labels.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-    return named.select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id"))
+    rows = described(texts, width).checkpoint()
+    counts = total_counts(rows.where("part is not null").select("part", "counts"))
+    every = rows.where("part is null").select("doc_id", "n_shingles", "node")
+    known = every.where("doc_id is not null and n_shingles > 0").select("doc_id", "node")
+
+    named = texts.where("doc_id is not null")
+    found = links(first_grams(named, width, percent, counts), named, known, width, percent)
+    one = known.groupBy("doc_id").agg(F.min("node").alias("b"), F.max("node").alias("most")).where("b < most")
+    one = known.join(one, "doc_id").where("node > b").select(F.col("node").alias("a"), "b")
+    labels = component_labels(found.unionByName(one))
+
+    grouped = known.distinct().join(labels, "node", "left").select("doc_id", "node", F.coalesce("component", "node").alias("group"))
+    # Most documents are alone in their group and are named by their own id.
+    least = grouped.groupBy("group").agg(F.min("doc_id").alias("component_id"), F.max("doc_id").alias("most"))
+    least = least.where("component_id < most").select("group", "component_id")
+    moved = grouped.join(least, "group").select("doc_id", "component_id").distinct()
+    return every.join(moved, "doc_id", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 
 
 def document_near_duplicates(spark: SparkSession, root: str) -> DataFrame:

@@ -65,6 +65,14 @@ def test_groups_equal_a_comparison_of_all_pairs(spark, texts, monkeypatch, width
     assert [(r.n_shingles, r.component_id) for r in found] == by_hand(texts, width, percent)
 
 
+def test_counts_of_ngrams_are_those_of_all_documents(spark):
+    rows = spark.range(30_000).selectExpr("id as doc_id", "concat('one passage ', id) as text").repartition(3)
+    described = jaccard.described(rows, 2)
+    counts = jaccard.total_counts(described.where("part is not null").select("part", "counts"))
+    passage = jaccard.Shingler(2).shingles("one passage")
+    assert counts.sum() == 60_000 and counts[jaccard.entry_of(passage)][0] >= 30_000
+
+
 def test_missing_ids_and_repeated_rows(spark):
     rows = spark.createDataFrame([(None, "a b c d"), (4, "a b c d"), (4, "a b c d"), (2, "a b c d")], "doc_id int, text string")
     found = near_duplicates(rows).collect()
