@@ -28,7 +28,7 @@ class Shingler:
     def _word_hashes(self, words: list[str]) -> np.ndarray:
         import xxhash
 
-        if len(self.known) > 1_000_000:
+        if len(self.known) > 300_000:
             self.known.clear()
         known = self.known
         for word in [w for w in set(words) if w not in known]:
