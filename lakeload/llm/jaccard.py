@@ -5,8 +5,9 @@ over all documents, in a table of fixed size that several n-grams share an entry
 Linked sets agree on so much that they meet in the first few n-grams of each.
 Only those become rows. They are dealt by n-gram, so that each task holds one
 fragment of the order, for all documents. What a pair shares is counted fragment
-by fragment and summed. The sum limits how much the whole sets can share, and the
-few pairs that may reach the limit are compared in full.
+by fragment and summed. The sum limits how much the whole sets can share, and so
+do a few bits that are kept of each set. The pairs that may still reach the limit
+are compared in full.
 
 Documents with the same set are one node of the graph of links.
 """
@@ -44,8 +45,22 @@ def entry_of(grams: np.ndarray) -> np.ndarray:
     return (grams >> np.uint64(64 - COUNTER_BITS)).astype(np.int64)
 
 
+def marks_of(grams: np.ndarray) -> bytes:
+    """About one bit for each n-gram of a set. Every n-gram flips the bit that its hash picks."""
+    bits = max(64, 1 << len(grams).bit_length())
+    flips = np.bincount((grams & np.uint64(bits - 1)).astype(np.int64), minlength=bits)
+    return np.packbits((flips & 1).astype(np.uint8)).tobytes()
+
+
+def least_difference(marks: bytes, other: bytes) -> int:
+    """At least so many n-grams are in only one of two sets, as each of them flips one bit."""
+    size = min(len(marks), len(other))
+    one, two = (np.bitwise_xor.reduce(np.frombuffer(m, dtype=np.uint8).reshape(-1, size), axis=0) for m in (marks, other))
+    return int.from_bytes((one ^ two).tobytes(), "big").bit_count()
+
+
 def described(texts: DataFrame, width: int) -> DataFrame:
-    """``(doc_id, n_shingles, node)`` of each text; rows with a ``part`` hold a task's counts of n-grams instead."""
+    """``(doc_id, n_shingles, node, marks)`` of each text; rows with a ``part`` hold a task's counts of n-grams instead."""
 
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         shingler = Shingler(width)
@@ -56,12 +71,13 @@ def described(texts: DataFrame, width: int) -> DataFrame:
                 sets = [shingler.shingles(t) for t in rows["text"]]
                 np.add.at(counts, entry_of(np.concatenate(sets)), 1)
                 ids = rows["doc_id"].astype("Int64")
-                yield pd.DataFrame({"doc_id": ids, "n_shingles": [len(s) for s in sets], "node": [node_of(s) for s in sets], "part": None, "counts": None})
+                known = {"n_shingles": [len(s) for s in sets], "node": [node_of(s) for s in sets], "marks": [marks_of(s) for s in sets]}
+                yield pd.DataFrame({"doc_id": ids, **known, "part": None, "counts": None})
         if counts.any():
             parts = [zlib.compress(p.tobytes(), 1) for p in np.split(counts, COUNTER_PARTS)]
-            yield pd.DataFrame({"doc_id": None, "n_shingles": None, "node": None, "part": range(COUNTER_PARTS), "counts": parts})
+            yield pd.DataFrame({"doc_id": None, "n_shingles": None, "node": None, "marks": None, "part": range(COUNTER_PARTS), "counts": parts})
 
-    return texts.mapInPandas(describe, "doc_id long, n_shingles long, node long, part int, counts binary")
+    return texts.mapInPandas(describe, "doc_id long, n_shingles long, node long, marks binary, part int, counts binary")
 
 
 def total_counts(parts: DataFrame) -> np.ndarray:
@@ -114,13 +130,31 @@ def may_agree(shared: Column, size: Column, other: Column, percent: int) -> Colu
 
     Of the set whose first n-grams end earlier in the order, only the rest can be shared as well.
     """
-    rest = F.ceil(F.greatest(size, other) * percent / 100) - 1
-    return (shared + rest) * (100 + percent) >= percent * (size + other)
+    smaller, larger = F.least(size, other), F.greatest(size, other)
+    rest = F.ceil(larger * percent / 100) - 1
+    # The sets differ, so that at least one n-gram of the larger is not shared.
+    most = F.least(shared + rest, smaller, larger - 1)
+    return most * (100 + percent) >= percent * (size + other)
+
+
+def unmarked(pairs: DataFrame, documents: DataFrame, percent: int) -> DataFrame:
+    """The ``pairs`` ``(a, b)`` of nodes whose marks do not rule out that they are linked."""
+
+    def pick(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            apart = np.array([least_difference(m, o) for m, o in zip(batch["marks"], batch["other_marks"], strict=True)], dtype=np.int64)
+            both = batch["size"] + batch["other"]
+            yield batch.loc[(both - apart) * (100 + percent) >= 2 * percent * both, ["a", "b"]]
+
+    ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    sets = documents.join(ends, "node").groupBy("node").agg(F.first("n_shingles").alias("size"), F.first("marks").alias("marks")).checkpoint()
+    both = pairs.join(sets.toDF("b", "other", "other_marks"), "b").join(sets.withColumnRenamed("node", "a"), "a")
+    return both.mapInPandas(pick, "a long, b long")
 
 
 def agreeing(pairs: DataFrame, texts: DataFrame, documents: DataFrame, width: int, percent: int) -> DataFrame:
     """The ``pairs`` ``(a, b)`` of nodes whose whole sets are linked."""
-    pairs = pairs.checkpoint()
+    pairs = unmarked(pairs.checkpoint(), documents, percent).checkpoint()
     ends = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
     chosen = documents.join(ends, "node").groupBy("node").agg(F.min("doc_id").alias("doc_id")).checkpoint()
     # Texts are shuffled only if the ids are too many for every task to hold.
@@ -190,10 +224,11 @@ def near_duplicates(documents: DataFrame, width: int = 5, percent: int = 80) ->
     rows = described(texts, width).checkpoint()
     counts = total_counts(rows.where("part is not null").select("part", "counts"))
     every = rows.where("part is null").select("doc_id", "n_shingles", "node")
-    known = every.where("doc_id is not null and n_shingles > 0").select("doc_id", "node")
+    filled = rows.where("doc_id is not null and n_shingles > 0").select("doc_id", "node", "n_shingles", "marks")
+    known = filled.select("doc_id", "node")
 
     named = texts.where("doc_id is not null")
-    found = links(first_grams(named, width, percent, counts), named, known, width, percent)
+    found = links(first_grams(named, width, percent, counts), named, filled, width, percent)
     one = known.groupBy("doc_id").agg(F.min("node").alias("b"), F.max("node").alias("most")).where("b < most")
     one = known.join(one, "doc_id").where("node > b").select(F.col("node").alias("a"), "b")
     labels = component_labels(found.unionByName(one))

@@ -2,13 +2,8 @@
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
-
-#: ASCII white space parts the words; A-Z are lower-cased and nothing else is.
-WORDS = re.compile(r"[^\x20\x09-\x0D]+")
-LOWER = str.maketrans({c: c + 32 for c in range(ord("A"), ord("Z") + 1)})
+import pandas as pd
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -19,29 +14,23 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 class Shingler:
-    """Turns texts into sorted arrays of the distinct hashes of their runs of ``width`` words."""
+    """Turns texts into sorted arrays of the distinct hashes of their runs of ``width`` words.
+
+    ASCII white space parts the words; A-Z are lower-cased and nothing else is.
+    """
 
     def __init__(self, width: int):
         self.width = width
-        self.known: dict[str, int] = {}
-
-    def _word_hashes(self, words: list[str]) -> np.ndarray:
-        import xxhash
-
-        if len(self.known) > 300_000:
-            self.known.clear()
-        known = self.known
-        for word in [w for w in set(words) if w not in known]:
-            known[word] = xxhash.xxh3_64_intdigest(word.encode("utf-8", "surrogatepass"))
-        return np.fromiter(map(known.__getitem__, words), dtype=np.uint64, count=len(words))
 
     def shingles(self, text: str | None) -> np.ndarray:
         """The set of a text; with fewer words than ``width``, all of them are one shingle; without words it is empty."""
-        words = WORDS.findall((text or "").translate(LOWER))
+        # Methods of bytes know the letters and white space of ASCII only.
+        words = (text or "").encode("utf-8", "surrogatepass").lower().split()
         if not words:
             return np.empty(0, dtype=np.uint64)
-        hashes = self._word_hashes(words)
+        hashes = pd.util.hash_array(np.array(words, dtype=object), categorize=False)
         runs = np.full(max(1, len(words) - self.width + 1), min(len(words), self.width), dtype=np.uint64)
         for i in range(min(len(words), self.width)):
             runs = mixed(runs * np.uint64(0x9E3779B97F4A7C15) + hashes[i : i + len(runs)])
-        return np.unique(runs)
+        runs.sort()
+        return runs[np.append(True, runs[1:] != runs[:-1])]

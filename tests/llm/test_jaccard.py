@@ -78,3 +78,19 @@ def test_missing_ids_and_repeated_rows(spark):
     found = near_duplicates(rows).collect()
     assert sorted((r.doc_id or 0, r.component_id) for r in found if r.doc_id) == [(2, 2), (4, 2), (4, 2)] and len(found) == 4
     assert near_duplicates(rows.limit(0)).count() == 0
+
+
+def test_sizes_rule_out_pairs_before_their_texts_are_compared(spark):
+    sets = spark.createDataFrame([(6, 100, 50), (6, 100, 100), (1, 10, 10), (2, 20, 19)], "shared long, size long, other long")
+    near = sets.select(jaccard.may_agree(sets.shared, sets["size"], sets.other, 90).alias("near"))
+    assert [r.near for r in near.collect()] == [False, True, False, True]
+
+
+def test_marks_never_exceed_the_true_difference():
+    shingler, draw = jaccard.Shingler(1), random.Random(3)
+    for words in (3, 60, 70, 500, 4000):
+        one = [str(n) for n in range(words)]
+        other = one[draw.randint(0, words // 4) :] + [f"x{n}" for n in range(draw.randint(0, words // 4))]
+        sets = [shingler.shingles(" ".join(w)) for w in (one, other)]
+        found = jaccard.least_difference(*map(jaccard.marks_of, sets))
+        assert len(set(one) ^ set(other)) // 2 <= found <= len(set(one) ^ set(other))
