@@ -54,6 +54,24 @@ def test_foreign_key_accepts_null_and_orphan_audit_counts_it(spark):
     assert keys.orphan_count(child, "ref", parent, "id").collect()[0]["value"] == 3
 
 
+def test_a_table_is_not_shuffled_to_meet_a_few_failing_keys(spark, capsys):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    # As for a large table, whose failing keys Spark would guess to be many.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        rows = spark.createDataFrame([("a", "p"), ("a", "q"), ("b", None), (None, "p")], "id string, ref string")
+        parent = spark.createDataFrame([("p",)], "id string")
+        flagged = keys.flag_missing_reference(keys.flag_repeated_key(rows, "id", "repeated"), "ref", parent, "id", "missing")
+        for frame in (flagged,):
+            frame.explain()
+            plan = capsys.readouterr().out
+            assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+        found = {(r["id"], r["ref"], r["repeated"], r["missing"]) for r in flagged.collect()}
+        assert found == {("a", "p", True, False), ("a", "q", True, True), ("b", None, False, False), (None, "p", True, False)}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_typing_rejects_without_rounding(spark):
     df = spark.createDataFrame(
         [("1.005", " true ", "2026-06-01", "7"), ("1299.50", "FALSE", "2026-6-1", "7.0"), (None, None, None, None), ("", "yes", "2026-02-30", "99999999999")],
