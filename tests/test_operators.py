@@ -62,7 +62,7 @@ def test_a_table_is_not_shuffled_to_meet_a_few_failing_keys(spark, capsys):
         rows = spark.createDataFrame([("a", "p"), ("a", "q"), ("b", None), (None, "p")], "id string, ref string")
         parent = spark.createDataFrame([("p",)], "id string")
         flagged = keys.flag_missing_reference(keys.flag_repeated_key(rows, "id", "repeated"), "ref", parent, "id", "missing")
-        for frame in (flagged,):
+        for frame in (flagged, keys.rejected_rows(rows, "ref", parent, "id")):
             frame.explain()
             plan = capsys.readouterr().out
             assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
