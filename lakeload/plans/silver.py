@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeload import retail
-from lakeload.operators import quality
+from lakeload.operators import keys, quality
 from lakeload.plans.checks import operational_rules
 from lakeload.session import read_table, read_tables, run_dir, shared_dir
 from lakeload.operators.typing import split_typed
@@ -94,15 +94,15 @@ def clean_operational(table: str, df: DataFrame, parents: dict[str, DataFrame],
 
     With ``collapse_copies`` (default for customers and order lines) identical
     repeated rows count once, so the key rule on the distinct rows rejects
-    exactly the keys with differing rows (conflicts). Tables whose key is
-    unique by contract skip that full shuffle. Every other declared rule, and
+    exactly the keys with differing rows (conflicts). Every other declared rule, and
     the table's references to its raw parents, must hold too. Rejected rows
     carry ``failed_rules``.
     """
     if collapse_copies is None:
         collapse_copies = table in COLLAPSE_COPIES
-    distinct = df.distinct() if collapse_copies else df
-    flagged, rules = operational_rules(table, distinct, parents)
+    flagged, rules = operational_rules(table, df, parents)
+    if collapse_copies:
+        flagged = keys.collapse_copies(flagged, retail.PRIMARY_KEYS[table], "__pk_failed")
     checked = quality.with_failed_rules(flagged, rules).select(*df.columns, "failed_rules")
     if materialize:
         shared_dir(df.sparkSession)

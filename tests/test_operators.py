@@ -72,6 +72,16 @@ def test_a_table_is_not_shuffled_to_meet_a_few_failing_keys(spark, capsys):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
+@pytest.mark.parametrize("limit", [1_000_000, 0])
+def test_copies_count_once_and_differing_rows_share_a_key(spark, monkeypatch, limit):
+    monkeypatch.setattr(keys, "BROADCAST_ROW_LIMIT", limit)
+    rows = [("copied", 1), ("copied", 1), ("differs", 1), ("differs", 1), ("differs", None), ("alone", 1), (None, 1), (None, 1)]
+    flagged = keys.flag_repeated_key(spark.createDataFrame(rows, "id string, v int"), "id", "failed")
+    found = [tuple(r) for r in keys.collapse_copies(flagged, "id", "failed").select("id", "v", "failed").collect()]
+    expected = [("copied", 1, False), ("differs", 1, True), ("differs", None, True), ("alone", 1, False), (None, 1, True)]
+    assert sorted(found, key=str) == sorted(expected, key=str)
+
+
 def test_typing_rejects_without_rounding(spark):
     df = spark.createDataFrame(
         [("1.005", " true ", "2026-06-01", "7"), ("1299.50", "FALSE", "2026-6-1", "7.0"), (None, None, None, None), ("", "yes", "2026-02-30", "99999999999")],
