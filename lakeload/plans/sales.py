@@ -75,17 +75,23 @@ def gold_sales_lines(spark: SparkSession, root: str) -> DataFrame:
     return files.read_snapshot(spark, target)
 
 
-LEVELS = {"region_category": ("region", "category"), "region": ("region",), "category": ("category",), "month": ()}
+def _with_subtotals(rows: DataFrame, column: str) -> DataFrame:
+    """Each row twice: with its ``column``, and without it, which ``by_<column>`` tells apart from a missing value."""
+    twice = rows.withColumn(f"by_{column}", F.explode(F.array(F.lit(True), F.lit(False))))
+    return twice.withColumn(column, F.when(F.col(f"by_{column}"), F.col(column)))
 
 
 def sales_report(lines: DataFrame) -> DataFrame:
     """Completed sales by month at four levels: region and category, region, category, and the whole month.
 
-    Orders and customers count once in each group. They are counted in steps: lines
-    are summed by order, orders by customer, and customers by group, so that no task
-    has to hold a group's ids.
+    ``lines`` is the sales fact table, in which an order has one day, region and
+    customer. Orders and customers count once in each group. They are counted in
+    steps: lines are summed by order, orders by customer, and customers by group, so
+    that no task has to hold a group's ids. Regions are left out only once orders are
+    counted, when there are fewer rows.
     """
     sums = {"units": "bigint", "revenue": MONEY_TOTAL, "margin": "decimal(35,2)"}
+    totals = [_total(c, kind) for c, kind in sums.items()]
     sold = lines.where(_is_completed()).select(
         F.trunc("order_date", "month").alias("month"),
         "region",
@@ -96,21 +102,15 @@ def sales_report(lines: DataFrame) -> DataFrame:
         F.col("line_total").alias("revenue"),
         "margin",
     )
-    keys = ["month", "region", "category"]
-    by_order = sold.groupBy(*keys, "order_id", "customer_id").agg(*[_total(c, kind) for c, kind in sums.items()])
-    levels = F.array(
-        *[
-            F.struct(F.lit(level).alias("level"), *[(F.col(c) if c in kept else F.lit(None).cast("string")).alias(c) for c in ("region", "category")])
-            for level, kept in LEVELS.items()
-        ]
-    )
-    at_level = by_order.withColumn("at", F.explode(levels)).select("at.*", "month", "order_id", "customer_id", *sums)
-    group = ["level", *keys]
-    orders = at_level.groupBy(*group, "order_id", "customer_id").agg(*[_total(c, kind) for c, kind in sums.items()])
-    customers = orders.groupBy(*group, "customer_id").agg(F.count(F.lit(1)).alias("orders"), *[_total(c, kind) for c, kind in sums.items()])
-    return customers.groupBy(*group).agg(
-        F.sum("orders").alias("orders"), F.count("customer_id").alias("customers"), *[_total(c, kind) for c, kind in sums.items()]
-    )
+    group = ["month", "region", "category", "by_category"]
+    orders = _with_subtotals(sold, "category").groupBy(*group, "order_id", "customer_id").agg(*totals)
+    by_customer = orders.groupBy(*group, "customer_id").agg(F.count(F.lit(1)).alias("orders"), *totals)
+    group.append("by_region")
+    customers = _with_subtotals(by_customer, "region").groupBy(*group, "customer_id").agg(F.sum("orders").alias("orders"), *totals)
+    report = customers.groupBy(*group).agg(F.sum("orders").alias("orders"), F.count("customer_id").alias("customers"), *totals)
+    level = F.when(F.col("by_region") & F.col("by_category"), "region_category").when(F.col("by_region"), "region")
+    level = level.when(F.col("by_category"), "category").otherwise("month")
+    return report.select(level.alias("level"), "month", "region", "category", "orders", "customers", *sums)
 
 
 def gold_sales_report(spark: SparkSession, root: str) -> DataFrame:
