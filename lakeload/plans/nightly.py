@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from lakeload import retail
 from lakeload.operators import quality
+from lakeload.operators.keys import counted
 from lakeload.plans.changes import APPLIED_LSN, distinct_changes, with_prior_maximum
 from lakeload.plans.checks import operational_rules
 from lakeload.plans.gold import MONEY_TOTAL, daily_store_sales
@@ -165,11 +166,13 @@ class OrderRefresh:
         night = f"{self.store}/{name}"
         before = self._orders()
         latest = latest_versions(changes)
-        files.snapshot_write(before.join(latest, "order_id", "left_semi"), f"{night}/replaced")
-        replaced = files.read_snapshot(self.spark, f"{night}/replaced")
         files.snapshot_write(checked_orders(latest, self.customers), f"{night}/changed")
         changed = files.read_snapshot(self.spark, f"{night}/changed")
-        orders = before.join(changed, "order_id", "left_anti").unionByName(changed)
+        # A night changes few of the orders, so the others are not shuffled.
+        ids = counted(changed.select("order_id"))
+        files.snapshot_write(before.join(ids, "order_id", "left_semi"), f"{night}/replaced")
+        replaced = files.read_snapshot(self.spark, f"{night}/replaced")
+        orders = before.join(ids, "order_id", "left_anti").unionByName(changed)
         sales = sales_after(restated(self._read("sales"), sales_differences(replaced, changed)))
         updated = replaced.count()
         self._finish(night, orders, sales, (run_date, changes.select("change_lsn").distinct().count(), changed.count() - updated, updated))
