@@ -72,6 +72,15 @@ def test_a_table_is_not_shuffled_to_meet_a_few_failing_keys(spark, capsys):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
 
 
+def test_without_parents_all_references_are_missing_and_nothing_is_joined(spark, capsys):
+    rows = spark.createDataFrame([("a", "p"), ("b", "p"), ("c", None)], "id string, ref string")
+    flagged = keys.flag_missing_reference(rows, "ref", spark.createDataFrame([], "id string"), "id", "missing")
+    flagged.explain()
+    plan = capsys.readouterr().out
+    assert "Join" not in plan and "Exchange" not in plan
+    assert sorted((r["id"], r["missing"]) for r in flagged.collect()) == [("a", True), ("b", True), ("c", False)]
+
+
 @pytest.mark.parametrize("limit", [1_000_000, 0])
 def test_copies_count_once_and_differing_rows_share_a_key(spark, monkeypatch, limit):
     monkeypatch.setattr(keys, "BROADCAST_ROW_LIMIT", limit)
